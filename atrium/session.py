@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +65,32 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path, unique to this call, below the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Plans that run Python on executors (the HTML table reader, streaming state functions)
+    call this; it zips the package and registers it with ``addPyFile``, the programmatic
+    form of ``--py-files``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="atrium-pyfiles-")
+    archive = os.path.join(folder, "atrium.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _dirs, files in os.walk(package_dir):
+            if "__pycache__" in dirpath:
+                continue
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
