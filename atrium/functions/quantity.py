@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from atrium.functions.text import ascii_digits, strip_citations
+from atrium.functions.text import ascii_digits, computed_once, strip_citations
 
 DEFAULT_YEAR = 2024
 _YEAR_IN_PARENS = r"(?U)\((\d{4})\)"
@@ -30,21 +30,41 @@ def clean_figure(c: Column | str) -> Column:
     return strip_citations(c)
 
 
-def report_year(c: Column | str, default_year: int = DEFAULT_YEAR) -> Column:
-    """The year written as ``(dddd)`` in a figure, else ``default_year``; NULL text gives the default."""
-    text = clean_figure(c)
+def year_of_clean(text: Column, default_year: int = DEFAULT_YEAR) -> Column:
+    """Report year of a figure already passed through :func:`clean_figure`."""
     found = F.regexp_extract(text, _YEAR_IN_PARENS, 1)
     year = F.when(found != "", ascii_digits(found).try_cast("int"))
     return F.coalesce(year, F.lit(default_year))
 
 
-def visitor_count(c: Column | str, year: int = DEFAULT_YEAR) -> Column:
-    """Whole visitor count of a figure for ``year``; NULL if unparsable or for another year."""
-    text = clean_figure(c)
+def count_of_clean(text: Column, year_col: Column, year: int = DEFAULT_YEAR) -> Column:
+    """Visitor count of a cleaned figure whose report year is ``year_col``."""
     run = ascii_digits(F.regexp_extract(text, _NUMBER_RUN, 0))
     is_million = F.lower(text).contains("million")
     number_text = F.when(is_million, F.translate(run, ",", ".")).otherwise(F.translate(run, ",", ""))
     value = F.when(run != "", number_text.try_cast("decimal(38,18)"))
     scaled = F.when(is_million, value * F.lit(1000000)).otherwise(value)
-    count = F.when(report_year(c, year) == year, scaled.try_cast("bigint"))
-    return count
+    return F.when(year_col == year, scaled.try_cast("bigint"))
+
+
+def report_year(c: Column | str, default_year: int = DEFAULT_YEAR) -> Column:
+    """The year written as ``(dddd)`` in a figure, else ``default_year``; NULL text gives the default."""
+    return year_of_clean(clean_figure(c), default_year)
+
+
+def visitor_count(c: Column | str, year: int = DEFAULT_YEAR) -> Column:
+    """Whole visitor count of a figure for ``year``; NULL if unparsable or for another year."""
+    text = clean_figure(c)
+    return count_of_clean(text, year_of_clean(text, year), year)
+
+
+def with_parsed_figure(df, column: str = "raw", year: int = DEFAULT_YEAR):
+    """``df`` with ``visitors_year`` and ``visitors_count`` parsed from ``column``.
+
+    The figure is cleaned once in its own projection and both values are read from it.
+    """
+    cleaned = computed_once(df, {"_fig": clean_figure(column)})
+    with_year = computed_once(cleaned, {"visitors_year": year_of_clean(F.col("_fig"), year)})
+    parsed = computed_once(with_year, {
+        "visitors_count": count_of_clean(F.col("_fig"), F.col("visitors_year"), year)})
+    return parsed.drop("_fig")

@@ -92,3 +92,15 @@ def whole_number(c: Column | str, target: str = "bigint") -> Column:
     """
     dec = unicode_trim(c).try_cast("decimal(38,6)")
     return F.when(dec == F.floor(dec), dec.try_cast(target))
+
+
+def computed_once(df, columns: dict[str, Column]):
+    """``df`` with ``columns`` added by a one-row generator (``inline`` of a one-element array).
+
+    Filters on derived columns are normally pushed below the projection that computes them,
+    with the expression substituted in, so an expensive parse runs once in the filter and
+    again in the projection.  Predicates on a generator's output stay above it, so these
+    columns are evaluated exactly once per row.
+    """
+    row = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(row)))

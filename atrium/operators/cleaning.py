@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atrium.functions.quantity import DEFAULT_YEAR, clean_figure, report_year, visitor_count
+from atrium.functions.quantity import DEFAULT_YEAR, clean_figure, report_year, with_parsed_figure
 from atrium.functions.text import strip_citations
 from atrium.operators.headers import ROW_KEY, TABLE_KEY, distinct_rows, with_layout
 
@@ -35,11 +35,7 @@ def measure_cells(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 
 def parsed_rows(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Measure rows with ``visitors_count`` and ``visitors_year`` parsed from the figure."""
-    cells = measure_cells(raw, year)
-    return cells.withColumns({
-        "visitors_count": visitor_count("raw", year),
-        "visitors_year": report_year("raw", year),
-    })
+    return with_parsed_figure(measure_cells(raw, year), "raw", year)
 
 
 def parse_report_year(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -51,11 +47,7 @@ def parse_report_year(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 def parse_visitor_count(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """One row per distinct figure text (NULL included) with its count and report year."""
     texts = measure_cells(raw, year).select("raw").distinct()
-    return texts.select(
-        "raw",
-        visitor_count("raw", year).alias("visitors_count"),
-        report_year("raw", year).alias("visitors_year"),
-    )
+    return with_parsed_figure(texts, "raw", year).select("raw", "visitors_count", "visitors_year")
 
 
 def drop_unparsed(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -164,6 +156,7 @@ def strip_city_citations(raw: DataFrame) -> DataFrame:
 
 __all__ = [
     "clean_figure",
+    "report_year",
     "clean_table",
     "cleaning_funnel",
     "distinct_rows",

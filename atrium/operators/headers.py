@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.quantity import DEFAULT_YEAR
-from atrium.functions.text import normalize_header
+from atrium.functions.text import computed_once, normalize_header
 
 TABLE_KEY = ["page_id", "table_idx"]
 ROW_KEY = ["page_id", "table_idx", "row_idx"]
@@ -32,13 +32,19 @@ def _first_true(arr: Column) -> Column:
     return F.array_position(arr, F.lit(True))
 
 
-def measure_position(header: Column | str = "header", year: int = DEFAULT_YEAR) -> Column:
+def _names_col(header: Column | str, names: Column | None) -> Column:
+    return header_names(header) if names is None else names
+
+
+def measure_position(header: Column | str = "header", year: int = DEFAULT_YEAR,
+                     names: Column | None = None) -> Column:
     """0-based position of the visitor-figure column for ``year``, or NULL.
 
     Exactly ``visitors_in_<year>``, else exactly ``visitors``, else the leftmost name holding
-    ``visitors`` together with ``<year>`` or ``year``.
+    ``visitors`` together with ``<year>`` or ``year``.  ``names`` may pass header names
+    already normalised.
     """
-    names = header_names(header)
+    names = _names_col(header, names)
     exact_year = F.array_position(names, f"visitors_in_{year}")
     exact_plain = F.array_position(names, "visitors")
     fuzzy = _first_true(F.transform(
@@ -49,24 +55,29 @@ def measure_position(header: Column | str = "header", year: int = DEFAULT_YEAR)
     return _zero_based(pos)
 
 
-def role_position(target: str, header: Column | str = "header") -> Column:
+def role_position(target: str, header: Column | str = "header", names: Column | None = None) -> Column:
     """0-based position bound to a role: exact name, else first name containing it, else NULL."""
-    names = header_names(header)
+    names = _names_col(header, names)
     exact = F.array_position(names, target)
     contains = _first_true(F.transform(names, lambda n: n.contains(target)))
     return _zero_based(F.when(exact > 0, exact).otherwise(contains))
 
 
 def with_layout(df: DataFrame, year: int = DEFAULT_YEAR, header: str = "header") -> DataFrame:
-    """Add measure_position, measure_column and the name/city/country positions to each row."""
-    names = header_names(header)
-    mp = measure_position(header, year)
-    return df.select(
+    """Add measure_position, measure_column and the name/city/country positions to each row.
+
+    The header names are normalised once per row in their own projection; the positions
+    then only compare strings.
+    """
+    named = computed_once(df, {"_names": header_names(header)})
+    names = F.col("_names")
+    mp = measure_position(header, year, names)
+    laid = named.select(
         "*",
         mp.alias("measure_position"),
-        F.get(names, mp).alias("measure_column"),
-        *[role_position(t, header).alias(f"{t}_position") for t in ROLE_TARGETS],
+        *[role_position(t, header, names).alias(f"{t}_position") for t in ROLE_TARGETS],
     )
+    return laid.withColumn("measure_column", F.get(F.col("_names"), F.col("measure_position"))).drop("_names")
 
 
 def distinct_tables(raw: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from atrium.operators import cleaning, enrichment, extraction, headers, lookups,
 from atrium.operators import warehouse as wh_ops
 from atrium.operators.warehouse import Warehouse
 from atrium.plans import jobs
-from atrium.session import new_work_dir
+from atrium.session import new_work_dir, spread
 from atrium.sources.csv import read_enriched_csv, write_enriched_csv
 from atrium.sources.tables import read_table
 
@@ -31,7 +31,7 @@ OTHER_YEAR = 2023
 # ---------------------------------------------------------------- extracted rows and cleaning
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "raw_rows")
+    return spread(read_table(spark, root, "raw_rows"))
 
 
 def _cleaned(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +211,7 @@ def enriched_csv_write(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- API responses and HTML
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "api_responses")
+    return spread(read_table(spark, root, "api_responses"))
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def spread(df, min_partitions: int | None = None):
+    """Spread an input read as fewer partitions than the session has cores.
+
+    A large table arrives as many file splits and is left alone; a table stored as one
+    Parquet row group is read by a single task, so CPU-heavy row work (regular expressions,
+    HTML parsing) is round-robined over all cores first.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder path, unique to this call, below the shared checkpoint folder."""
     root = checkpoint_root(spark)
