@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atrium.operators import extraction
+from atrium.streaming.source import landed_files
 from atrium.sources.tables import API_RESPONSES, nullable
 
 VERSION = ["page_id", "fetched_at", "response_id"]
@@ -70,14 +71,13 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str,
 
 
 def run_response_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_files_per_trigger: int | None = None) -> None:
     """Process every response file landed in ``source_dir`` (parquet), then stop.
 
     Uses an available-now trigger, so a rerun with the same checkpoint only processes
     files that arrived since.
     """
-    stream = (spark.readStream.schema(nullable(API_RESPONSES))
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    stream = landed_files(spark, nullable(API_RESPONSES), source_dir, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out_dir))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()

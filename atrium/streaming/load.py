@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.operators.warehouse import Warehouse
+from atrium.streaming.source import landed_files
 from atrium.sources.tables import ENRICHED_BATCHES, nullable
 
 PROCESSING_ORDER = ("landed_at", "batch_id", "src_order")
 
 
 def run_batch_load(spark: SparkSession, source_dir: str, warehouse: Warehouse, checkpoint_dir: str,
-                   max_files_per_trigger: int = 1) -> None:
+                   max_files_per_trigger: int | None = None) -> None:
     """Load every enriched file landed in ``source_dir`` (parquet) into ``warehouse``, then stop."""
-    stream = (spark.readStream.schema(nullable(ENRICHED_BATCHES))
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    stream = landed_files(spark, nullable(ENRICHED_BATCHES), source_dir, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         warehouse.load(batch, f"stream-{batch_id}", PROCESSING_ORDER)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from atrium.session import ship_package
+from atrium.streaming.source import landed_files
 from atrium.sources.tables import LOOKUP_ATTEMPTS, nullable
 
 MAX_ATTEMPTS = 3
@@ -91,11 +92,10 @@ def update_query_state(key: tuple, batches: Iterator[pd.DataFrame], state: Group
 
 
 def run_lookup_outcomes(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_files_per_trigger: int | None = None) -> None:
     """Process every lookup-log file landed in ``source_dir`` (parquet), then stop."""
     ship_package(spark)
-    stream = (spark.readStream.schema(nullable(LOOKUP_ATTEMPTS))
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    stream = landed_files(spark, nullable(LOOKUP_ATTEMPTS), source_dir, max_files_per_trigger)
     attempts = stream.select("query", "request_id", "attempt",
                              F.unix_micros("requested_at").alias("requested_us"), "outcome", "population")
     updates = attempts.groupBy("query").applyInPandasWithState(
