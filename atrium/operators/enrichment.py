@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atrium.functions.text import normalize_key, split_compound
+from atrium.session import materialize
 
 OK = "OK"
 NO_DATA_FOR_CITY = "NO_DATA_FOR_CITY"
@@ -164,8 +165,16 @@ def attach_population(cleaned: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def enrich_population(cleaned: DataFrame, rules: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Resolve each distinct key of ``cleaned`` once and attach the result to every row."""
+def enrich_population(cleaned: DataFrame, rules: DataFrame, gazetteer: DataFrame,
+                      materialize_input: bool = True) -> DataFrame:
+    """Resolve each distinct key of ``cleaned`` once and attach the result to every row.
+
+    ``cleaned`` feeds both the key branch and the row join; it is checkpointed first (unless
+    ``materialize_input`` is False, e.g. for an input that is already a stored table) so the
+    cleaning runs once.
+    """
+    if materialize_input:
+        cleaned = materialize(cleaned)
     return attach_population(cleaned, resolve_keys(distinct_place_keys(cleaned), rules, gazetteer))
 
 

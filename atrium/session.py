@@ -64,6 +64,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def materialize(df):
+    """Checkpoint ``df`` to the shared checkpoint folder and return the checkpointed frame.
+
+    Used where one expensive intermediate feeds two branches of a plan that Spark would
+    otherwise compute twice; the checkpoint also cuts the lineage, so a lost executor
+    re-reads files instead of recomputing the parse.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def spread(df, min_partitions: int | None = None):
     """Spread an input read as fewer partitions than the session has cores.
 

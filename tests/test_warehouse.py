@@ -125,3 +125,15 @@ def test_csv_round_trip(spark, workdir):
     os.makedirs(os.path.join(workdir, "not-output"))
     with pytest.raises(FileExistsError):
         write_enriched_csv(df, os.path.join(workdir, "not-output"))
+
+
+def test_csv_reads_decimal_integers(spark, workdir):
+    from atrium.sources.csv import read_enriched_csv
+
+    path = os.path.join(workdir, "landed.csv")
+    with open(path, "w") as f:
+        f.write("name,city,country,visitors_count,visitors_year,population\n")
+        f.write("Louvre,Paris,France,2825000,2024,2000000.0\n")
+        f.write("\"A, B\",Rome,Italy,1300000.0,2024,\n")
+    rows = [tuple(r) for r in read_enriched_csv(spark, path).collect()]
+    assert rows == [("Louvre", "Paris", "France", 2825000, 2024, 2000000), ("A, B", "Rome", "Italy", 1300000, 2024, None)]
