@@ -31,7 +31,7 @@ OTHER_YEAR = 2023
 # ---------------------------------------------------------------- extracted rows and cleaning
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "raw_rows"))
+    return spread(read_table(spark, root, "raw_rows"), headers.TABLE_KEY)
 
 
 def _cleaned(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +211,7 @@ def enriched_csv_write(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- API responses and HTML
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "api_responses"))
+    return spread(read_table(spark, root, "api_responses"), ["page_id"])
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:

@@ -75,17 +75,20 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def spread(df, min_partitions: int | None = None):
+def spread(df, keys: list[str] | None = None, min_partitions: int | None = None):
     """Spread an input read as fewer partitions than the session has cores.
 
-    A large table arrives as many file splits and is left alone; a table stored as one
+    A large table arrives as many file splits and is left alone.  A table stored as one
     Parquet row group is read by a single task, so CPU-heavy row work (regular expressions,
-    HTML parsing) is round-robined over all cores first.
+    HTML parsing) is hash-partitioned over all cores first.  Hashing on ``keys`` (rather
+    than round-robin, which sorts rows first) is cheap, deterministic, and later
+    aggregations or de-duplications on a superset of ``keys`` reuse it without another
+    shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
