@@ -86,8 +86,11 @@ def distinct_tables(raw: DataFrame) -> DataFrame:
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Extracted rows with repeated deliveries of one (page, table, row) counted once."""
-    return raw.dropDuplicates(ROW_KEY)
+    """Extracted rows with repeated deliveries of one (page, table, row) counted once.
+
+    Repeated deliveries are equal in every column, so a plain ``distinct`` removes them.
+    """
+    return raw.distinct()
 
 
 def normalize_headers(raw: DataFrame) -> DataFrame:

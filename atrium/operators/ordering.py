@@ -38,13 +38,16 @@ def with_position(df: DataFrame, order: list[Column | str], name: str = "positio
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, tie_key: str,
-                    name: str = "rank", salt_buckets: int = 64) -> DataFrame:
+                    name: str = "rank", salt_buckets: int | None = None) -> DataFrame:
     """The first ``k`` rows of each group under ``order``, ranked 1..k without gaps.
 
     Stage one keeps the top ``k`` inside each (group, salt) sub-group, where the salt is a
     hash of ``tie_key``; stage two ranks at most ``k * salt_buckets`` candidates per group.
+    By default there are as many salt buckets as input partitions (at least 64), so a
+    stage-one sort never sees much more than one partition's share of a group.
     """
-    salt = F.pmod(F.xxhash64(F.col(tie_key)), F.lit(salt_buckets))
+    buckets = salt_buckets or max(64, df.rdd.getNumPartitions())
+    salt = F.pmod(F.xxhash64(F.col(tie_key)), F.lit(buckets))
     salted = df.withColumn("_salt", salt)
     w1 = Window.partitionBy(*group, "_salt").orderBy(*order)
     stage1 = salted.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= k)

@@ -111,3 +111,48 @@ def top_cities(cleaned: DataFrame, k: int = 10) -> DataFrame:
     counts = cleaned.filter(F.col("city").isNotNull()).groupBy("city").agg(
         F.count(F.lit(1)).alias("estimated_rows"))
     return counts.orderBy(F.col("estimated_rows").desc(), F.col("city").asc()).limit(k)
+
+
+def lookup_outcome_summary(results: DataFrame) -> DataFrame:
+    """Per lookup status of the replayed results: queries, attempts used and populations found."""
+    return results.groupBy("status").agg(
+        F.count(F.lit(1)).alias("n_queries"),
+        F.avg("attempts_used").cast("double").alias("mean_attempts"),
+        F.max("attempts_used").alias("max_attempts"),
+        F.count("population").alias("n_with_population"),
+    )
+
+
+def ambiguous_gazetteer_places(gazetteer: DataFrame) -> DataFrame:
+    """Normalised gazetteer places held by two or more records, with their population spread.
+
+    Lookups take the largest positive population of such a place; this shows how far apart
+    the candidates are and how many carry no population at all.
+    """
+    keyed = gazetteer.select(normalize_key("name").alias("name_key"), normalize_key("country").alias("country_key"),
+                             "name", "population")
+    positive = F.when(F.col("population") > 0, F.col("population"))
+    grouped = keyed.groupBy("name_key", "country_key").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(positive).alias("n_positive"),
+        F.min(positive).alias("min_population"),
+        F.max(positive).alias("max_population"),
+        F.count_distinct("name").alias("n_spellings"),
+    )
+    return grouped.filter(F.col("records") >= 2)
+
+
+def page_refetch_changes(payload: DataFrame) -> DataFrame:
+    """Pages with two or more responses carrying HTML: fetch span and whether the HTML changed."""
+    with_html = payload.filter(F.col("html").isNotNull()).select(
+        "page_id", "response_id", "fetched_at", F.sha2(F.col("html"), 256).alias("_digest"))
+    grouped = with_html.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max(F.struct("fetched_at", "response_id")).alias("_last"),
+        F.count_distinct("_digest").alias("n_versions"),
+    )
+    return grouped.filter(F.col("n_fetches") >= 2).select(
+        "page_id", "n_fetches", "first_fetched_at", F.col("_last.fetched_at").alias("latest_fetched_at"),
+        F.col("_last.response_id").alias("latest_response_id"), "n_versions",
+        (F.col("n_versions") > 1).alias("html_changed"))

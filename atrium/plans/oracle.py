@@ -564,6 +564,28 @@ SELECT k.outcome, count(c.outcome) AS n_responses, count(DISTINCT c.page_id) AS
 FROM k LEFT JOIN c ON c.outcome = k.outcome GROUP BY k.outcome
 """
 
+LOOKUP_OUTCOME_SUMMARY_SQL = f"""
+SELECT status, count(*) AS n_queries, avg(attempts_used)::DOUBLE AS mean_attempts, max(attempts_used) AS max_attempts,
+       count(population) AS n_with_population
+FROM ({REPLAY_LOOKUP_ATTEMPTS_SQL}) GROUP BY status
+"""
+
+AMBIGUOUS_GAZETTEER_PLACES_SQL = f"""
+SELECT {_norm_key('name')} AS name_key, {_norm_key('country')} AS country_key, count(*) AS records,
+       count(*) FILTER (WHERE population > 0) AS n_positive,
+       min(population) FILTER (WHERE population > 0) AS min_population,
+       max(population) FILTER (WHERE population > 0) AS max_population,
+       count(DISTINCT name) AS n_spellings
+FROM gazetteer GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+PAGE_REFETCH_CHANGES_SQL = f"""
+SELECT page_id, count(*) AS n_fetches, min(fetched_at) AS first_fetched_at, max(fetched_at) AS latest_fetched_at,
+       arg_max(response_id, (fetched_at, response_id)) AS latest_response_id,
+       count(DISTINCT sha256(html)) AS n_versions, count(DISTINCT sha256(html)) > 1 AS html_changed
+FROM ({API_PAYLOAD_HTML_SQL}) WHERE html IS NOT NULL GROUP BY page_id HAVING count(*) >= 2
+"""
+
 ORACLE_SQL = {
     "normalize_headers": NORMALIZE_HEADERS_SQL,
     "resolve_measure_column": RESOLVE_MEASURE_COLUMN_SQL,
@@ -617,4 +639,7 @@ ORACLE_SQL = {
     "api_payload_html": API_PAYLOAD_HTML_SQL,
     "latest_page_response": LATEST_PAGE_RESPONSE_SQL,
     "response_status_report": RESPONSE_STATUS_REPORT_SQL,
+    "lookup_outcome_summary": LOOKUP_OUTCOME_SUMMARY_SQL,
+    "ambiguous_gazetteer_places": AMBIGUOUS_GAZETTEER_PLACES_SQL,
+    "page_refetch_changes": PAGE_REFETCH_CHANGES_SQL,
 }

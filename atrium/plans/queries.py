@@ -524,3 +524,20 @@ def museum_year_change(spark: SparkSession, root: str) -> DataFrame:
 def approx_visitor_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated visitor-count quantiles of all stored facts."""
     return reporting.approx_visitor_quantiles(_museums(spark, root))
+
+
+# ---------------------------------------------------------------- monitoring reports
+
+def lookup_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Replayed lookup results per status: how many queries, how many tries they took."""
+    return reporting.lookup_outcome_summary(lookups.replay_lookup_attempts(read_table(spark, root, "lookup_attempts")))
+
+
+def ambiguous_gazetteer_places(spark: SparkSession, root: str) -> DataFrame:
+    """Gazetteer places held by several records, with how far their populations differ."""
+    return reporting.ambiguous_gazetteer_places(_gazetteer(spark, root))
+
+
+def page_refetch_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Pages fetched more than once with HTML, and whether their HTML changed between fetches."""
+    return reporting.page_refetch_changes(extraction.api_payload_html(_responses(spark, root)))
