@@ -152,17 +152,18 @@ def resolve_keys(keys: DataFrame, rules: DataFrame, gazetteer: DataFrame) -> Dat
 def attach_population(cleaned: DataFrame, resolved: DataFrame) -> DataFrame:
     """Every cleaned row with the population and status of its exact (city, country) key.
 
-    A row with a NULL city or country gets ``MISSING``.  The row count is kept: resolved
-    keys are unique, so the left join never duplicates a row.
+    A row with a NULL city or country gets ``MISSING`` without entering the join: NULL keys
+    never match, and sending them through a shuffle would put them all in one partition.
+    The row count is kept: resolved keys are unique, so the join never duplicates a row.
+    Skew on real keys (one city holding a large share of rows) is split by adaptive
+    execution's skew-join handling, or avoided by a broadcast when the key table is small.
     """
-    res = resolved.select(*PLACE_KEY, F.col("population").alias("_pop"), F.col("status").alias("_status"))
-    joined = cleaned.join(res, PLACE_KEY, "left")
-    null_key = F.col("city").isNull() | F.col("country").isNull()
-    return joined.select(
-        *cleaned.columns,
-        F.when(~null_key, F.col("_pop")).alias("population"),
-        F.when(null_key, F.lit(MISSING)).otherwise(F.col("_status")).alias("status"),
-    )
+    res = resolved.select(*PLACE_KEY, F.col("population").alias("population"), F.col("status").alias("status"))
+    keyed = F.col("city").isNotNull() & F.col("country").isNotNull()
+    matched = cleaned.filter(keyed).join(res, PLACE_KEY, "left").select(*cleaned.columns, "population", "status")
+    missing = cleaned.filter(~keyed).select(*cleaned.columns, F.lit(None).cast("bigint").alias("population"),
+                                            F.lit(MISSING).alias("status"))
+    return matched.unionByName(missing)
 
 
 def enrich_population(cleaned: DataFrame, rules: DataFrame, gazetteer: DataFrame,
