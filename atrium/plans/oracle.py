@@ -298,7 +298,7 @@ seq AS (SELECT a.*, s.sequence_start FROM a JOIN s USING (query)
 d AS (SELECT query, any_value(sequence_start) AS sequence_start, CAST(count(*) AS INTEGER) AS attempts_used,
              arg_min(outcome, (attempt, requested_at, request_id))
                FILTER (WHERE outcome IN ('ok', 'no_population')) AS d_outcome,
-             arg_min(population, (attempt, requested_at, request_id))
+             arg_min_null(population, (attempt, requested_at, request_id))
                FILTER (WHERE outcome IN ('ok', 'no_population')) AS d_population
       FROM seq GROUP BY query)
 SELECT query, sequence_start, attempts_used,
@@ -359,6 +359,41 @@ SELECT (SELECT count(*) FROM (SELECT DISTINCT batch_id, src_order FROM enriched_
        (SELECT count(*) FROM v) - (SELECT count(*) FROM new_fact) AS rows_not_added
 """
 
+_LOAD_ORDERED = f"""
+WITH v AS ({_VALID}),
+ids AS (SELECT name, country, min(id) AS city_id FROM city_dim GROUP BY name, country),
+firsts AS (SELECT city, country, visitors_year, name,
+                  arg_min(visitors_count, (batch_id, src_order)) AS first_count,
+                  min((batch_id, src_order)) AS first_pos
+           FROM v GROUP BY city, country, visitors_year, name),
+existing AS (SELECT city_id, visitors_year, name, arg_min(visitors_count, id) AS kept
+             FROM museum_fact GROUP BY city_id, visitors_year, name)
+SELECT v.*, f.first_count, f.first_pos, e.kept AS existing_count
+FROM v JOIN firsts f USING (city, country, visitors_year, name)
+LEFT JOIN ids ON ids.name = v.city AND ids.country = v.country
+LEFT JOIN existing e ON e.city_id = ids.city_id AND e.visitors_year = v.visitors_year AND e.name = v.name
+"""
+
+IGNORED_COUNT_CHANGES_SQL = f"""
+SELECT batch_id, src_order, name, city, country, visitors_year, coalesce(existing_count, first_count) AS kept_count,
+       visitors_count AS ignored_count
+FROM ({_LOAD_ORDERED})
+WHERE NOT (existing_count IS NULL AND (batch_id, src_order) = first_pos)
+  AND visitors_count <> coalesce(existing_count, first_count)
+"""
+
+NEW_CITIES_WITHOUT_IDS_SQL = f"""
+WITH v AS ({_VALID})
+SELECT city AS name, country, arg_min_null(population, (batch_id, src_order)) AS population
+FROM v WHERE NOT EXISTS (SELECT 1 FROM city_dim c WHERE c.name = v.city AND c.country = v.country)
+GROUP BY city, country
+"""
+
+NEW_FACTS_WITHOUT_IDS_SQL = f"""
+SELECT name, first_count AS visitors_count, visitors_year, city AS city_name, country AS city_country
+FROM ({_LOAD_ORDERED}) WHERE existing_count IS NULL AND (batch_id, src_order) = first_pos
+"""
+
 MUSEUM_CITY_LISTING_SQL = """
 SELECT m.name AS museum_name, m.visitors_count, nullif(c.name, '') AS city_name, c.population
 FROM museum_fact m JOIN city_dim c ON m.city_id = c.id
@@ -640,6 +675,7 @@ ORACLE_SQL = {
     "latest_page_response": LATEST_PAGE_RESPONSE_SQL,
     "response_status_report": RESPONSE_STATUS_REPORT_SQL,
     "lookup_outcome_summary": LOOKUP_OUTCOME_SUMMARY_SQL,
+    "ignored_count_changes": IGNORED_COUNT_CHANGES_SQL,
     "ambiguous_gazetteer_places": AMBIGUOUS_GAZETTEER_PLACES_SQL,
     "page_refetch_changes": PAGE_REFETCH_CHANGES_SQL,
 }
