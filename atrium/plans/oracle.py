@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+"""Expected-result SQL (DuckDB dialect) for the queries whose result SQL can state.
 
 Each constant is a complete query over the tables registered as views under their
 names (``raw_rows``, ``gazetteer``, ...).  Tests run them in DuckDB and compare with the
