@@ -75,3 +75,24 @@ def test_enrichment_keeps_rows_and_marks_missing(spark):
     assert summary == {"total_rows": 5, "with_population": 2, "failure_code": 1, "no_value": 2, "missing_total": 3}
     stored = enrichment.nullify_failures(enriched)
     assert "status" not in stored.columns and stored.count() == 5
+
+
+def test_hot_key_and_null_keys_keep_every_row(spark):
+    rules, gaz = _frames(spark)
+    # One key holds a third of the rows, another third has no city: made-up skewed input.
+    rows = []
+    for i in range(300):
+        if i % 3 == 0:
+            rows.append((1, 0, i, f"M{i}", "Lyon", "France", 2000000 + i, 2024))
+        elif i % 3 == 1:
+            rows.append((1, 0, i, f"M{i}", None, "France", 2000000 + i, 2024))
+        else:
+            rows.append((1, 0, i, f"M{i}", f"Town {i}", "Far Away", 2000000 + i, 2024))
+    cleaned = spark.createDataFrame(rows, "page_id bigint, table_idx int, row_idx int, name string, city string, "
+                                          "country string, visitors_count bigint, visitors_year int").repartition(7)
+    enriched = enrichment.enrich_population(cleaned, rules, gaz)
+    got = {r["row_idx"]: (r["population"], r["status"]) for r in enriched.collect()}
+    assert len(got) == 300
+    for i, (pop, status) in got.items():
+        expected = {0: (500000, "OK"), 1: (None, "MISSING"), 2: (None, "FETCH_ERROR")}[i % 3]
+        assert (pop, status) == expected
