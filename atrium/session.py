@@ -30,6 +30,23 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes``: scan splits and shuffle partitions of
+    about ``target_partition_bytes``, which adaptive execution then coalesces or splits.
+
+    For 100 TB this gives about 400,000 initial shuffle partitions; adaptive execution merges
+    the small ones, and skew handling splits a partition more than five times the median.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "atrium", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the library's plans assume."""
