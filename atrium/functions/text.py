@@ -90,7 +90,7 @@ def whole_number(c: Column | str, target: str = "bigint") -> Column:
     Outer white space is ignored; anything else (``'n/a'``, ``'NaN'``, ``'1.5'``, empty, NULL)
     gives NULL.
     """
-    dec = unicode_trim(c).try_cast("decimal(38,6)")
+    dec = unicode_trim(c).try_cast("decimal(38,18)")
     return F.when(dec == F.floor(dec), dec.try_cast(target))
 
 

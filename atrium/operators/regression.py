@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atrium.functions.grades import grade_r2
+from atrium.session import materialize
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("n_rows", T.LongType()),
@@ -183,9 +184,10 @@ def holdout_score(features: DataFrame, test_fraction: float = DEFAULT_TEST_FRACT
     """Fit on the training rows, score unclipped predictions on the test rows.
 
     Returns (one-row result, model, split membership).  Without two training rows the
-    result has no row and the model is None.
+    result has no row and the model is None.  The split is checkpointed once, so the fit,
+    the counts and the score read the same rows without recomputing the feature join.
     """
-    split = with_split(features, test_fraction, seed)
+    split = materialize(with_split(features, test_fraction, seed))
     model = read_model(fit_ols(split.filter(~F.col("is_test"))))
     spark = features.sparkSession
     counts = split.agg(F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test"))

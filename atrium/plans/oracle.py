@@ -310,7 +310,7 @@ FROM d
 
 
 def _whole(x: str, target: str) -> str:
-    d = f"TRY_CAST({_utrim(x)} AS DECIMAL(38,6))"
+    d = f"TRY_CAST({_utrim(x)} AS DECIMAL(38,18))"
     return f"CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS {target}) END"
 
 

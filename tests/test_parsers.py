@@ -107,3 +107,8 @@ def test_layout_binds_roles(spark):
     got = [tuple(r) for r in with_layout(df).select("measure_position", "name_position", "city_position",
                                                     "country_position").collect()]
     assert got == [(3, 0, 1, 2), (3, 0, 1, 2), (3, 0, None, 2), (None, None, None, None)]
+
+
+def test_whole_number_rejects_tiny_fractions(spark):
+    df = spark.createDataFrame([("2000000.0000001",), ("7.000",)], "s string")
+    assert [r["v"] for r in df.select(whole_number("s").alias("v")).collect()] == [None, 7]
