@@ -291,55 +291,69 @@ def batch_duplicate_museums(valid: DataFrame) -> DataFrame:
     return grouped.filter(F.col("n_rows") >= 2)
 
 
+def _key_groups(df: DataFrame, key_sets: dict[str, list[str]], null_check: Column) -> DataFrame:
+    """One pass over ``df``: row counts per key of every key set, plus one grand-total row.
+
+    Grouping sets expand each row once per set before the map-side partial aggregation, so
+    several key checks share a single scan.  ``set`` names the key set of each output row
+    (``total`` for the grand total, which carries the not-null violation count).
+    """
+    cols = sorted({c for keys in key_sets.values() for c in keys})
+    sets = [[F.col(c) for c in keys] for keys in key_sets.values()] + [[]]
+    grouped = df.groupingSets(sets, *[F.col(c) for c in cols]).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(null_check).alias("n_null"), F.grouping_id().alias("_gid"))
+    label = F.lit("total")
+    for name, keys in key_sets.items():
+        gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
+        label = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(label)
+    return grouped.withColumn("set", label)
+
+
+def _checks_of(groups: DataFrame, table: str, pk_col: str, key_sets: dict[str, list[str]]) -> DataFrame:
+    """Key, uniqueness and not-null results of one table from its grouping-set counts.
+
+    All numbers come out of a single aggregation over the grouped rows, so the grouped rows
+    (and the scan under them) are computed once.
+    """
+    aggs = []
+    for name in key_sets:
+        in_set = F.col("set") == name
+        bad = (F.col("n") > 1) | F.col(pk_col).isNull() if name == "pk" else F.col("n") > 1
+        aggs += [F.coalesce(F.sum(F.when(in_set & bad, F.col("n"))), F.lit(0)).cast("bigint").alias(f"{name}_rows"),
+                 F.count_if(in_set & bad).alias(f"{name}_keys")]
+    aggs.append(F.coalesce(F.sum(F.when(F.col("set") == "total", F.col("n_null"))), F.lit(0)).cast("bigint")
+                .alias("not_null_rows"))
+    one = groups.agg(*aggs)
+    checks = list(key_sets) + ["not_null"]
+    pairs = ", ".join(f"'{c}', {c}_rows, {'not_null_rows' if c == 'not_null' else c + '_keys'}" for c in checks)
+    return one.selectExpr(f"'{table}' AS table_name",
+                          f"stack({len(checks)}, {pairs}) AS (check_name, violating_rows, violating_keys)")
+
+
 def constraint_audit(spark: SparkSession, cities: DataFrame, museums: DataFrame,
                      city_table: str = "city_dim", fact_table: str = "museum_fact") -> DataFrame:
     """Violations of the key, uniqueness, not-null and reference rules of the two tables.
 
     One row per table and check: rows taking part in a violation, and distinct offending
-    keys (rows, for not-null checks).
+    keys (rows, for not-null checks).  Each table's key, uniqueness and not-null checks
+    share one scan (grouping sets); the reference check reads only the facts' city ids,
+    reduced to distinct ids before they meet the city ids.
     """
+    city_sets = {"pk": ["id"], "unique": ["country", "name"]}
+    city_null = F.col("name").isNull() | F.col("country").isNull()
+    city_checks = _checks_of(_key_groups(cities, city_sets, city_null), city_table, "id", city_sets)
 
-    def repeated(df: DataFrame, cols: list[str], label: tuple[str, str]) -> DataFrame:
-        groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-        bad = groups.filter(F.col("n") > 1)
-        return bad.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violating_rows"),
-                       F.count(F.lit(1)).alias("violating_keys")).select(
-            F.lit(label[0]).alias("table_name"), F.lit(label[1]).alias("check_name"), "*")
-
-    def pk(df: DataFrame, label: tuple[str, str]) -> DataFrame:
-        groups = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-        bad = groups.filter((F.col("n") > 1) | F.col("id").isNull())
-        return bad.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violating_rows"),
-                       F.count(F.lit(1)).alias("violating_keys")).select(
-            F.lit(label[0]).alias("table_name"), F.lit(label[1]).alias("check_name"), "*")
-
-    def not_null(df: DataFrame, cols: list[str], label: tuple[str, str]) -> DataFrame:
-        cond = None
-        for c in cols:
-            cond = F.col(c).isNull() if cond is None else (cond | F.col(c).isNull())
-        n = df.agg(F.count_if(cond).alias("violating_rows"))
-        return n.select(F.lit(label[0]).alias("table_name"), F.lit(label[1]).alias("check_name"),
-                        "violating_rows", F.col("violating_rows").alias("violating_keys"))
+    fact_sets = {"pk": ["id"], "unique": ["city_id", "visitors_year", "name"]}
+    fact_null = (F.col("name").isNull() | F.col("visitors_count").isNull() | F.col("visitors_year").isNull()
+                 | F.col("city_id").isNull())
+    fact_checks = _checks_of(_key_groups(museums, fact_sets, fact_null), fact_table, "id", fact_sets)
 
     refs = museums.filter(F.col("city_id").isNotNull()).groupBy("city_id").agg(F.count(F.lit(1)).alias("n"))
     orphans = refs.join(cities.select(F.col("id").alias("city_id")).distinct(), "city_id", "left_anti")
     fk = orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violating_rows"),
                      F.count(F.lit(1)).alias("violating_keys")).select(
         F.lit(fact_table).alias("table_name"), F.lit("fk").alias("check_name"), "*")
-
-    parts = [
-        pk(cities, (city_table, "pk")),
-        repeated(cities, ["country", "name"], (city_table, "unique")),
-        not_null(cities, ["name", "country"], (city_table, "not_null")),
-        pk(museums, (fact_table, "pk")),
-        repeated(museums, ["city_id", "visitors_year", "name"], (fact_table, "unique")),
-        not_null(museums, ["name", "visitors_count", "visitors_year", "city_id"], (fact_table, "not_null")),
-        fk,
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return city_checks.unionByName(fact_checks).unionByName(fk)
 
 
 def museum_city_listing(museums: DataFrame, cities: DataFrame) -> DataFrame:
