@@ -60,7 +60,9 @@ def exact_quantiles(df: DataFrame, column: str, qs: list[float]) -> dict[float,
     """Quantiles of the non-NULL values of ``column`` by linear interpolation between the
     closest ranks (position q * (n - 1), 0-based, ascending).  Only the needed ranks
     reach the driver."""
-    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    # The row id breaks ties, so the range partitioner can split a value held by many rows.
+    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull()).withColumn(
+        "_tie", F.monotonically_increasing_id())
     n = values.count()
     if n == 0:
         return {q: None for q in qs}
@@ -71,7 +73,7 @@ def exact_quantiles(df: DataFrame, column: str, qs: list[float]) -> dict[float,
         hi = min(lo + 1, n - 1)
         wanted[q] = (lo, hi, pos - lo)
     ranks = sorted({r for lo, hi, _ in wanted.values() for r in (lo, hi)})
-    positioned = with_position(values, ["v"], "_pos")
+    positioned = with_position(values, ["v", "_tie"], "_pos")
     picked = {int(r["_pos"]) - 1: r["v"] for r in
               positioned.filter(F.col("_pos").isin([r + 1 for r in ranks])).collect()}
     out = {}
