@@ -124,12 +124,16 @@ def ship_package(spark: SparkSession) -> None:
 
     Plans that run Python on executors (the HTML table reader, streaming state functions)
     call this; it zips the package and registers it with ``addPyFile``, the programmatic
-    form of ``--py-files``.
+    form of ``--py-files``.  Set ``spark.atrium.shipPackage`` to ``false`` when the package
+    is installed on the executors.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    if str(spark.conf.get("spark.atrium.shipPackage", "true")).lower() == "false":
+        _SHIPPED.add(app)
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="atrium-pyfiles-")
     archive = os.path.join(folder, "atrium.zip")
