@@ -93,12 +93,58 @@ RECORDS_SCHEMA = T.StructType([
 ])
 
 
-def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current records: per page, those of its latest accepted response."""
+def _latest_compaction(spark: SparkSession, out_dir: str) -> tuple[str, int] | None:
+    """Path and last batch of the newest finished compaction, if any."""
+    root = os.path.join(out_dir, "compacted")
+    if not _exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    if not done:
+        return None
+    last = max(done)
+    return os.path.join(root, f"upto={last}"), last
+
+
+def _current_with_versions(spark: SparkSession, out_dir: str) -> DataFrame | None:
     versions = _versions(spark, out_dir)
     if versions is None:
-        return spark.createDataFrame([], RECORDS_SCHEMA)
+        return None
     latest = _latest_versions(versions)
     records = spark.read.parquet(os.path.join(out_dir, "records"))
-    current = records.join(latest, VERSION, "left_semi")
+    compaction = _latest_compaction(spark, out_dir)
+    if compaction is not None:
+        path, last = compaction
+        base = spark.read.parquet(path)
+        records = base.unionByName(records.filter(F.col("batch") > last), allowMissingColumns=True)
+    return records.join(latest, VERSION, "left_semi")
+
+
+def compact_records(spark: SparkSession, out_dir: str) -> str | None:
+    """Write the current records (each page's latest accepted version) as one folder.
+
+    Later reads start from the newest compaction and add only the micro-batches after it, so
+    superseded records stop being read.  Earlier folders are left in place.
+    """
+    versions = _versions(spark, out_dir)
+    if versions is None:
+        return None
+    last = versions.agg(F.max("batch").alias("b")).first()["b"]
+    current = _current_with_versions(spark, out_dir)
+    path = os.path.join(out_dir, "compacted", f"upto={last}")
+    current.drop("batch").write.mode("errorifexists").parquet(path)
+    return path
+
+
+def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current records: per page, those of its latest accepted response."""
+    current = _current_with_versions(spark, out_dir)
+    if current is None:
+        return spark.createDataFrame([], RECORDS_SCHEMA)
     return current.select(*[F.col(f.name).cast(f.dataType) for f in RECORDS_SCHEMA.fields])
