@@ -8,6 +8,7 @@ driver, never a join.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from decimal import Decimal
@@ -25,6 +26,8 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("intercept", T.DoubleType()),
 ])
 
+log = logging.getLogger(__name__)
+
 DEFAULT_TEST_FRACTION = 0.2
 DEFAULT_SEED = 42
 _SPLIT_BUCKET_SHIFT = 44  # 2^20 hash buckets for the exact split cut
@@ -110,6 +113,22 @@ def model_frame(spark: SparkSession, model: LinearModel | None) -> DataFrame:
     return spark.createDataFrame(rows, MODEL_SCHEMA)
 
 
+def store_model(spark: SparkSession, model: LinearModel | None, path: str) -> DataFrame:
+    """Write the model as a one-row table at ``path`` and return the row read back.
+
+    A failed write is logged and the fitted model is returned as it is; no model writes
+    nothing and returns no row.
+    """
+    if model is None:
+        return model_frame(spark, None)
+    try:
+        model_frame(spark, model).write.mode("errorifexists").parquet(path)
+        return spark.read.schema(MODEL_SCHEMA).parquet(path)
+    except Exception as err:  # the model must survive a failed save
+        log.error("model save to %s failed: %s", path, err)
+        return model_frame(spark, model)
+
+
 def split_hash(seed: int, key: str = "id") -> Column:
     """Deterministic 64-bit hash of the seed and the row key."""
     return F.xxhash64(F.lit(seed), F.col(key))

@@ -156,3 +156,10 @@ def page_refetch_changes(payload: DataFrame) -> DataFrame:
         "page_id", "n_fetches", "first_fetched_at", F.col("_last.fetched_at").alias("latest_fetched_at"),
         F.col("_last.response_id").alias("latest_response_id"), "n_versions",
         (F.col("n_versions") > 1).alias("html_changed"))
+
+
+def preview(df: DataFrame, n: int, order: list) -> DataFrame:
+    """The first ``n`` rows of ``df`` under ``order`` (required: a preview has a fixed order)."""
+    if not order:
+        raise ValueError("a preview needs an order")
+    return df.orderBy(*order).limit(n)

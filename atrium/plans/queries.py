@@ -432,17 +432,8 @@ def grade_r2(spark: SparkSession, root: str) -> DataFrame:
 
 def model_store(spark: SparkSession, root: str) -> DataFrame:
     """The fitted model saved as a one-row table and read back; a failed save still returns it."""
-    model_df = regression.fit_ols(_features(spark, root))
-    model = regression.read_model(model_df)
-    if model is None:
-        return regression.model_frame(spark, None)
-    path = os.path.join(new_work_dir(spark, "model-store"), "model")
-    try:
-        regression.model_frame(spark, model).write.mode("errorifexists").parquet(path)
-        return spark.read.schema(regression.MODEL_SCHEMA).parquet(path)
-    except Exception as err:  # a failed save must not lose the fitted model
-        log.error("model save to %s failed: %s", path, err)
-        return regression.model_frame(spark, model)
+    model = regression.read_model(regression.fit_ols(_features(spark, root)))
+    return regression.store_model(spark, model, os.path.join(new_work_dir(spark, "model-store"), "model"))
 
 
 def predict_visitors(spark: SparkSession, root: str) -> DataFrame:

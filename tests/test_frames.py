@@ -1,0 +1,62 @@
+"""Cleaning a header-named table, with the parsing and header fixtures of the original tests."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from atrium.operators import frames, regression, reporting
+
+
+def test_parsing_and_filters(spark):
+    rows = [("Louvre", "Paris", "France", "2,825,000"), ("Orsay", "Paris", "France", "1.3 million"),
+            ("Prado", "Madrid", "Spain", "2,5 million [in 2024]"), ("Small", "Lyon", "France", "1,000,000 (2024)"),
+            ("Old", "Rome", "Italy", "2,000,000 (2023)"), ("Future", "Rome", "Italy", "1,500,000 (2025)"),
+            ("Bad", "Nice", "France", "Invalid Data")]
+    df = spark.createDataFrame(rows, ["Museum Name", "City", "Country", "Visitors in 2024"])
+    out = frames.clean_frame(df)
+    assert out.columns == ["name", "city", "country", "visitors_count", "visitors_year"]
+    assert dict(out.dtypes) == {"name": "string", "city": "string", "country": "string", "visitors_count": "bigint",
+                                "visitors_year": "int"}
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [("Louvre", "Paris", "France", 2825000, 2024), ("Orsay", "Paris", "France", 1300000, 2024),
+                   ("Prado", "Madrid", "Spain", 2500000, 2024)]
+
+
+def test_header_cleanup(spark):
+    df = spark.createDataFrame([("Louvre", "Paris[1]", "France", "2,000,000", "x")],
+                               ["Museum Name", "  City  ", "COUNTRY", "visitors_in_2024", "Extra Column"])
+    assert frames.normalize_columns(df).columns == ["museum_name", "city", "country", "visitors_in_2024",
+                                                    "extra_column"]
+    assert [tuple(r) for r in frames.clean_frame(df).collect()] == [("Louvre", "Paris", "France", 2000000, 2024)]
+
+
+def test_measure_and_roles():
+    assert frames.resolve_measure_name(["name", "visitors", "visitors_in_2024"]) == "visitors_in_2024"
+    assert frames.resolve_measure_name(["annual_visitors_(2024)"]) == "annual_visitors_(2024)"
+    assert frames.resolve_measure_name(["visitors_per_year"], 2023) == "visitors_per_year"
+    with pytest.raises(ValueError):
+        frames.resolve_measure_name(["visitor", "name"])
+    assert frames.canonical_columns(["museum_name", "capacity", "country"]) == \
+        {"name": "museum_name", "city": "capacity", "country": "country"}
+    assert frames.canonical_columns(["name", "location"], mapping={"city": "location"}) == \
+        {"name": "name", "city": "location"}
+
+
+def test_preview_requires_order(spark):
+    df = spark.createDataFrame([(i,) for i in range(20)], "x int")
+    assert [r["x"] for r in reporting.preview(df, 5, [F.col("x").desc()]).collect()] == [19, 18, 17, 16, 15]
+    with pytest.raises(ValueError):
+        reporting.preview(df, 5, [])
+
+
+def test_store_model_round_trip_and_failure(spark, workdir):
+    import os
+
+    model = regression.LinearModel(5, 0.099, 300.0)
+    path = os.path.join(workdir, "model")
+    assert [tuple(r) for r in regression.store_model(spark, model, path).collect()] == [(5, 0.099, 300.0)]
+    again = regression.store_model(spark, model, path)  # the path is taken now, so the save fails
+    assert [tuple(r) for r in again.collect()] == [(5, 0.099, 300.0)]
+    assert regression.store_model(spark, None, os.path.join(workdir, "none")).count() == 0
+    assert not os.path.exists(os.path.join(workdir, "none"))
