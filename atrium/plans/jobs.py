@@ -59,12 +59,13 @@ def extract_enrich_job(responses: DataFrame, gazetteer: DataFrame, rules: DataFr
 
     Per page the latest response with HTML is parsed, its attendance table chosen and turned
     into records, which are cleaned and enriched; each distinct place key is resolved once.
-    Responses without HTML are set aside with their outcome class.
+    Responses without HTML are set aside with their outcome class.  The JSON bodies are
+    parsed once: one aggregation per page yields both the latest HTML and the set-aside list.
     """
-    set_aside = _stage(
-        extraction.classify_responses(responses).filter(F.col("outcome") != "ok"),
-        os.path.join(out_dir, "set_aside"))
-    latest = extraction.latest_page_response(extraction.api_payload_html(responses))
+    pages = _stage(extraction.latest_with_set_aside(responses), os.path.join(out_dir, "pages"))
+    set_aside = _stage(pages.select("page_id", F.explode("set_aside").alias("s")).select(
+        "s.response_id", "page_id", "s.outcome"), os.path.join(out_dir, "set_aside"))
+    latest = pages.filter(F.col("html").isNotNull()).select("page_id", "response_id", "fetched_at", "html")
     chosen = extraction.chosen_tables(extraction.html_tables(latest), pattern)
     records = _stage(extraction.html_table_records(chosen, required), os.path.join(out_dir, "records"))
     cleaned = cleaning.clean_table(records, year, minimum)
