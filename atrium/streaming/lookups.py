@@ -110,14 +110,46 @@ def run_lookup_outcomes(spark: SparkSession, source_dir: str, out_dir: str, chec
     query.awaitTermination()
 
 
-def current_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per query: the result emitted by the last micro-batch that touched it."""
+def _results(spark: SparkSession, out_dir: str) -> DataFrame:
     results = spark.read.parquet(os.path.join(out_dir, "results"))
+    root = os.path.join(out_dir, "compacted")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return results
+    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+            if st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    if not done:
+        return results
+    last = max(done)
+    base = spark.read.parquet(os.path.join(root, f"upto={last}"))
+    return base.unionByName(results.filter(F.col("batch") > last))
+
+
+def _latest_per_query(results: DataFrame) -> DataFrame:
     last = results.groupBy("query").agg(F.max(F.struct("batch", "sequence_start_us", "attempts_used", "status",
                                                        "population")).alias("r"))
-    return last.select("query", F.timestamp_micros(F.col("r.sequence_start_us")).alias("sequence_start"),
+    return last.select("query", F.col("r.batch").alias("batch"), F.col("r.sequence_start_us").alias("sequence_start_us"),
                        F.col("r.attempts_used").alias("attempts_used"), F.col("r.status").alias("status"),
                        F.col("r.population").alias("population"))
 
 
-__all__ = ["current_outcomes", "run_lookup_outcomes", "update_query_state"]
+def compact_outcomes(spark: SparkSession, out_dir: str) -> str:
+    """Write each query's current result once, so later reads skip older micro-batches."""
+    latest = _latest_per_query(_results(spark, out_dir))
+    last = latest.agg(F.max("batch").alias("b")).first()["b"]
+    path = os.path.join(out_dir, "compacted", f"upto={last}")
+    latest.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def current_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per query: the result emitted by the last micro-batch that touched it."""
+    latest = _latest_per_query(_results(spark, out_dir))
+    return latest.select("query", F.timestamp_micros(F.col("sequence_start_us")).alias("sequence_start"),
+                         "attempts_used", "status", "population")
+
+
+__all__ = ["compact_outcomes", "current_outcomes", "run_lookup_outcomes", "update_query_state"]
