@@ -29,3 +29,20 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<id:bigint,visitors_count:bigint,city_id:bigint>" in plan
     assert "ReadSchema: struct<id:bigint,population:bigint>" in plan
     assert "IsNotNull(population)" in plan
+
+
+def test_spread_leaves_split_inputs_alone(spark):
+    many = spark.range(1000).repartition(16)
+    assert spread(many, ["id"]) is many
+    few = spark.range(1000).coalesce(1)
+    spread_few = spread(few, ["id"])
+    assert spread_few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r["id"] for r in spread_few.collect()) == list(range(1000))
+
+
+def test_scale_conf_sizes_partitions():
+    from atrium.session import scale_conf
+
+    conf = scale_conf(100 * 1024 ** 4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_conf(1)["spark.sql.shuffle.partitions"] == "200"
