@@ -209,25 +209,25 @@ def holdout_score(features: DataFrame, test_fraction: float = DEFAULT_TEST_FRACT
     split = materialize(with_split(features, test_fraction, seed))
     model = read_model(fit_ols(split.filter(~F.col("is_test"))))
     spark = features.sparkSession
-    counts = split.agg(F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test"))
     if model is None:
         empty = spark.createDataFrame([], "n_train bigint, n_test bigint, slope double, intercept double, "
                                           "r2 double, grade string")
         return empty, None, split
-    test = split.filter(F.col("is_test")).select(
-        F.col("visitors_count").alias("actual"), predictions(split, model, clip=False).alias("predicted"))
-    scored = test.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum((F.col("actual") - F.col("predicted")) ** 2).alias("_sse"),
-        (F.var_pop(F.col("actual").cast("double")) * F.count(F.lit(1))).alias("_sst"),
+    is_test = F.col("is_test")
+    err = F.col("visitors_count").cast("double") - predictions(split, model, clip=False)
+    y = F.col("visitors_count").cast("double")
+    one = split.agg(
+        F.count_if(~is_test).alias("n_train"),
+        F.count_if(is_test).alias("n_test"),
+        F.sum(F.when(is_test, err * err)).alias("_sse"),
+        (F.var_pop(F.when(is_test, y)) * F.count_if(is_test)).alias("_sst"),
     )
-    r2 = (F.when(F.col("_n") < 2, F.lit(None).cast("double"))
+    r2 = (F.when(F.col("n_test") < 2, F.lit(None).cast("double"))
           .when(F.col("_sst") == 0, F.when(F.col("_sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
           .otherwise(1 - F.col("_sse") / F.col("_sst")))
-    n = counts.first()
-    r2_value = scored.select(r2.alias("r2")).first()["r2"]
+    row = one.select("n_train", "n_test", r2.alias("r2")).first()
     result = spark.createDataFrame(
-        [(int(n["n_train"]), int(n["n_test"]), model.slope, model.intercept, r2_value)],
+        [(int(row["n_train"]), int(row["n_test"]), model.slope, model.intercept, row["r2"])],
         "n_train bigint, n_test bigint, slope double, intercept double, r2 double",
     ).withColumn("grade", grade_r2("r2"))
     return result, model, split

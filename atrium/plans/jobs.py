@@ -115,12 +115,12 @@ def train_model_job(museums: DataFrame, cities: DataFrame, out_dir: str,
     split_path = os.path.join(out_dir, "split")
     split.select("id", "is_test").write.mode("errorifexists").parquet(split_path)
     model_path = os.path.join(out_dir, "model")
-    n_rows = features.count()
     if model is None:
         empty = spark.createDataFrame([], "n_rows bigint, n_train bigint, n_test bigint, slope double, "
                                           "intercept double, r2 double, grade string")
         return TrainResult(empty, None, model_path, split_path)
     row = scored.first()
+    n_rows = int(row["n_train"]) + int(row["n_test"])
     spark.createDataFrame([(model.slope, model.intercept, int(row["n_train"]))], SAVED_MODEL).write.mode(
         "errorifexists").parquet(model_path)
     log.info("model: %s; holdout r2 %s (%s)", model.equation(), row["r2"], row["grade"])
