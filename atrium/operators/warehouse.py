@@ -10,8 +10,8 @@ keeps the rules itself:
   key's first row in load order.
 * A fact key is (city id, visitors_year, name).  A new fact takes the count of its key's
   first row in load order; existing facts keep their counts.
-* Every delta is staged (written) before it is appended, so ids, counts and the append
-  all see one materialised result, and a rerun or a restart after a stop adds nothing
+* Every delta is staged (written, ids included) before it is appended, so ids, counts and
+  the append all see one materialised result, and a rerun or a restart after a stop adds nothing
   twice: both deltas are anti-joins against what the tables already hold.
 
 New ids are ``max(existing id) + 1 + monotonically_increasing_id()`` over the staged
@@ -122,7 +122,12 @@ def new_facts(valid: DataFrame, cities: DataFrame, museums: DataFrame,
 
 
 def with_new_ids(delta: DataFrame, existing_ids: DataFrame, id_col: str = "id") -> DataFrame:
-    """Give each row of a materialised delta an id above every existing id."""
+    """Give each row of a delta an id above every existing id.
+
+    ``monotonically_increasing_id`` is unique per partition (the partition index is in its
+    upper bits), so ids are unique however rows are spread; they are fixed by writing the
+    delta once before anything reads them twice.
+    """
     base = existing_ids.agg(F.max("id").alias("m")).first()["m"]
     start = (base or 0) + 1
     return delta.select((F.lit(start) + F.monotonically_increasing_id()).alias(id_col), *delta.columns)
@@ -221,8 +226,7 @@ class Warehouse:
     def load_cities(self, valid: DataFrame, run: str, order: tuple[str, ...] = LOAD_ORDER) -> DataFrame:
         """Append the unseen cities of ``valid``; returns the appended rows (staged)."""
         cities = self.table("cities")
-        fresh = self._stage(new_city_keys(valid, cities, order), "new_city_keys", run)
-        delta = self._stage(with_new_ids(fresh, cities), "new_cities", run)
+        delta = self._stage(with_new_ids(new_city_keys(valid, cities, order), cities), "new_cities", run)
         self._append(delta, "cities")
         return delta
 
@@ -230,8 +234,7 @@ class Warehouse:
         """Append the unseen facts of ``valid`` (its cities must be loaded); returns them (staged)."""
         cities = self.table("cities")
         museums = self.table("museums")
-        fresh = self._stage(new_facts(valid, cities, museums, order), "new_fact_keys", run)
-        delta = self._stage(with_new_ids(fresh, museums), "new_facts", run)
+        delta = self._stage(with_new_ids(new_facts(valid, cities, museums, order), museums), "new_facts", run)
         self._append(delta, "museums")
         return delta
 
