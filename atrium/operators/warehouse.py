@@ -14,8 +14,12 @@ keeps the rules itself:
   the append all see one materialised result, and a rerun or a restart after a stop adds nothing
   twice: both deltas are anti-joins against what the tables already hold.
 
-New ids are ``max(existing id) + 1 + monotonically_increasing_id()`` over the staged
-delta: unique, above every existing id, and computed without a global sort.
+New ids are ``highest id + 1 + monotonically_increasing_id()`` over the staged delta:
+unique, above every existing id, and computed without a global sort.  The highest id given
+so far is kept as a small high-water-mark record per table (``_ids/<table>``), written
+after a delta is staged and before it is appended, so a stopped load can leave a gap in
+the ids but never hand one out twice; a table without marks is scanned once for its
+largest id.  The marks assume the tables are only written through this class.
 """
 
 from __future__ import annotations
@@ -121,15 +125,13 @@ def new_facts(valid: DataFrame, cities: DataFrame, museums: DataFrame,
                         F.col("country").alias("city_country"), "city_id")
 
 
-def with_new_ids(delta: DataFrame, existing_ids: DataFrame, id_col: str = "id") -> DataFrame:
-    """Give each row of a delta an id above every existing id.
+def with_new_ids(delta: DataFrame, start: int, id_col: str = "id") -> DataFrame:
+    """Give each row of a delta an id of at least ``start``.
 
     ``monotonically_increasing_id`` is unique per partition (the partition index is in its
     upper bits), so ids are unique however rows are spread; they are fixed by writing the
     delta once before anything reads them twice.
     """
-    base = existing_ids.agg(F.max("id").alias("m")).first()["m"]
-    start = (base or 0) + 1
     return delta.select((F.lit(start) + F.monotonically_increasing_id()).alias(id_col), *delta.columns)
 
 
@@ -190,6 +192,26 @@ class Warehouse:
             created.append(name)
         return created
 
+    def _marks(self, name: str) -> str:
+        return os.path.join(self.root, "_ids", name)
+
+    def _mark(self, name: str, highest: int) -> None:
+        self.spark.createDataFrame([(int(highest),)], "highest_id bigint").coalesce(1).write.mode(
+            "append").parquet(self._marks(name))
+
+    def highest_id(self, name: str) -> int:
+        """The highest id given in table ``name`` so far (0 for an empty table)."""
+        path = self._marks(name)
+        if self._exists(path):
+            top = self.spark.read.schema("highest_id bigint").parquet(path).agg(
+                F.max("highest_id").alias("m")).first()["m"]
+            if top is not None:
+                return int(top)
+        top = self.table(name).agg(F.max("id").alias("m")).first()["m"]
+        top = int(top or 0)
+        self._mark(name, top)
+        return top
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(nullable(self.TABLES[name])).parquet(self.path(name))
 
@@ -209,6 +231,14 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _claim_and_append(self, staged: DataFrame, name: str) -> None:
+        """Record the delta's highest id, then append it (a stop in between only leaves a gap)."""
+        top = staged.agg(F.max("id").alias("m")).first()["m"]
+        if top is None:
+            return
+        self._mark(name, top)
+        self._append(staged, name)
+
     def _append(self, staged: DataFrame, name: str) -> None:
         schema = self.TABLES[name]
         staged.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(
@@ -226,16 +256,18 @@ class Warehouse:
     def load_cities(self, valid: DataFrame, run: str, order: tuple[str, ...] = LOAD_ORDER) -> DataFrame:
         """Append the unseen cities of ``valid``; returns the appended rows (staged)."""
         cities = self.table("cities")
-        delta = self._stage(with_new_ids(new_city_keys(valid, cities, order), cities), "new_cities", run)
-        self._append(delta, "cities")
+        start = self.highest_id("cities") + 1
+        delta = self._stage(with_new_ids(new_city_keys(valid, cities, order), start), "new_cities", run)
+        self._claim_and_append(delta, "cities")
         return delta
 
     def load_facts(self, valid: DataFrame, run: str, order: tuple[str, ...] = LOAD_ORDER) -> DataFrame:
         """Append the unseen facts of ``valid`` (its cities must be loaded); returns them (staged)."""
         cities = self.table("cities")
         museums = self.table("museums")
-        delta = self._stage(with_new_ids(new_facts(valid, cities, museums, order), museums), "new_facts", run)
-        self._append(delta, "museums")
+        start = self.highest_id("museums") + 1
+        delta = self._stage(with_new_ids(new_facts(valid, cities, museums, order), start), "new_facts", run)
+        self._claim_and_append(delta, "museums")
         return delta
 
     def load(self, landed: DataFrame, run: str, order: tuple[str, ...] = LOAD_ORDER) -> LoadResult:

@@ -137,3 +137,15 @@ def test_csv_reads_decimal_integers(spark, workdir):
         f.write("\"A, B\",Rome,Italy,1300000.0,2024,\n")
     rows = [tuple(r) for r in read_enriched_csv(spark, path).collect()]
     assert rows == [("Louvre", "Paris", "France", 2825000, 2024, 2000000), ("A, B", "Rome", "Italy", 1300000, 2024, None)]
+
+
+def test_ids_follow_the_high_water_mark(spark, workdir):
+    wh = _warehouse(spark, os.path.join(workdir, "wh"))
+    assert wh.highest_id("cities") == 102 and wh.highest_id("museums") == 501
+    wh._mark("cities", 5000)  # as if a stopped load had claimed ids up to 5000
+    res = wh.load(spark.createDataFrame(ROWS, LANDED), "after-stop")
+    new_ids = [r["id"] for r in res.new_cities.collect()]
+    assert new_ids and min(new_ids) > 5000
+    assert wh.highest_id("cities") == max(new_ids)
+    all_ids = [r["id"] for r in wh.table("cities").collect()]
+    assert len(all_ids) == len(set(all_ids))
