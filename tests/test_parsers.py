@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from atrium.functions.grades import grade_r2
 from atrium.functions.quantity import report_year, visitor_count
