@@ -263,18 +263,21 @@ def profile_stats(features: DataFrame, columns: list[str]) -> DataFrame:
     from atrium.operators.ordering import exact_quantiles
 
     spark = features.sparkSession
-    rows = []
     dtypes = dict(features.dtypes)
-    for name in columns:
+    aggs = []
+    for i, name in enumerate(columns):
         c = F.col(name).cast("double")
-        s = features.agg(
-            F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("sd"),
-            F.min(c).alias("mn"), F.max(c).alias("mx")).first()
+        aggs += [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"mean{i}"), F.stddev_samp(c).alias(f"sd{i}"),
+                 F.min(c).alias(f"mn{i}"), F.max(c).alias(f"mx{i}")]
+    s = features.agg(*aggs).first()
+    rows = []
+    for i, name in enumerate(columns):
         q = exact_quantiles(features, name, [0.25, 0.5, 0.75])
-        sd = s["sd"] if s["n"] >= 2 else None
+        sd = s[f"sd{i}"] if s[f"n{i}"] >= 2 else None
         if sd is not None and math.isnan(sd):
             sd = None
-        rows.append((name, dtypes[name], int(s["n"]), s["mean"], sd, s["mn"], q[0.25], q[0.5], q[0.75], s["mx"]))
+        rows.append((name, dtypes[name], int(s[f"n{i}"]), s[f"mean{i}"], sd, s[f"mn{i}"], q[0.25], q[0.5], q[0.75],
+                     s[f"mx{i}"]))
     return spark.createDataFrame(rows, "column_name string, data_type string, non_null bigint, mean double, "
                                        "stddev double, min double, p25 double, p50 double, p75 double, "
                                        "max double")
