@@ -35,7 +35,7 @@ def latest_sequence_starts(attempts: DataFrame) -> DataFrame:
 
 
 def sequence_results(attempts: DataFrame, starts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Result per query from its latest sequence, given already de-duplicated attempts."""
+    """Result per query from its latest sequence; repeated deliveries may be present."""
     tries = attempts.filter(F.col("attempt").between(1, max_attempts))
     joined = tries.join(starts, "query")
     in_sequence = (
@@ -43,7 +43,9 @@ def sequence_results(attempts: DataFrame, starts: DataFrame, max_attempts: int =
         | ((F.col("attempt") > 1) & (F.col("requested_at") >= F.col("sequence_start")))
     )
     final = F.col("outcome").isin("ok", "no_population")
-    seq = joined.filter(in_sequence)
+    # Repeated deliveries are equal rows; only the rows of each latest sequence are
+    # de-duplicated, a small part of the log.
+    seq = joined.filter(in_sequence).select(*ATTEMPT_COLUMNS, "sequence_start").distinct()
     per_query = seq.groupBy("query").agg(
         F.any_value("sequence_start").alias("sequence_start"),
         F.count(F.lit(1)).cast("int").alias("attempts_used"),
@@ -61,6 +63,10 @@ def sequence_results(attempts: DataFrame, starts: DataFrame, max_attempts: int =
 
 
 def replay_lookup_attempts(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """One row per query text: its latest sequence's start, attempts used, status and population."""
-    calls = distinct_attempts(attempts)
+    """One row per query text: its latest sequence's start, attempts used, status and population.
+
+    A repeated delivery cannot change a maximum, so the sequence starts are found on the raw
+    log; de-duplication happens inside :func:`sequence_results` on the sequence rows only.
+    """
+    calls = attempts.select(*ATTEMPT_COLUMNS)
     return sequence_results(calls, latest_sequence_starts(calls), max_attempts)
