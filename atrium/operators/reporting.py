@@ -163,3 +163,17 @@ def preview(df: DataFrame, n: int, order: list) -> DataFrame:
     if not order:
         raise ValueError("a preview needs an order")
     return df.orderBy(*order).limit(n)
+
+
+def museum_name_conflicts(museums: DataFrame) -> DataFrame:
+    """Stored facts of one city and year whose museum names differ only by case or outer space.
+
+    Such facts are likely one museum stored twice; the spellings are listed in binary order.
+    """
+    keyed = museums.select("city_id", "visitors_year", "name", normalize_key("name").alias("name_key"))
+    grouped = keyed.groupBy("city_id", "visitors_year", "name_key").agg(
+        F.count(F.lit(1)).alias("n_facts"),
+        F.count_distinct("name").alias("n_spellings"),
+        F.array_sort(F.collect_set("name")).alias("spellings"),
+    )
+    return grouped.filter(F.col("n_spellings") >= 2)

@@ -621,6 +621,12 @@ SELECT page_id, count(*) AS n_fetches, min(fetched_at) AS first_fetched_at, max(
 FROM ({API_PAYLOAD_HTML_SQL}) WHERE html IS NOT NULL GROUP BY page_id HAVING count(*) >= 2
 """
 
+MUSEUM_NAME_CONFLICTS_SQL = f"""
+SELECT city_id, visitors_year, {_norm_key('name')} AS name_key, count(*) AS n_facts,
+       count(DISTINCT name) AS n_spellings, list_sort(list(DISTINCT name)) AS spellings
+FROM museum_fact GROUP BY 1, 2, 3 HAVING count(DISTINCT name) >= 2
+"""
+
 ORACLE_SQL = {
     "normalize_headers": NORMALIZE_HEADERS_SQL,
     "resolve_measure_column": RESOLVE_MEASURE_COLUMN_SQL,
@@ -678,4 +684,5 @@ ORACLE_SQL = {
     "ignored_count_changes": IGNORED_COUNT_CHANGES_SQL,
     "ambiguous_gazetteer_places": AMBIGUOUS_GAZETTEER_PLACES_SQL,
     "page_refetch_changes": PAGE_REFETCH_CHANGES_SQL,
+    "museum_name_conflicts": MUSEUM_NAME_CONFLICTS_SQL,
 }

@@ -532,3 +532,8 @@ def ambiguous_gazetteer_places(spark: SparkSession, root: str) -> DataFrame:
 def page_refetch_changes(spark: SparkSession, root: str) -> DataFrame:
     """Pages fetched more than once with HTML, and whether their HTML changed between fetches."""
     return reporting.page_refetch_changes(extraction.api_payload_html(_responses(spark, root)))
+
+
+def museum_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of one city and year whose names differ only by case or outer white space."""
+    return reporting.museum_name_conflicts(_museums(spark, root))

@@ -149,3 +149,12 @@ def test_ids_follow_the_high_water_mark(spark, workdir):
     assert wh.highest_id("cities") == max(new_ids)
     all_ids = [r["id"] for r in wh.table("cities").collect()]
     assert len(all_ids) == len(set(all_ids))
+
+
+def test_museum_name_conflicts(spark):
+    from atrium.operators.reporting import museum_name_conflicts
+
+    facts = spark.createDataFrame([(1, "Louvre", 10, 2024, 7), (2, " louvre ", 11, 2024, 7), (3, "Louvre", 12, 2023, 7),
+                                   (4, "Orsay", 13, 2024, 7), (5, "Orsay", 14, 2024, 7)], nullable(MUSEUMS))
+    got = [tuple(r) for r in museum_name_conflicts(facts).collect()]
+    assert got == [(7, 2024, "louvre", 2, 2, [" louvre ", "Louvre"])]
