@@ -35,12 +35,15 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def with_row_key(docs: DataFrame, label: str) -> tuple[DataFrame, str]:
+def with_row_key(docs: DataFrame, label: str, by: str | None = None) -> tuple[DataFrame, str]:
     """``docs`` staged with a unique number per row, and that column's name.
 
-    Ids may be null or repeated; the row number tells such rows apart in later joins.
+    Ids may be null or repeated; the row number tells such rows apart in later joins.  With the
+    column ``by``, numbers rise with it, null last.
     """
     name = free_name(docs, "_row")
+    if by:
+        docs = docs.orderBy(F.col(by).asc_nulls_last())
     return stage(docs.withColumn(name, F.monotonically_increasing_id()), label), name
 
 
