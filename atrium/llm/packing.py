@@ -11,6 +11,7 @@ memory stays bounded.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -26,7 +27,14 @@ from atrium.session import ship_package
 
 CAPACITY = 2048
 WINDOW = 1024
-CACHE_WORDS = 1 << 19
+CACHE_WORDS = 1 << 20
+# What tokens with a meaning of their own start with; words that hold it are never changed or cut.
+SPECIAL = b"<|"
+# Byte-level vocabularies write a byte without a printable Latin-1 character as one from 256 on.
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(
+    b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
+# A word that ends in an ASCII letter and then signs other than apostrophes.
+SIGNS_BEHIND = re.compile(rb"(.*[A-Za-z])([^A-Za-z0-9'\x80-\xff]+)", re.S)
 PACKED = ("start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
@@ -34,23 +42,44 @@ PACKED = ("start bigint, length bigint, ids binary, doc_tokens bigint, sequence_
 def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """A function from text to its ids as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that drop white space and never join across it, so a text's ids are those of
-    its words one after the other.  Words' ids are kept from text to text, up to ``CACHE_WORDS``.
+    For tokenizers that ignore case and white space and never join letters with signs, so that a
+    text's ids are those of its words one after the other, and a word's are those of its letters
+    and of the signs behind them.  Words' ids are kept from text to text, up to ``CACHE_WORDS``.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
+    model = tokenizer.model
+
+    def learn(words: set[bytes]) -> None:
+        new = []
+        for w in words:
+            if w not in known:
+                text = w.decode()
+                # Lower-case Latin letters need no more than the subword model.
+                if text.isalpha() and text.islower() and (w.isascii() or max(text) < "\u0250"):
+                    tokens = model.tokenize(text if w.isascii() else w.decode("latin-1").translate(BYTE_CHARACTERS))
+                    known[w] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+                else:
+                    new.append(text)
+        for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
+            known[w.encode()] = np.array(e.ids, "<u4").tobytes()
 
     def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = list({w for w in words if w not in known})
+        data = text.encode()
+        if SPECIAL not in data:
+            data = data.lower()
+        words = data.replace(b"\n", b" ").replace(b"\t", b" ").replace(b"\r", b" ").split(b" ")
+        new = {w for w in words if w not in known}
         if new:
             if len(known) > CACHE_WORDS:
                 known.clear()
-                new = list(set(words))
-            for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[w] = np.array(e.ids, "<u4").tobytes()
+                new = set(words)
+            cut = {w: m.groups() for w in new if SPECIAL not in w and (m := SIGNS_BEHIND.fullmatch(w))}
+            learn((new - cut.keys()).union(*cut.values()))
+            for w, (letters, signs) in cut.items():
+                known[w] = known[letters] + known[signs]
         return b"".join(map(known.__getitem__, words))
 
     return encode
