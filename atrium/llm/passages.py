@@ -15,11 +15,11 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from atrium.llm.staging import pieces, read_documents, stage, with_row_key
-from atrium.llm.words import hash_words
+from atrium.llm.staging import pieces, read_documents, with_row_key
+from atrium.llm.words import hash_words, mixed
 from atrium.session import ship_package
 
 WINDOW = 20
@@ -94,15 +94,19 @@ def repeated_starts(rows: DataFrame, key: str, text_col: str = "text", window: i
                 hit[own] = contains(twice, short[own], index_bits)  # an own block in the index is no repeat
                 hits = np.concatenate([[0], np.cumsum(hit)])
                 at = np.flatnonzero(fits & (hits[block + 1:][:len(h)] > hits[:len(h)]))
-                keys = batch.column("k").to_numpy()[words.document()[at]]
-                yield pa.record_batch([pa.array(h[at].view(np.int64)), pa.array(keys), pa.array(place[at].astype(np.int32))],
-                                      names=["h", "k", "at"])
-
-    windows = stage(texts.mapInArrow(probes, "h bigint, k bigint, at int"), "windows")
-    first = windows.groupBy("h").agg(F.min(F.struct("k", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-    first = stage(first.filter("n > 1").select("h", "first"), "first-windows")
-    return windows.join(first, "h").filter(F.struct("k", "at") > F.col("first")).groupBy("k").agg(
-        F.collect_list("at").alias("starts"))
+                found, keys = h[at], batch.column("k").to_numpy()[words.document()[at]]
+                at = place[at].astype(np.int32)
+                order = np.lexsort((at, keys, found))
+                found, keys, at = found[order], keys[order], at[order]
+                again = np.concatenate([[False], found[1:] == found[:-1]]) if len(found) else np.zeros(0, bool)
+                # Windows known to repeat keep no common hash, so a frequent passage isn't gathered in one task.
+                found = np.where(again, mixed(keys.astype(np.uint64) << np.uint64(20) ^ at.astype(np.uint64)), found)
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(again), pa.array(keys), pa.array(at)],
+                                      names=["h", "again", "k", "at"])
+
+    windows = texts.mapInArrow(probes, "h bigint, again boolean, k bigint, at int")
+    order = F.row_number().over(Window.partitionBy("h", "again").orderBy("k", "at"))
+    return windows.withColumn("n", order).filter("again or n > 1").groupBy("k").agg(F.collect_list("at").alias("starts"))
 
 
 def covered(n: int, starts: np.ndarray, window: int) -> np.ndarray:
