@@ -29,36 +29,33 @@ INDEX_BITS = 28
 TEXT_SLICE = 2 << 20
 
 
-def _places(h: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two filter bits of each hash."""
-    return (h >> np.uint64(64 - bits)).astype(np.int64), (h & np.uint64((1 << bits) - 1)).astype(np.int64)
-
-
 def contains(filter_: np.ndarray, h: np.ndarray, bits: int) -> np.ndarray:
-    """Whether a filter, as 64-bit numbers, has both bits of each hash."""
-    a, b = _places(h, bits)
-    found = filter_[a >> 6] >> (a & 63).astype(np.uint64) & np.uint64(1)
-    at = np.flatnonzero(found)
-    found[at] &= filter_[b[at] >> 6] >> (b[at] & 63).astype(np.uint64)
-    return found.astype(bool)
+    """Whether a filter, as 64-bit numbers, has the three bits of each hash: its first, middle and last ones."""
+    at = np.arange(len(h))
+    for shift in (64 - bits, (64 - bits) // 2, 0):
+        place = h[at] >> np.uint64(shift) & np.uint64((1 << bits) - 1)
+        at = at[(filter_[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)]
+    found = np.zeros(len(h), bool)
+    found[at] = True
+    return found
 
 
-def hash_filters(hashes: DataFrame, bits: int) -> np.ndarray:
-    """Bloom filters of the values of ``hashes`` (column h) that occur at all, and at least twice.
+def hash_filters(hashes: DataFrame, bits: int, least: tuple[int, int] = (1, 2)) -> np.ndarray:
+    """Two Bloom filters: the values of ``hashes`` (column h) that occur at least ``least`` times.
 
     They are put together by Spark; the driver receives 2**(bits - 6) short rows at most.
     """
-    counted = hashes.groupBy("h").agg((F.count(F.lit(1)) > 1).alias("again"))
-    place = F.explode(F.array(F.shiftrightunsigned("h", 64 - bits), F.col("h").bitwiseAND(F.lit((1 << bits) - 1))))
+    counted = hashes.groupBy("h").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min(least))
+    place = F.explode(F.array(*[F.shiftrightunsigned("h", shift).bitwiseAND(F.lit((1 << bits) - 1))
+                                for shift in (64 - bits, (64 - bits) // 2, 0)]))
     bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    words = (counted.select("again", place.alias("place"))
-             .groupBy(F.shiftright("place", 6).alias("word"))
-             .agg(F.bit_or(bit).alias("once"), F.bit_or(F.when(F.col("again"), bit).otherwise(F.lit(0))).alias("twice")))
+    words = counted.select("n", place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        *[F.bit_or(F.when(F.col("n") >= n, bit).otherwise(F.lit(0))).alias(f"least{i}") for i, n in enumerate(least)])
     out = np.zeros((2, 1 << bits - 6), np.uint64)
     rows = words.toArrow()
     at = rows["word"].to_numpy()
-    for filter_, name in zip(out, ("once", "twice")):
-        filter_[at] = rows[name].to_numpy().view(np.uint64)
+    for i, filter_ in enumerate(out):
+        filter_[at] = rows[f"least{i}"].to_numpy().view(np.uint64)
     return out
 
 
@@ -97,16 +94,18 @@ def repeated_starts(rows: DataFrame, key: str, text_col: str = "text", window: i
                 found, keys = h[at], batch.column("k").to_numpy()[words.document()[at]]
                 at = place[at].astype(np.int32)
                 order = np.lexsort((at, keys, found))
-                found, keys, at = found[order], keys[order], at[order]
-                again = np.concatenate([[False], found[1:] == found[:-1]]) if len(found) else np.zeros(0, bool)
+                again = np.zeros(len(found), bool)
+                again[order[1:]] = found[order[1:]] == found[order[:-1]]
                 # Windows known to repeat keep no common hash, so a frequent passage isn't gathered in one task.
                 found = np.where(again, mixed(keys.astype(np.uint64) << np.uint64(20) ^ at.astype(np.uint64)), found)
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(again), pa.array(keys), pa.array(at)],
-                                      names=["h", "again", "k", "at"])
-
-    windows = texts.mapInArrow(probes, "h bigint, again boolean, k bigint, at int")
-    order = F.row_number().over(Window.partitionBy("h", "again").orderBy("k", "at"))
-    return windows.withColumn("n", order).filter("again or n > 1").groupBy("k").agg(F.collect_list("at").alias("starts"))
+                # Their places are negative: -1 for the first word, -2 for the second.
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(keys), pa.array(np.where(again, ~at, at))],
+                                      names=["h", "k", "at"])
+
+    windows = texts.mapInArrow(probes, "h bigint, k bigint, at int")
+    order = F.row_number().over(Window.partitionBy("h", F.col("at") < 0).orderBy("k", "at"))
+    return windows.withColumn("n", order).filter("at < 0 or n > 1").groupBy("k").agg(
+        F.collect_list(F.when(F.col("at") < 0, -1 - F.col("at")).otherwise(F.col("at"))).alias("starts"))
 
 
 def covered(n: int, starts: np.ndarray, window: int) -> np.ndarray:
