@@ -30,14 +30,13 @@ TEXT_SLICE = 2 << 20
 
 
 def contains(filter_: np.ndarray, h: np.ndarray, bits: int) -> np.ndarray:
-    """Whether a filter, as 64-bit numbers, has the three bits of each hash: its first, middle and last ones."""
-    at = np.arange(len(h))
-    for shift in (64 - bits, (64 - bits) // 2, 0):
-        place = h[at] >> np.uint64(shift) & np.uint64((1 << bits) - 1)
-        at = at[(filter_[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)]
-    found = np.zeros(len(h), bool)
-    found[at] = True
-    return found
+    """Whether a filter has each hash: the first bits of a hash choose a 64-bit number, its last
+    three times six bits choose bits of that number."""
+    word = filter_[h >> np.uint64(64 - bits + 6)]
+    found = word >> (h & np.uint64(63))
+    for shift in (6, 12):
+        found &= word >> (h >> np.uint64(shift) & np.uint64(63))
+    return (found & np.uint64(1)).astype(bool)
 
 
 def hash_filters(hashes: DataFrame, bits: int, least: tuple[int, int] = (1, 2)) -> np.ndarray:
@@ -46,11 +45,11 @@ def hash_filters(hashes: DataFrame, bits: int, least: tuple[int, int] = (1, 2))
     They are put together by Spark; the driver receives 2**(bits - 6) short rows at most.
     """
     counted = hashes.groupBy("h").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min(least))
-    place = F.explode(F.array(*[F.shiftrightunsigned("h", shift).bitwiseAND(F.lit((1 << bits) - 1))
-                                for shift in (64 - bits, (64 - bits) // 2, 0)]))
-    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    words = counted.select("n", place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
-        *[F.bit_or(F.when(F.col("n") >= n, bit).otherwise(F.lit(0))).alias(f"least{i}") for i, n in enumerate(least)])
+    chosen = F.expr("shiftleft(1L, cast(h & 63 as int)) | shiftleft(1L, cast(shiftright(h, 6) & 63 as int))"
+                    " | shiftleft(1L, cast(shiftright(h, 12) & 63 as int))")
+    words = counted.select("n", chosen.alias("chosen"), F.shiftrightunsigned("h", 64 - bits + 6).alias("word")).groupBy(
+        "word").agg(*[F.bit_or(F.when(F.col("n") >= n, F.col("chosen")).otherwise(F.lit(0))).alias(f"least{i}")
+                      for i, n in enumerate(least)])
     out = np.zeros((2, 1 << bits - 6), np.uint64)
     rows = words.toArrow()
     at = rows["word"].to_numpy()
