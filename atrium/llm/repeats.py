@@ -142,38 +142,43 @@ def suffix_array(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return codes, order, common
 
 
-def maximal_repeats(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(length, places) of all maximal repeats of at least ``length`` bytes within and among ``texts``.
+def repeat_tree(texts: list[bytes], length: int) -> tuple[np.ndarray, Iterator[tuple[int, int, int, list[int]]]]:
+    """The suffix order, and (common length, first, last, own) of all maximal repeats of at least
+    ``length`` bytes within and among ``texts``.
 
-    Places count through all texts, with one place between them.  A repeat is maximal if its
-    occurrences neither all continue with one byte nor all follow one; text starts and ends differ.
+    A repeat occurs at the places ``order[first:last + 1]``, which count through all texts with one
+    place between them; ``own`` are those of them that no longer repeat holds.  A repeat is maximal
+    if its occurrences neither all continue with one byte nor all follow one; text ends differ.
     """
     codes, order, common = suffix_array(texts)
-    left = np.append(0, codes[:-1])[order]
-    left[left == 0] = -1 - np.flatnonzero(left == 0)
-    deep = common >= length
-    firsts = np.flatnonzero(deep & ~np.append(False, deep[:-1])) - 1
-    lasts = np.flatnonzero(deep & ~np.append(deep[1:], False))
-    if not len(firsts):
-        return
-    # Where all occurrences follow the same byte, so do those of any longer repeat among them.
-    differs = np.append(0, np.cumsum(left[1:] != left[:-1]))
-    for low, high in zip(firsts, lasts):
-        if differs[high] == differs[low]:
-            continue
-        stack = []  # open intervals: [common length, first, left byte or None if they differ]
-        depths, lefts = common[low + 1:high + 1].tolist() + [0], left[low:high + 1].tolist()
-        for at, depth in enumerate(depths):
-            start, byte = at, lefts[at]
-            while stack and stack[-1][0] > depth:
-                size, start, found = stack.pop()
-                byte = found if found == byte else None
-                if byte is None:
-                    yield size, order[low + start:low + at + 1]
-            if stack and stack[-1][0] == depth:
-                stack[-1][2] = byte if stack[-1][2] == byte else None
-            elif depth:
-                stack.append([depth, start, byte])
+
+    def walk() -> Iterator[tuple[int, int, int, list[int]]]:
+        left = np.append(0, codes[:-1])[order]
+        left[left == 0] = -1 - np.flatnonzero(left == 0)
+        deep = common >= length
+        firsts = np.flatnonzero(deep & ~np.append(False, deep[:-1])) - 1
+        lasts = np.flatnonzero(deep & ~np.append(deep[1:], False))
+        # Where all occurrences follow the same byte, so do those of any longer repeat among them.
+        differs = np.append(0, np.cumsum(left[1:] != left[:-1]))
+        several = differs[lasts] > differs[firsts] if len(firsts) else []
+        for low, high in zip(firsts[several].tolist(), lasts[several].tolist()):
+            stack, free = [], []  # open intervals: [common length, first, left byte or None, free places before]
+            places, lefts = order[low:high + 1].tolist(), left[low:high + 1].tolist()
+            for at, depth in enumerate([*common[low + 1:high + 1].tolist(), 0]):
+                start, byte, mark = at, lefts[at], len(free)
+                free.append(places[at])
+                while stack and stack[-1][0] > depth:
+                    size, start, found, mark = stack.pop()
+                    byte = found if found == byte else None
+                    if byte is None:
+                        yield size, low + start, low + at, free[mark:]
+                        del free[mark:]
+                if stack and stack[-1][0] == depth:
+                    stack[-1][2] = byte if stack[-1][2] == byte else None
+                elif depth:
+                    stack.append([depth, start, byte, mark])
+
+    return order, walk()
 
 
 def _repeats_by_name(rows: list[tuple], length: int) -> Iterator[tuple[int, list[tuple]]]:
@@ -194,16 +199,20 @@ def _repeats_by_name(rows: list[tuple], length: int) -> Iterator[tuple[int, list
             places += [found[0] for found in group.values()]
     if texts:
         first = np.append(0, np.cumsum([len(t) + 1 for t in texts]))
-        for size, at in maximal_repeats(texts, length):
-            of = np.searchsorted(first, at, "right") - 1
-            yield size, [(places[t][0], places[t][1] + int(a - first[t])) for t, a in zip(of, at)]
+        of = np.repeat(np.arange(len(texts)), np.diff(first)).tolist()
+        shift = [s - f for (_, s), f in zip(places, first.tolist())]
+        for size, _, _, own in repeat_tree(texts, length)[1]:
+            if own:
+                yield size, [(places[t][0], a + shift[t]) for a in own for t in (of[a],)]
 
 
 def repeat_groups(rows: DataFrame, key: str, text_col: str = "text", length: int = LENGTH, gram: int = GRAM,
                   index_bits: int = INDEX_BITS, frequent: int = FREQUENT) -> DataFrame:
-    """(repeat, length, k, start): every occurrence of every repeat of at least ``length`` bytes.
+    """(repeat, length, k, start): the occurrences of all maximal repeats of at least ``length`` bytes.
 
-    ``repeat`` numbers the groups.  A long repeat is given as overlapping ones, one per stretch.
+    ``repeat`` numbers the groups.  Each occurrence is listed with the longest repeat that starts
+    there, so the result stays in proportion to the texts; it is one of the shorter repeats that
+    begin alike as well.  A long repeat is given as overlapping ones, one per stretch.
     """
     spark = rows.sparkSession
     ship_package(spark)

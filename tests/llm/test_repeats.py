@@ -65,8 +65,11 @@ def test_maximal_repeats_match_brute_force():
             if len(found) > 1 and all(len(x) > 1 for x in sides):
                 wanted.add((len(s), tuple(found)))
         first = [0, len(texts[0]) + 1, len(texts[0]) + len(texts[1]) + 2]
+        order, repeats = R.repeat_tree(texts, 3)
+        repeats = list(repeats)
+        assert len({p for r in repeats for p in r[3]}) == sum(len(r[3]) for r in repeats)
         got = {(size, tuple(sorted((max(t for t in range(3) if first[t] <= p), p - first[max(t for t in range(3) if first[t] <= p)])
-                                   for p in at.tolist()))) for size, at in R.maximal_repeats(texts, 3)}
+                                   for p in order[low:high + 1].tolist()))) for size, low, high, _ in repeats}
         assert got == wanted
 
 
