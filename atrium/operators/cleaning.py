@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.quantity import DEFAULT_YEAR, clean_figure, report_year, with_parsed_figure
 from atrium.functions.text import strip_citations
-from atrium.operators.headers import ROW_KEY, TABLE_KEY, distinct_rows, with_layout
+from atrium.operators.headers import ROW_KEY, TABLE_KEY, with_layout
 
 DEFAULT_MINIMUM = 1_250_000
 
@@ -159,7 +159,6 @@ __all__ = [
     "report_year",
     "clean_table",
     "cleaning_funnel",
-    "distinct_rows",
     "drop_unparsed",
     "filter_min_count",
     "filter_min_visitors",

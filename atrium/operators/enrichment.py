@@ -10,6 +10,8 @@ Lookup statuses (the place-lookup service's codes, plus ``OK`` and ``MISSING``):
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ MISSING = "MISSING"
 FAILURE_CODES = (NO_DATA_FOR_CITY, FETCH_ERROR, NO_DATA_FOR_COMPOUND_CITY)
 
 PLACE_KEY = ["city", "country"]
-MAX_RULES = 10_000
+RULE = "rule_id int, city_contains string, country_contains string, target_city string, target_country string"
 
 
 def distinct_place_keys(cleaned: DataFrame) -> DataFrame:
@@ -33,34 +35,23 @@ def distinct_place_keys(cleaned: DataFrame) -> DataFrame:
             .groupBy(*PLACE_KEY).agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def rule_list(rules: DataFrame) -> list[tuple]:
-    """Alias rules in the order they apply (priority, then rule_id), checked to be a small table.
+def rule_list(rules: DataFrame) -> list[dict]:
+    """Alias rules in the order they apply (priority, then rule_id).  Rules are configuration."""
+    ordered = rules.orderBy("priority", "rule_id").select(*[f.split()[0] for f in RULE.split(", ")])
+    return [r.asDict() for r in ordered.collect()]
 
-    Rules are configuration, so they are turned into one CASE expression evaluated per key
-    instead of a join; a table above ``MAX_RULES`` rows is refused.
-    """
-    ordered = rules.select("rule_id", "priority", "city_contains", "country_contains",
-                           "target_city", "target_country").orderBy("priority", "rule_id")
-    rows = ordered.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"place rules table holds more than {MAX_RULES} rules")
-    return [tuple(r) for r in rows]
 
+def rule_match(rule_rows: list[dict], city: Column, country: Column) -> Column:
+    """Struct (rule_id, city, country) of the first rule applying, else NULL.
 
-def rule_match(rule_rows: list[tuple], city: Column, country: Column) -> Column:
-    """Struct (rule_id, target_city, target_country) of the first rule applying, else NULL."""
+    All rules are one constant array, so the plan has the same size for any number of them.
+    """
+    rules = F.from_json(F.lit(json.dumps(rule_rows)), f"array<struct<{RULE.replace(' ', ':').replace(',:', ',')}>>")
     lc, lk = F.lower(city), F.lower(country)
-    expr = None
-    for rule_id, _prio, city_contains, country_contains, target_city, target_country in rule_rows:
-        cond = lc.contains(F.lit(city_contains))
-        if country_contains is not None:
-            cond = cond & lk.contains(F.lit(country_contains))
-        value = F.struct(F.lit(rule_id).cast("int").alias("rule_id"), F.lit(target_city).alias("city"),
-                         F.lit(target_country).alias("country"))
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    if expr is None:
-        return F.lit(None).cast("struct<rule_id:int,city:string,country:string>")
-    return expr
+    first = F.get(F.filter(rules, lambda r: lc.contains(r["city_contains"]) & (
+        r["country_contains"].isNull() | lk.contains(r["country_contains"]))), F.lit(0))
+    return F.when(first.isNotNull(), F.struct(first["rule_id"].alias("rule_id"), first["target_city"].alias("city"),
+                                              first["target_country"].alias("country")))
 
 
 def rewrite_place_alias(keys: DataFrame, rules: DataFrame) -> DataFrame:

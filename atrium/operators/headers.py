@@ -82,15 +82,7 @@ def with_layout(df: DataFrame, year: int = DEFAULT_YEAR, header: str = "header")
 
 def distinct_tables(raw: DataFrame) -> DataFrame:
     """One row per extracted table with its header (the header is the same on all its rows)."""
-    return raw.groupBy(*TABLE_KEY).agg(F.any_value("header").alias("header"))
-
-
-def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Extracted rows with repeated deliveries of one (page, table, row) counted once.
-
-    Repeated deliveries are equal in every column, so a plain ``distinct`` removes them.
-    """
-    return raw.distinct()
+    return raw.select(*TABLE_KEY, "header").distinct()
 
 
 def normalize_headers(raw: DataFrame) -> DataFrame:

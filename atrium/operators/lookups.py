@@ -21,11 +21,6 @@ MAX_ATTEMPTS = 3
 ATTEMPT_COLUMNS = ["request_id", "query", "attempt", "requested_at", "outcome", "population"]
 
 
-def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """Logged calls with repeated deliveries of a request_id counted once (copies are equal)."""
-    return attempts.select(*ATTEMPT_COLUMNS).distinct()
-
-
 def latest_sequence_starts(attempts: DataFrame) -> DataFrame:
     """Per query, the attempt-1 call that starts its latest sequence."""
     starts = attempts.filter(F.col("attempt") == 1).groupBy("query").agg(

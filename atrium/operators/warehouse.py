@@ -398,8 +398,3 @@ def museum_city_listing(museums: DataFrame, cities: DataFrame) -> DataFrame:
     return m.join(c, m["city_id"] == c["_cid"]).select(
         F.col("name").alias("museum_name"), "visitors_count",
         F.when(F.col("_cname") != "", F.col("_cname")).alias("city_name"), "population")
-
-
-def cast_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select and cast ``df`` to the fields of ``schema``."""
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

@@ -22,6 +22,7 @@ from atrium.operators import cleaning, enrichment, extraction, regression
 from atrium.operators.cleaning import DEFAULT_MINIMUM
 from atrium.operators.ordering import with_position
 from atrium.operators.warehouse import LOAD_ORDER, LoadResult, Warehouse
+from atrium.session import materialize
 from atrium.sources.csv import write_enriched_csv
 
 log = logging.getLogger(__name__)
@@ -107,18 +108,17 @@ def train_model_job(museums: DataFrame, cities: DataFrame, out_dir: str,
     """Features, reproducible split, least-squares fit on the training rows, holdout score.
 
     Writes the model table (slope, intercept, n_train) and the split membership by fact id.
-    Without two training rows there is no model, no model table and no result row.
+    Without two training rows there is no model, no result row, and nothing is written.
     """
     spark = museums.sparkSession
-    features = _stage(regression.model_features(museums, cities), os.path.join(out_dir, "features"))
+    features = materialize(regression.model_features(museums, cities))
     scored, model, split = regression.holdout_score(features, test_fraction, seed)
-    split_path = os.path.join(out_dir, "split")
-    split.select("id", "is_test").write.mode("errorifexists").parquet(split_path)
-    model_path = os.path.join(out_dir, "model")
+    split_path, model_path = os.path.join(out_dir, "split"), os.path.join(out_dir, "model")
     if model is None:
         empty = spark.createDataFrame([], "n_rows bigint, n_train bigint, n_test bigint, slope double, "
                                           "intercept double, r2 double, grade string")
         return TrainResult(empty, None, model_path, split_path)
+    split.select("id", "is_test").write.mode("errorifexists").parquet(split_path)
     row = scored.first()
     n_rows = int(row["n_train"]) + int(row["n_test"])
     spark.createDataFrame([(model.slope, model.intercept, int(row["n_train"]))], SAVED_MODEL).write.mode(

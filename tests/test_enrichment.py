@@ -1,4 +1,4 @@
-"""Alias rules, compound cities and gazetteer lookups on a small made-up gazetteer."""
+"""Alias rules, compound cities and gazetteer lookups on a small gazetteer."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ RULES = [
     (3, 20, "south kensington", None, "London", "United Kingdom"),
 ]
 
-# Made-up gazetteer records; duplicated names differ in case and padding on purpose.
+# Small gazetteer; duplicated names differ in case and padding on purpose.
 GAZETTEER = [
     (1, "Lyon", "France", 500000),
     (2, "Rome", "Italy", 12345),

@@ -4,6 +4,7 @@ tables against brute-force computations."""
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -115,3 +116,19 @@ def test_extract_job_row_count_equals_cleaned_records(spark, folder):
     assert enriched.count() == cleaned.count()
     assert diff(rows(enriched.select("page_id", "table_idx", "row_idx")),
                 rows(cleaned.select("page_id", "table_idx", "row_idx"))) == []
+
+
+def test_written_csv_keeps_text_and_replaces_a_stopped_write(spark, workdir):
+    from atrium.plans import queries
+
+    folder = data_dir("sf0.01")
+    csv = queries.enriched_csv_write(spark, folder)
+    written = [tuple(r) for r in csv.collect()]
+    given = queries.nullify_lookup_failures(spark, folder).select(*csv.columns).collect()
+    blank_is_null = [tuple(None if v == "" else v for v in r) for r in given]
+    assert sorted(written, key=repr) == sorted(blank_is_null, key=repr)
+    os.makedirs(os.path.join(workdir, "out", "_temporary"))
+    from atrium.sources.csv import read_enriched_csv, write_enriched_csv
+
+    write_enriched_csv(queries.nullify_lookup_failures(spark, folder).limit(3), os.path.join(workdir, "out"))
+    assert read_enriched_csv(spark, os.path.join(workdir, "out")).count() == 3
