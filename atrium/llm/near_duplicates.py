@@ -13,6 +13,7 @@ links that join its documents, so neither memory nor output grows with the squar
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ TEXT_SLICE = 2 << 20
 # Counts of grams are kept per range of hashes; finer ranges only order prefixes better.
 COUNT_BITS = 18
 BLOCK = 128
-MOST_MATCHES = 4
+MOST_MATCHES = 12
 
 
 def gram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -59,27 +60,36 @@ def prefix(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndar
     return grams[order], basic, int(np.argmin(reach * (0.1 + 1 / matches))) + 1
 
 
-def linked_pairs(sets: list[np.ndarray], counts: np.ndarray, percent: int, split: int | None = None) -> list[tuple[int, int]]:
-    """Links that join all sets which are connected by similar pairs; with ``split``, only pairs of
-    one set before and one from that place on are compared."""
-    found = [prefix(s, counts, percent) for s in sets]
-    asked = np.array([f[2] for f in found])
-    heads = [s[:basic + m - 1] for s, basic, m in found]
-    owner = np.repeat(np.arange(len(sets)), [len(h) for h in heads])
+def candidate_pairs(heads: list[np.ndarray], asked: np.ndarray, sizes: np.ndarray, percent: int,
+                    split: int | None = None) -> np.ndarray:
+    """Which pairs of sets can be similar by their sizes and the grams that their prefixes share.
+
+    With ``split``, only pairs of one set before and one from that place on count.
+    """
+    owner = np.repeat(np.arange(len(heads)), [len(h) for h in heads])
     _, gram, n = np.unique(np.concatenate(heads), return_inverse=True, return_counts=True)
     shared = n[gram] > 1
     _, gram = np.unique(gram[shared], return_inverse=True)
-    owner, common = owner[shared], np.zeros((len(sets), len(sets)), np.float32)
+    owner, common = owner[shared], np.zeros((len(heads), len(heads)), np.float32)
     order = np.argsort(gram, kind="stable")
     owner, gram = owner[order], gram[order]
     for start in range(0, int(gram[-1]) + 1 if len(gram) else 0, 4096):
         a, b = np.searchsorted(gram, (start, start + 4096))
-        has = np.zeros((len(sets), 4096), np.float32)
+        has = np.zeros((len(heads), min(4096, int(gram[-1]) + 1 - start)), np.float32)
         has[owner[a:b], gram[a:b] - start] = 1
         common += has @ has.T
-    candidates = np.triu(common >= np.minimum(asked[:, None], asked[None]), 1)
+    near = 100 * np.minimum(sizes[:, None], sizes[None]) >= percent * np.maximum(sizes[:, None], sizes[None])
+    found = np.triu(near & (common >= np.minimum(asked[:, None], asked[None])), 1)
     if split is not None:
-        candidates[:split, :split] = candidates[split:, split:] = False
+        found[:split, :split] = found[split:, split:] = False
+    return found
+
+
+def linked_pairs(sets: list[np.ndarray], counts: np.ndarray, percent: int, split: int | None = None) -> list[tuple[int, int]]:
+    """Links that join all sets which are connected by similar pairs, among :func:`candidate_pairs`."""
+    found = [prefix(s, counts, percent) for s in sets]
+    candidates = candidate_pairs([s[:basic + m - 1] for s, basic, m in found], np.array([f[2] for f in found]),
+                                 np.array([len(s) for s in sets]), percent, split)
     root, links = list(range(len(sets))), []
 
     def top(x: int) -> int:
@@ -90,7 +100,7 @@ def linked_pairs(sets: list[np.ndarray], counts: np.ndarray, percent: int, split
     for i, j in np.argwhere(candidates).tolist():
         a, b = sorted((top(i), top(j)))
         small, large = sorted((len(sets[i]), len(sets[j])))
-        if a != b and 100 * small >= percent * large:
+        if a != b:
             both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if 100 * both >= percent * (small + large - both):
                 root[b] = a
@@ -147,20 +157,24 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, found in sets(batches):
-            first = []
+            first, basics, asked = [], [], []
             for s in found:
-                grams, basic, _ = prefix(s, counts.value, percent) if len(s) else (s, 0, 0)
-                first.append(grams[:basic].view(np.int64))
+                grams, basic, m = prefix(s, counts.value, percent) if len(s) else (s, 0, 1)
+                first.append(grams[:basic + m - 1].view(np.int64))
+                basics.append(basic)
+                asked.append(m)
             same = [int(mixed(s ^ np.uint64(7)).sum().view(np.int64)) for s in found]
             offsets = np.append(0, np.cumsum([len(f) for f in first])).astype(np.int32)
             yield pa.record_batch([keys, pa.array([len(s) for s in found], pa.int64()), pa.array(same, pa.int64()),
+                                   pa.array(basics, pa.int32()), pa.array(asked, pa.int32()),
                                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(first)))],
-                                  names=["k", "size", "same", "head"])
+                                  names=["k", "size", "same", "basic", "asked", "head"])
 
-    known = stage(texts.mapInArrow(heads, "k bigint, size bigint, same bigint, head array<bigint>"), "gram-heads")
+    known = stage(texts.mapInArrow(heads, "k bigint, size bigint, same bigint, basic int, asked int, head array<bigint>"), "gram-heads")
     # The first document of each set stands for all that have it.
     alike = stage(known.filter("size > 0").groupBy("size", "same").agg(F.min("k").alias("first")), "gram-sets")
-    entries = known.join(alike.select(F.col("first").alias("k")), "k", "left_semi").select("k", F.explode("head").alias("gram"))
+    entries = known.join(alike.select(F.col("first").alias("k")), "k", "left_semi").select(
+        "k", F.explode(F.slice("head", 1, F.col("basic"))).alias("gram"))
     leaders = entries.groupBy("gram").agg(F.min("k").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = stage(entries.join(leaders.select("gram", "leader"), "gram"), "shared-grams")
     # A gram's group is named after the smallest leader near it, so that much the same groups become one.
@@ -172,29 +186,36 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
     own = F.pmod(F.xxhash64("k"), F.col("blocks")).cast("int")
     placed = members.join(sizes, "group").select("k", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     meeting = placed.select("k", "own", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"))
-    gathered = texts.join(meeting, "k").repartition("meeting").sortWithinPartitions("meeting", "own")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(rows: list[tuple]) -> pa.RecordBatch:
-            keys, own, found = zip(*rows)
-            split = next((i for i, o in enumerate(own) if o != own[0]), None)
-            links = linked_pairs(list(found), counts.value, percent, split) if len(rows) > 1 else []
-            return pa.record_batch([pa.array([keys[i] for i, _ in links], pa.int64()),
-                                    pa.array([keys[j] for _, j in links], pa.int64())], names=["a", "b"])
-
-        waiting, meeting = [], None
-        for whole in batches:
-            for batch in pieces(whole, "t", TEXT_SLICE):
-                columns = (batch.column(c).to_pylist() for c in ("meeting", "k", "own"))
-                for at, key, own, found in zip(*columns, gram_sets(batch.column("t"), n)):
-                    if at != meeting and waiting:
-                        yield out(waiting)
-                        waiting = []
-                    meeting = at
-                    waiting.append((key, own, found))
-        if waiting:
-            yield out(waiting)
+    def by_meeting(rows: Iterator[tuple]) -> Iterator[tuple]:
+        """Rows (meeting, key, own, ...) of one meeting at a time, as columns, and where the second block starts."""
+        for _, group in groupby(rows, lambda r: r[0]):
+            columns = list(zip(*group))
+            if len(columns[0]) > 1:
+                yield columns, next((i for i, o in enumerate(columns[2]) if o != columns[2][0]), None)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["meeting", "k", "own", "size", "asked"]
+        rows = (r for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in names),
+                                                    (h.values.to_numpy() for h in batch.column("head"))))
+        for (meeting, keys, own, size, asked, head), split in by_meeting(rows):
+            found = candidate_pairs(list(head), np.array(asked), np.array(size), percent, split)
+            at = np.flatnonzero(found.any(0) | found.any(1)).tolist()
+            yield pa.record_batch([pa.array([x[i] for i in at], t) for x, t in (
+                (meeting, pa.int64()), (keys, pa.int64()), (own, pa.int32()))], names=names[:3])
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for whole in batches for batch in pieces(whole, "t", TEXT_SLICE)
+                for r in zip(*(batch.column(c).to_pylist() for c in ("meeting", "k", "own")), gram_sets(batch.column("t"), n)))
+        for (_, keys, _, found), split in by_meeting(rows):
+            links = linked_pairs(list(found), counts.value, percent, split)
+            yield pa.record_batch([pa.array([keys[i] for i, _ in links], pa.int64()),
+                                   pa.array([keys[j] for _, j in links], pa.int64())], names=["a", "b"])
+
+    # Prefixes meet first; only texts with a possible partner follow.
+    heads_met = known.select("k", "size", "asked", "head").join(meeting, "k").repartition("meeting")
+    partners = stage(heads_met.sortWithinPartitions("meeting", "own").mapInArrow(sift, "meeting bigint, k bigint, own int"), "partners")
+    gathered = texts.join(partners, "k").repartition("meeting").sortWithinPartitions("meeting", "own")
     joined = components(stage(gathered.mapInArrow(compare, "a bigint, b bigint"), "similar"))
     named = alike.join(joined.withColumnRenamed("k", "first"), "first", "left").select(
         "size", "same", F.coalesce("component", "first").alias("component"))
