@@ -174,9 +174,11 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
     # The first document of each set stands for all that have it.
     alike = stage(known.filter("size > 0").groupBy("size", "same").agg(F.min("k").alias("first")), "gram-sets")
     entries = known.join(alike.select(F.col("first").alias("k")), "k", "left_semi").select(
-        "k", F.explode(F.slice("head", 1, F.col("basic"))).alias("gram"))
-    leaders = entries.groupBy("gram").agg(F.min("k").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = stage(entries.join(leaders.select("gram", "leader"), "gram"), "shared-grams")
+        "k", "basic", F.posexplode("head").alias("pos", "gram")).select("k", "gram", (F.col("pos") < F.col("basic")).alias("inner"))
+    leaders = entries.groupBy("gram").agg(F.min(F.when(F.col("inner"), F.col("k"))).alias("leader"),
+                                          F.count(F.lit(1)).alias("n")).filter("n > 1")
+    repeated = stage(entries.join(leaders.select("gram", "leader"), "gram"), "shared-grams")
+    shared = repeated.filter("inner")
     # A gram's group is named after the smallest leader near it, so that much the same groups become one.
     nearest = shared.groupBy("k").agg(F.min("leader").alias("near"))
     groups = shared.join(nearest, "k").groupBy("gram").agg(F.min("near").alias("group"))
@@ -212,8 +214,9 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
             yield pa.record_batch([pa.array([keys[i] for i, _ in links], pa.int64()),
                                    pa.array([keys[j] for _, j in links], pa.int64())], names=["a", "b"])
 
-    # Prefixes meet first; only texts with a possible partner follow.
-    heads_met = known.select("k", "size", "asked", "head").join(meeting, "k").repartition("meeting")
+    # What prefixes share with any other meets first; only texts with a possible partner follow.
+    heads = repeated.groupBy("k").agg(F.collect_list("gram").alias("head"))
+    heads_met = known.select("k", "size", "asked").join(heads, "k").join(meeting, "k").repartition("meeting")
     partners = stage(heads_met.sortWithinPartitions("meeting", "own").mapInArrow(sift, "meeting bigint, k bigint, own int"), "partners")
     gathered = texts.join(partners, "k").repartition("meeting").sortWithinPartitions("meeting", "own")
     joined = components(stage(gathered.mapInArrow(compare, "a bigint, b bigint"), "similar"))
