@@ -177,28 +177,27 @@ def len_or_one(n: int) -> int:
     return max(int(n), 1)
 
 
-def _send(spark: SparkSession, trie: Trie) -> str:
-    """Ship the levels' arrays as files to every machine; returns the name to open them by."""
-    name, folder = f"trie-{uuid.uuid4().hex[:12]}", tempfile.mkdtemp(prefix="atrium-trie-")
-    arrays = {"about": np.array([trie.total, len(trie.levels), *[x for e in trie.levels for x in (e.low_bits, e.n)]])}
-    for m, e in enumerate(trie.levels):
-        arrays |= {f"low{m}": e.low, f"high{m}": e.high, f"zeros{m}": e.zeros}
-        arrays |= {f"counts{m}": trie.counts[m]} if m == 0 else {
-            f"scores{m}": _coded(trie.scores[m]), f"backoff{m}": trie.backoff[m - 1]}
+def _send(spark: SparkSession, trie: Trie, name: str) -> None:
+    """Ship the last level's arrays as files to every machine, to be opened by ``name`` and the number of levels."""
+    folder, m = tempfile.mkdtemp(prefix="atrium-trie-"), len(trie.levels) - 1
+    e = trie.levels[m]
+    arrays = {f"about{m + 1}": np.array([trie.total, *[x for e in trie.levels for x in (e.low_bits, e.n)]]),
+              f"low{m}": e.low, f"high{m}": e.high, f"zeros{m}": e.zeros}
+    arrays |= {f"counts{m}": trie.counts[m]} if m == 0 else {
+        f"scores{m}": _coded(trie.scores[m]), f"backoff{m}": trie.backoff[m - 1]}
     for part, array in arrays.items():
         path = os.path.join(folder, f"{name}-{part}.npy")
         np.save(path, array)
         spark.sparkContext.addFile(path)
-    return name
 
 
 @lru_cache(maxsize=1)
-def _open(name: str) -> Trie:
+def _open(name: str, n_levels: int) -> Trie:
     part = lambda p: np.load(SparkFiles.get(f"{name}-{p}.npy"), mmap_mode="r")
-    about, trie = part("about").tolist(), Trie()
+    about, trie = part(f"about{n_levels}").tolist(), Trie()
     trie.total = about[0]
-    for m in range(about[1]):
-        bits, n = about[2 + 2 * m:4 + 2 * m]
+    for m in range(n_levels):
+        bits, n = about[1 + 2 * m:3 + 2 * m]
         trie.levels.append(EliasFano(bits, n, part(f"low{m}"), part(f"high{m}"), part(f"zeros{m}")))
         trie.spread.append(len_or_one(n))
         trie.counts.append(part("counts0") if m == 0 else None)
@@ -208,24 +207,24 @@ def _open(name: str) -> Trie:
     return trie
 
 
-def train(texts: DataFrame, text_col: str = "text", order: int = ORDER) -> tuple[Trie, str | None]:
-    """The trie of all ``texts``, and the name under which tasks can open it.
+def train(texts: DataFrame, text_col: str = "text", order: int = ORDER) -> tuple[Trie, tuple[str, int]]:
+    """The trie of all ``texts``, and what tasks open it by.
 
     Null texts are empty.  Longer n-grams are counted only where their parts were kept, which
     loses none that occurs at least ``LEAST`` times.  The kept n-grams pass through the driver.
     """
     spark = texts.sparkSession
     ship_package(spark)
-    trie, name = Trie(), None
+    trie, name = Trie(), f"trie-{uuid.uuid4().hex[:12]}"
     for m in range(order):
-        def count(batches: Iterator[pa.RecordBatch], name=name) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], m=m) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for batch in pieces(whole, "t", TEXT_SLICE):
                     words = hash_words(batch.column("t"), fold_case=True)
-                    if name is None:
+                    if m == 0:
                         keys = np.insert(words.hashes, words.first[1:], END).view(np.int64)
                     else:
-                        keys = _open(name).places(words)[2]
+                        keys = _open(name, m).places(words)[2]
                         keys = keys[keys >= 0]
                     keys, n = np.unique(keys, return_counts=True)
                     yield pa.record_batch([pa.array(keys), pa.array(n)], names=["key", "n"])
@@ -237,11 +236,11 @@ def train(texts: DataFrame, text_col: str = "text", order: int = ORDER) -> tuple
         rows = None
         order_ = np.argsort(keys)
         trie.add(keys[order_], n[order_])
-        name = _send(spark, trie)
-    return trie, name
+        _send(spark, trie, name)
+    return trie, (name, order)
 
 
-def text_scores(rows: DataFrame, key: str, name: str, text_col: str = "text") -> DataFrame:
+def text_scores(rows: DataFrame, key: str, model: tuple[str, int], text_col: str = "text") -> DataFrame:
     """``key``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row under a trained trie.
 
     Scores are log10 probabilities of the whole text with its end; a null text is empty.
@@ -249,7 +248,7 @@ def text_scores(rows: DataFrame, key: str, name: str, text_col: str = "text") ->
     ship_package(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = _open(name)
+        trie = _open(*model)
         for whole in batches:
             for batch in pieces(whole, "t", TEXT_SLICE):
                 document, base, score, known = trie.token_scores(hash_words(batch.column("t"), fold_case=True))
