@@ -7,14 +7,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLANKS = b" \t\n\x0b\x0c\r"
-_IS_BLANK = np.zeros(256, bool)
-_IS_BLANK[list(BLANKS)] = True
-# A fixed random number per place in a word and byte; blanks count nothing.
-_TABLE = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 64, (64, 256), np.uint64)
-_TABLE[:, _IS_BLANK] = 0
-_TABLE = _TABLE.ravel()
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# Masks that keep the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -57,19 +52,23 @@ class Words:
 def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
     """The words of every text, cut at the six ASCII blanks; null has none.  ``fold_case`` lower-cases A-Z."""
     parts = [t.encode() if t else b"" for t in texts.to_pylist()]
-    data = b"\n".join(parts) + b"\n"
+    data = b"\n".join(parts) + b"\n" * 9
     if fold_case:
         data = data.lower()
     codes = np.frombuffer(data, np.uint8)
-    blank = _IS_BLANK[codes]
-    starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
-    text_starts = np.concatenate([[0], np.cumsum([len(p) + 1 for p in parts])])
-    first = np.searchsorted(starts, text_starts)
-    if not len(starts):
-        return Words(np.zeros(0, np.uint64), first)
-    place = np.arange(starts[0], len(codes), dtype=np.int64)
-    place -= np.repeat(starts, np.diff(np.append(starts, len(codes))))
-    values = _TABLE[((place & 63) << 8) | codes[starts[0]:]]
-    if place.max() > 63:
-        values *= (place >> 6 << 1).astype(np.uint64) + np.uint64(1)
-    return Words(mixed(np.add.reduceat(values, starts - starts[0])), first)
+    blank = (codes == 32) | (codes - np.uint8(9) < 5)
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    if not blank[0]:
+        edges = np.append(0, edges)
+    starts, left = edges[::2], edges[1::2] - edges[::2]
+    first = np.searchsorted(starts, np.cumsum([0] + [len(p) + 1 for p in parts]))
+    # The eight bytes from each place on, read as one number.
+    eights = np.ndarray(len(codes) - 7, "<u8", data, strides=(1,))
+    hashes = mixed((eights[starts] & _FIRST_BYTES[np.minimum(left, 8)]) + left.astype(np.uint64) * _STEP)
+    longer, at = np.flatnonzero(left > 8), 8
+    while len(longer):
+        more = eights[starts[longer] + at] & _FIRST_BYTES[np.minimum(left[longer] - at, 8)]
+        hashes[longer] = mixed(hashes[longer] * _STEP + more)
+        at += 8
+        longer = longer[left[longer] > at]
+    return Words(hashes, first)
