@@ -103,42 +103,55 @@ def stretches(parts: list[bytes], length: int, gram: int, frequent=None) -> tupl
     return of, starts - before, stops - before, name[starts], first[starts], periodic
 
 
-def suffix_array(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sorted_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``keys`` (below 2**42) by rising key, and the keys in that order."""
+    if len(keys) > 1 << 21:
+        order = np.argsort(keys)
+        return order, keys[order]
+    # Key and place in one number: sorting values is much faster than sorting places.
+    both = np.sort(keys << 21 | np.arange(len(keys)))
+    return both & (1 << 21) - 1, both >> 21
+
+
+def suffix_array(texts: list[bytes], least: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(codes, order, common): the texts' bytes + 1 with a 0 after each, all suffixes in order, and the
-    length that each has in common with the one before.  Nothing is common beyond a text's end."""
+    length that each has in common with the one before, or 0 if it is below ``least``.  Nothing is
+    common beyond a text's end."""
     codes = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 1
     codes[np.cumsum([len(t) + 1 for t in texts]) - 1] = 0
-    n, base = len(codes), 7
-    padded, packed, ended = np.append(codes, np.zeros(base, np.int64)), np.zeros(n, np.int64), np.zeros(n, bool)
-    for i in range(base):
+    n, width = len(codes), 4
+    padded, packed, ended = np.append(codes, np.zeros(width, np.int64)), np.zeros(n, np.int64), np.zeros(n, bool)
+    for i in range(width):
         packed = packed << 9 | np.where(ended, 0, padded[i:i + n])
         ended |= padded[i:i + n] == 0
-    order = np.argsort(packed, kind="stable")
-    rank = np.empty(n, np.int64)
-    rank[order] = np.cumsum(np.append(0, (packed[order[1:]] != packed[order[:-1]]) | ended[order[1:]]))
-    levels, width = [(base, rank)], base
-    while rank[order[-1]] < n - 1:
-        second = np.zeros(n, np.int64)
-        second[:max(0, n - width)] = rank[width:]
-        key = rank * n + second
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.append(0, key[order[1:]] != key[order[:-1]]))
-        width *= 2
+    order, keys = _sorted_places(packed)
+    differs, levels = (keys[1:] != keys[:-1]) | ended[order[1:]], []
+    while True:
+        places, rank = np.append(0, np.cumsum(differs)), np.empty(n, np.int64)
+        rank[order] = places
         levels.append((width, rank))
-    a, b, common = order[1:].copy(), order[:-1].copy(), np.zeros(n, np.int64)
+        if places[-1] == n - 1:
+            break
+        keys = rank * n
+        keys[:max(0, n - width)] += rank[width:]
+        order, keys = _sorted_places(keys)
+        differs, width = keys[1:] != keys[:-1], width * 2
+    # Suffixes of one rank have that many bytes before any end, so the places after them exist.
+    a, b, pair, common, rest = order[1:].copy(), order[:-1].copy(), np.arange(1, n), np.zeros(n, np.int64), least
     for width, rank in reversed(levels):
-        same = np.flatnonzero((a < n) & (b < n))
-        same = same[rank[a[same]] == rank[b[same]]]
+        while rest >= width:
+            same = np.flatnonzero(rank[a] == rank[b])
+            a, b, pair, rest = a[same] + width, b[same] + width, pair[same], rest - width
+    for _ in range(rest):
+        same = np.flatnonzero((codes[a] == codes[b]) & (codes[a] > 0))
+        a, b, pair = a[same] + 1, b[same] + 1, pair[same]
+    more = np.full(len(pair), least)
+    for width, rank in [*reversed(levels), *[(1, codes)] * 3]:
+        same = np.flatnonzero((rank[a] == rank[b]) & (codes[a] > 0))
         a[same] += width
         b[same] += width
-        common[same + 1] += width
-    for _ in range(base):
-        same = np.flatnonzero((a < n) & (b < n))
-        same = same[(codes[a[same]] == codes[b[same]]) & (codes[a[same]] > 0)]
-        a[same] += 1
-        b[same] += 1
-        common[same + 1] += 1
+        more[same] += width
+    common[pair] = more
     return codes, order, common
 
 
@@ -150,7 +163,7 @@ def repeat_tree(texts: list[bytes], length: int) -> tuple[np.ndarray, Iterator[t
     place between them; ``own`` are those of them that no longer repeat holds.  A repeat is maximal
     if its occurrences neither all continue with one byte nor all follow one; text ends differ.
     """
-    codes, order, common = suffix_array(texts)
+    codes, order, common = suffix_array(texts, length)
 
     def walk() -> Iterator[tuple[int, int, int, list[int]]]:
         left = np.append(0, codes[:-1])[order]
