@@ -108,33 +108,35 @@ class Trie:
         self.spread: list[int] = []
         self.total = 0
 
-    def places(self, words) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    def places(self, words, next_keys: bool = False) -> tuple[np.ndarray, list[np.ndarray], np.ndarray | None]:
         """(document, place of the m-gram that ends at each token for every m or -1, keys of the next level or -1)."""
-        n_docs = len(words.first) - 1
         tokens = np.insert(words.hashes, words.first[1:], END)
-        document = np.repeat(np.arange(n_docs), np.diff(words.first) + 1)
+        document = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first) + 1)
         start = np.append(True, document[1:] != document[:-1])[:len(tokens)]
-        keys, found = tokens, []
+        keys, found, context = tokens, [], None
         for m, level in enumerate(self.levels):
-            asked, back = np.unique(keys, return_inverse=True)
-            at, hit = level.successor(asked.view(np.uint64))
-            at = np.where(hit, at, -1)[back]
+            at = _places(level, keys) if m == 0 else np.full(len(keys), -1)
             if m:
-                at[keys < 0] = -1
+                asked = np.flatnonzero(keys >= 0)
+                at[asked] = _places(level, keys[asked])
             found.append(at)
-            if m == 0:
-                end = level.successor(np.array([END]))
-                context = np.where(start, end[0][0] if end[1][0] else -1, np.roll(at, 1))
-                keys = np.where((context >= 0) & (at >= 0), context * len_or_one(level.n) + at, -1)
-                last = context
-            else:
-                # The last word's place among those that follow the shorter context.
-                first = level.successor((np.maximum(last, 0) * self.spread[m - 1]).astype(np.uint64))[0]
-                context = np.where(start, -1, np.roll(at, 1))
-                keys = np.where((context >= 0) & (at >= 0), context * len_or_one(level.n) + at - first, -1)
-                last = context
+            if m + 1 < len(self.levels) or next_keys:
+                # A word's number is its place among those that follow the shorter context.
+                before, context = context, np.roll(at, 1)
+                context[start] = self.end if m == 0 else -1
+                keys, asked = np.full(len(at), -1), np.flatnonzero((context >= 0) & (at >= 0))
+                number = at[asked]
+                if m:
+                    shorter, back = np.unique(before[asked], return_inverse=True)
+                    number = number - level.successor((shorter * self.spread[m - 1]).astype(np.uint64))[0][back]
+                keys[asked] = context[asked] * len_or_one(level.n) + number
         return document, found, keys
 
+    @property
+    def end(self) -> int:
+        """The place of the end token, or -1."""
+        return int(_places(self.levels[0], np.array([END]))[0])
+
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         """A level of sorted keys: word hashes first, then context * spread + place after the shorter context."""
         if not self.levels:
@@ -161,8 +163,8 @@ class Trie:
         score, start = base, np.append(True, document[1:] != document[:-1])[:len(document)]
         for m in range(1, len(self.levels)):
             context = np.where(start, -1, np.roll(found[m - 1], 1))
-            if m == 1 and n_words:
-                context[start] = self.levels[0].successor(np.array([END]))[0][0]
+            if m == 1:
+                context[start] = self.end
             back = np.zeros(len(score))
             known = context >= 0
             back[known] = _decoded(self.backoff[m - 1][context[known]])
@@ -173,6 +175,13 @@ class Trie:
         return document, base, score, count > 0
 
 
+def _places(level: EliasFano, keys: np.ndarray) -> np.ndarray:
+    """Each key's place in a level, or -1."""
+    asked, back = np.unique(keys, return_inverse=True)
+    at, hit = level.successor(asked.astype(np.uint64))
+    return np.where(hit, at, -1)[back]
+
+
 def len_or_one(n: int) -> int:
     return max(int(n), 1)
 
@@ -224,7 +233,7 @@ def train(texts: DataFrame, text_col: str = "text", order: int = ORDER) -> tuple
                     if m == 0:
                         keys = np.insert(words.hashes, words.first[1:], END).view(np.int64)
                     else:
-                        keys = _open(name, m).places(words)[2]
+                        keys = _open(name, m).places(words, next_keys=True)[2]
                         keys = keys[keys >= 0]
                     keys, n = np.unique(keys, return_counts=True)
                     yield pa.record_batch([pa.array(keys), pa.array(n)], names=["key", "n"])
