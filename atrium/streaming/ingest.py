@@ -12,6 +12,7 @@ older fetch arriving later changes nothing.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ RECORDS_SCHEMA = T.StructType([
 ])
 
 
-def _latest_compaction(spark: SparkSession, out_dir: str) -> tuple[str, int] | None:
+def latest_compaction(spark: SparkSession, out_dir: str) -> tuple[str, int] | None:
     """Path and last batch of the newest finished compaction, if any."""
     root = os.path.join(out_dir, "compacted")
     if not _exists(spark, root):
@@ -105,11 +106,16 @@ def _latest_compaction(spark: SparkSession, out_dir: str) -> tuple[str, int] | N
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
+            done.append((int(name.split("=")[1].split("-")[0]), name))
     if not done:
         return None
-    last = max(done)
-    return os.path.join(root, f"upto={last}"), last
+    last, name = max(done)
+    return os.path.join(root, name), last
+
+
+def compaction_path(out_dir: str, last: int) -> str:
+    """A new folder for a compaction up to batch ``last``, so that one stopped earlier isn't in the way."""
+    return os.path.join(out_dir, "compacted", f"upto={last}-{uuid.uuid4().hex[:12]}")
 
 
 def _current_with_versions(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -118,7 +124,7 @@ def _current_with_versions(spark: SparkSession, out_dir: str) -> DataFrame | Non
         return None
     latest = _latest_versions(versions)
     records = spark.read.parquet(os.path.join(out_dir, "records"))
-    compaction = _latest_compaction(spark, out_dir)
+    compaction = latest_compaction(spark, out_dir)
     if compaction is not None:
         path, last = compaction
         base = spark.read.parquet(path)
@@ -130,15 +136,18 @@ def compact_records(spark: SparkSession, out_dir: str) -> str | None:
     """Write the current records (each page's latest accepted version) as one folder.
 
     Later reads start from the newest compaction and add only the micro-batches after it, so
-    superseded records stop being read.  Earlier folders are left in place.
+    superseded records stop being read.  Earlier folders are left in place.  Without new batches
+    nothing is written.
     """
     versions = _versions(spark, out_dir)
     if versions is None:
         return None
     last = versions.agg(F.max("batch").alias("b")).first()["b"]
-    current = _current_with_versions(spark, out_dir)
-    path = os.path.join(out_dir, "compacted", f"upto={last}")
-    current.drop("batch").write.mode("errorifexists").parquet(path)
+    done = latest_compaction(spark, out_dir)
+    if done is not None and done[1] == last:
+        return done[0]
+    path = compaction_path(out_dir, last)
+    _current_with_versions(spark, out_dir).drop("batch").write.parquet(path)
     return path
 
 

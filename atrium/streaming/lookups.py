@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from atrium.session import ship_package
+from atrium.streaming.ingest import compaction_path, latest_compaction
 from atrium.streaming.source import landed_files
 from atrium.sources.tables import LOOKUP_ATTEMPTS, nullable
 
@@ -112,20 +113,11 @@ def run_lookup_outcomes(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 def _results(spark: SparkSession, out_dir: str) -> DataFrame:
     results = spark.read.parquet(os.path.join(out_dir, "results"))
-    root = os.path.join(out_dir, "compacted")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    compaction = latest_compaction(spark, out_dir)
+    if compaction is None:
         return results
-    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-            if st.getPath().getName().startswith("upto=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    if not done:
-        return results
-    last = max(done)
-    base = spark.read.parquet(os.path.join(root, f"upto={last}"))
-    return base.unionByName(results.filter(F.col("batch") > last))
+    path, last = compaction
+    return spark.read.parquet(path).unionByName(results.filter(F.col("batch") > last))
 
 
 def _latest_per_query(results: DataFrame) -> DataFrame:
@@ -137,11 +129,17 @@ def _latest_per_query(results: DataFrame) -> DataFrame:
 
 
 def compact_outcomes(spark: SparkSession, out_dir: str) -> str:
-    """Write each query's current result once, so later reads skip older micro-batches."""
+    """Write each query's current result once, so later reads skip older micro-batches.
+
+    Without new batches nothing is written.
+    """
     latest = _latest_per_query(_results(spark, out_dir))
     last = latest.agg(F.max("batch").alias("b")).first()["b"]
-    path = os.path.join(out_dir, "compacted", f"upto={last}")
-    latest.write.mode("errorifexists").parquet(path)
+    done = latest_compaction(spark, out_dir)
+    if done is not None and done[1] == last:
+        return done[0]
+    path = compaction_path(out_dir, last)
+    latest.write.parquet(path)
     return path
 
 
