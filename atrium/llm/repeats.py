@@ -30,8 +30,11 @@ GRAM = 24
 # Names of more stretches than this are passed over for rarer ones in the same window.
 FREQUENT = 256
 INDEX_BITS = 27
-TEXT_SLICE = 1 << 20
-SORT_BYTES = 1 << 20
+# Work on this much text at a time stays in a core's cache.
+TEXT_SLICE = 1 << 17
+SORT_BYTES = 1 << 18
+# Equal stretches are gathered until they hold this much text.
+HELD_BYTES = 1 << 20
 _LAST = np.uint64((1 << 64) - 1)
 
 
@@ -244,19 +247,27 @@ def repeat_groups(rows: DataFrame, key: str, text_col: str = "text", length: int
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice, often = index.value
+        found, held = defaultdict(lambda: ([], [])), 0  # equal stretches leave as one row
+
+        def out() -> pa.RecordBatch:
+            return pa.record_batch([pa.array([n for n, _ in found], pa.int64()), pa.array([t for _, t in found], pa.binary()),
+                                    pa.array([v[0] for v in found.values()], pa.list_(pa.int64())),
+                                    pa.array([v[1] for v in found.values()], pa.list_(pa.int32()))],
+                                   names=["name", "text", "ks", "starts"])
+
         for keys, parts in encoded(batches):
             of, starts, stops, names, first, periodic = stretches(parts, length, gram, lambda h: contains(often, h, index_bits))
             at = np.flatnonzero(contains(twice, first, index_bits) | periodic)
-            found = defaultdict(lambda: ([], []))  # equal stretches leave as one row
             for d, a, b, name in zip(of[at].tolist(), starts[at].tolist(), stops[at].tolist(), names[at].view(np.int64).tolist()):
                 ks, ss = found[name, parts[d][a:b]]
                 ks.append(keys[d])
                 ss.append(a)
-            if found:
-                yield pa.record_batch([pa.array([n for n, _ in found], pa.int64()), pa.array([t for _, t in found], pa.binary()),
-                                       pa.array([v[0] for v in found.values()], pa.list_(pa.int64())),
-                                       pa.array([v[1] for v in found.values()], pa.list_(pa.int32()))],
-                                      names=["name", "text", "ks", "starts"])
+                held += b - a
+            if held > HELD_BYTES:
+                yield out()
+                found.clear()
+                held = 0
+        yield out()
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
