@@ -24,7 +24,8 @@ from atrium.llm.staging import pieces, read_documents, stage, with_row_key
 from atrium.llm.words import hash_words, mixed
 from atrium.session import ship_package
 
-TEXT_SLICE = 2 << 20
+# Work on this much text at a time stays in a core's cache.
+TEXT_SLICE = 1 << 18
 # Counts of grams are kept per range of hashes; finer ranges only order prefixes better.
 COUNT_BITS = 18
 BLOCK = 128
