@@ -1,282 +1,225 @@
-"""Score texts with an n-gram model held as an Elias-Fano trie.
-
-Level m of the trie holds the m-grams that occur at least twice, sorted by the number of their
-context and the place of their last word among the words that follow the context's own suffix.
-These numbers rise through the level, so Elias-Fano coding stores each in a few bits and finds
-one by searching its successor.  Probabilities are smoothed by absolute discounting, interpolated
-with the next shorter context, and kept as 16-bit logarithms.  Tasks map the levels' files into
-memory, which all tasks on a machine share.
+"""Score texts with a trigram model whose counts are never gathered in one place.
+
+Texts are cut into slices of a few megabytes.  Each slice sends its distinct n-grams, as sorted
+hashes with their counts, to the tasks that own their ranges of hashes; these add up the counts and
+answer each slice in the order of its own list.  A slice lists an n-gram once, however common it is,
+so ranges hold about equally much and no task grows with a frequent n-gram.  Of all slices that hold
+an n-gram, one is told that it has the first; from these marks a second exchange adds up how many
+different words follow each context.  Probabilities are smoothed by absolute discounting,
+interpolated with the next shorter context.  Every n-gram counts, also one that occurs only once.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atrium.llm.staging import pieces, read_documents
-from atrium.llm.words import hash_words
+from atrium.llm.staging import pieces, read_documents, stage
+from atrium.llm.words import hash_words, mixed
 from atrium.session import ship_package
 
-ORDER = 3
 DISCOUNT = 0.75
-LEAST = 2
 TEXT_SLICE = 4 << 20
+# Hashes are dealt out in so many ranges at least; with more partitions there are more.
+RANGES = 1024
 # The token after each text's last word; it also stands before the first.
 END = np.uint64(1)
-_STEPS = 4096
-_ONE = np.uint64(1)
-
-
-class EliasFano:
-    """A rising sequence of 64-bit numbers: low bits packed, high bits in unary."""
-
-    def __init__(self, low_bits: int, n: int, low: np.ndarray, high: np.ndarray, zeros: np.ndarray):
-        self.low_bits, self.n, self.low, self.high, self.zeros = low_bits, n, low, high, zeros
-
-    @classmethod
-    def of(cls, values: np.ndarray) -> EliasFano:
-        n, top = len(values), int(values[-1]) if len(values) else 0
-        bits = max(1, (top // max(n, 1)).bit_length() - 1)
-        low, at = np.zeros(n * bits // 64 + 2, np.uint64), np.arange(n, dtype=np.uint64) * np.uint64(bits)
-        part, shift, word = values & np.uint64((1 << bits) - 1), at & np.uint64(63), (at >> np.uint64(6)).astype(np.int64)
-        np.bitwise_or.at(low, word, part << shift)
-        over = shift + np.uint64(bits) > 64
-        np.bitwise_or.at(low, word[over] + 1, part[over] >> (np.uint64(64) - shift[over]))
-        places = (values >> np.uint64(bits)) + np.arange(n, dtype=np.uint64)
-        high = np.zeros(((top >> bits) + n) // 64 + 2, np.uint64)
-        np.bitwise_or.at(high, (places >> np.uint64(6)).astype(np.int64), _ONE << (places & np.uint64(63)))
-        zeros = np.append(0, np.cumsum(64 - np.bitwise_count(high).astype(np.int64)))
-        return cls(bits, n, low, high, zeros)
-
-    def _lows(self, i: np.ndarray) -> np.ndarray:
-        at = i.astype(np.uint64) * np.uint64(self.low_bits)
-        shift, word = at & np.uint64(63), (at >> np.uint64(6)).astype(np.int64)
-        rest = np.where(shift > 0, self.low[word + 1] << (np.uint64(64) - np.maximum(shift, _ONE)), np.uint64(0))
-        return (self.low[word] >> shift | rest) & np.uint64((1 << self.low_bits) - 1)
-
-    def _before(self, high: np.ndarray) -> np.ndarray:
-        """How many numbers have smaller high bits: the ones before the high-th zero."""
-        k = np.minimum(high, self.zeros[-1]).astype(np.int64)
-        word = np.searchsorted(self.zeros, k, "left") - 1
-        word = np.clip(word, 0, len(self.high) - 1)
-        left, bits, place = k - self.zeros[word], ~self.high[word], np.zeros(len(k), np.int64)
-        for width in (32, 16, 8, 4, 2, 1):
-            count = np.bitwise_count(bits >> place.astype(np.uint64) & np.uint64((1 << width) - 1)).astype(np.int64)
-            beyond = count < left
-            left, place = np.where(beyond, left - count, left), np.where(beyond, place + width, place)
-        return np.where(k == 0, 0, np.minimum(word * 64 + place - k + 1, self.n))
-
-    def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per value, the place of the first number that isn't smaller, and whether it is the value."""
-        high, part = values >> np.uint64(self.low_bits), values & np.uint64((1 << self.low_bits) - 1)
-        first, end = self._before(high), self._before(high + _ONE)
-        start, stop = first.copy(), end.copy()
-        while (open_ := np.flatnonzero(start < stop)).size:
-            middle = (start[open_] + stop[open_]) // 2
-            less = self._lows(middle) < part[open_]
-            start[open_[less]], stop[open_[~less]] = middle[less] + 1, middle[~less]
-        found = start < end
-        found[found] = self._lows(start[found]) == part[found]
-        return start, found
-
-
-def _coded(p: np.ndarray) -> np.ndarray:
-    return np.minimum(np.round(-np.log10(np.maximum(p, 1e-16)) * _STEPS), 65535).astype(np.uint16)
-
-
-def _decoded(codes: np.ndarray) -> np.ndarray:
-    return codes.astype(float) / -_STEPS
-
-
-class Trie:
-    """Levels of an n-gram model; see :meth:`add` for what a level holds."""
-
-    def __init__(self):
-        self.levels: list[EliasFano] = []
-        self.counts: list[np.ndarray] = []
-        self.scores: list[np.ndarray] = []
-        self.backoff: list[np.ndarray] = []
-        self.spread: list[int] = []
-        self.total = 0
-
-    def places(self, words, next_keys: bool = False) -> tuple[np.ndarray, list[np.ndarray], np.ndarray | None]:
-        """(document, place of the m-gram that ends at each token for every m or -1, keys of the next level or -1)."""
+# The context of no words: all tokens follow it.
+EMPTY = np.uint64(0)
+# Lets Spark delete the n-grams sent for the first exchange before the second one begins.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers as all their first bytes, then all second ones, and so on: runs of zeros compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+class Slice:
+    """The n-grams of some texts: ``keys`` are their distinct hashes in order.
+
+    ``at[m]`` has the place in ``keys`` of the n-gram of m + 1 words that ends at each token, and
+    ``context[m]`` that of the words before its last.  A text's first token has no trigram: -1.
+    """
+
+    def __init__(self, texts: pa.Array):
+        words = hash_words(texts, fold_case=True)
         tokens = np.insert(words.hashes, words.first[1:], END)
-        document = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first) + 1)
-        start = np.append(True, document[1:] != document[:-1])[:len(tokens)]
-        keys, found, context = tokens, [], None
-        for m, level in enumerate(self.levels):
-            at = _places(level, keys) if m == 0 else np.full(len(keys), -1)
-            if m:
-                asked = np.flatnonzero(keys >= 0)
-                at[asked] = _places(level, keys[asked])
-            found.append(at)
-            if m + 1 < len(self.levels) or next_keys:
-                # A word's number is its place among those that follow the shorter context.
-                before, context = context, np.roll(at, 1)
-                context[start] = self.end if m == 0 else -1
-                keys, asked = np.full(len(at), -1), np.flatnonzero((context >= 0) & (at >= 0))
-                number = at[asked]
-                if m:
-                    shorter, back = np.unique(before[asked], return_inverse=True)
-                    number = number - level.successor((shorter * self.spread[m - 1]).astype(np.uint64))[0][back]
-                keys[asked] = context[asked] * len_or_one(level.n) + number
-        return document, found, keys
-
-    @property
-    def end(self) -> int:
-        """The place of the end token, or -1."""
-        return int(_places(self.levels[0], np.array([END]))[0])
-
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """A level of sorted keys: word hashes first, then context * spread + place after the shorter context."""
-        if not self.levels:
-            self.total = int(counts.sum())
-            score = (counts + 0.5) / (self.total + 0.5 * (len(keys) + 1))
-        else:
-            context = keys.astype(np.int64) // self.spread[-1]
-            known = self.counts[-1]
-            share = (counts - DISCOUNT) / known[context]
-            rest = np.clip(1 - np.bincount(context, share, len(known)), 1e-9, 1)
-            self.backoff.append(_coded(rest))
-            score = share
-        self.levels.append(EliasFano.of(keys))
-        self.counts.append(counts.astype(np.uint32))
-        self.scores.append(score)
-        self.spread.append(len_or_one(len(keys)))
-
-    def token_scores(self, words) -> tuple[np.ndarray, ...]:
-        """(document, base log10 probability, model log10 probability, known) of every token."""
-        document, found, _ = self.places(words)
-        n_words = len(self.counts[0])
-        count = np.where(found[0] >= 0, self.counts[0][np.maximum(found[0], 0)], 0) if n_words else np.zeros(len(document))
-        base = np.log10((count + 0.5) / (self.total + 0.5 * (n_words + 1)))
-        score, start = base, np.append(True, document[1:] != document[:-1])[:len(document)]
-        for m in range(1, len(self.levels)):
-            context = np.where(start, -1, np.roll(found[m - 1], 1))
-            if m == 1:
-                context[start] = self.end
-            back = np.zeros(len(score))
-            known = context >= 0
-            back[known] = _decoded(self.backoff[m - 1][context[known]])
-            own = found[m] >= 0
-            mixed_in = 10 ** (score + back)
-            mixed_in[own] += 10 ** _decoded(self.scores[m][found[m][own]])
-            score = np.log10(mixed_in)
-        return document, base, score, count > 0
-
-
-def _places(level: EliasFano, keys: np.ndarray) -> np.ndarray:
-    """Each key's place in a level, or -1."""
-    asked, back = np.unique(keys, return_inverse=True)
-    at, hit = level.successor(asked.astype(np.uint64))
-    return np.where(hit, at, -1)[back]
-
-
-def len_or_one(n: int) -> int:
-    return max(int(n), 1)
-
-
-def _send(spark: SparkSession, trie: Trie, name: str) -> None:
-    """Ship the last level's arrays as files to every machine, to be opened by ``name`` and the number of levels."""
-    folder, m = tempfile.mkdtemp(prefix="atrium-trie-"), len(trie.levels) - 1
-    e = trie.levels[m]
-    arrays = {f"about{m + 1}": np.array([trie.total, *[x for e in trie.levels for x in (e.low_bits, e.n)]]),
-              f"low{m}": e.low, f"high{m}": e.high, f"zeros{m}": e.zeros}
-    arrays |= {f"counts{m}": trie.counts[m]} if m == 0 else {
-        f"scores{m}": _coded(trie.scores[m]), f"backoff{m}": trie.backoff[m - 1]}
-    for part, array in arrays.items():
-        path = os.path.join(folder, f"{name}-{part}.npy")
-        np.save(path, array)
-        spark.sparkContext.addFile(path)
-
-
-@lru_cache(maxsize=1)
-def _open(name: str, n_levels: int) -> Trie:
-    part = lambda p: np.load(SparkFiles.get(f"{name}-{p}.npy"), mmap_mode="r")
-    about, trie = part(f"about{n_levels}").tolist(), Trie()
-    trie.total = about[0]
-    for m in range(n_levels):
-        bits, n = about[1 + 2 * m:3 + 2 * m]
-        trie.levels.append(EliasFano(bits, n, part(f"low{m}"), part(f"high{m}"), part(f"zeros{m}")))
-        trie.spread.append(len_or_one(n))
-        trie.counts.append(part("counts0") if m == 0 else None)
-        trie.scores.append(None if m == 0 else part(f"scores{m}"))
-        if m:
-            trie.backoff.append(part(f"backoff{m}"))
-    return trie
-
-
-def train(texts: DataFrame, text_col: str = "text", order: int = ORDER) -> tuple[Trie, tuple[str, int]]:
-    """The trie of all ``texts``, and what tasks open it by.
-
-    Null texts are empty.  Longer n-grams are counted only where their parts were kept, which
-    loses none that occurs at least ``LEAST`` times.  The kept n-grams pass through the driver.
+        self.document = np.repeat(np.arange(len(texts)), np.diff(words.first) + 1)
+        start = np.append(True, self.document[1:] != self.document[:-1])[:len(tokens)]
+        before = np.where(start, END, np.roll(tokens, 1))
+        pairs = mixed(mixed(before + _STEP) * _STEP + tokens)
+        triples = mixed(mixed(np.roll(pairs, 1) + _STEP) * _STEP + tokens)[~start]
+        n = len(tokens)
+        self.keys, places = np.unique(np.concatenate([[EMPTY, END], tokens, pairs, triples]), return_inverse=True)
+        empty, end, one, two = places[0], places[1], places[2:n + 2], places[n + 2:2 * n + 2]
+        three, before_two = np.full(n, -1), np.full(n, -1)
+        three[~start], before_two[~start] = places[2 * n + 2:], np.roll(two, 1)[~start]
+        self.at = [one, two, three]
+        self.context = [np.full(n, empty), np.where(start, end, np.roll(one, 1)), before_two]
+
+    def counts(self, learn: np.ndarray) -> np.ndarray:
+        """How often each n-gram occurs in the texts to learn from; for no words, the number of their tokens."""
+        learnt, n = learn[self.document], np.zeros(len(self.keys), np.int64)
+        for at in self.at:
+            n += np.bincount(at[learnt & (at >= 0)], minlength=len(n))
+        n[self.context[0][:1]] = learnt.sum()
+        return n
+
+    def contexts(self) -> np.ndarray:
+        """Which n-grams stand before another word."""
+        is_context = np.zeros(len(self.keys), bool)
+        for context in self.context:
+            is_context[context[context >= 0]] = True
+        return is_context
+
+    def followers(self, first: np.ndarray) -> np.ndarray:
+        """For each context, how many n-grams marked ``first`` continue it by a word."""
+        context_of = np.full(len(self.keys), -1)
+        for at, context in zip(self.at, self.context):
+            context_of[at[at >= 0]] = context[at >= 0]
+        return np.bincount(context_of[first & (context_of >= 0)], minlength=len(self.keys))
+
+    def scores(self, n: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(base, model) log10 probability of every token, given all n-grams' counts and followers."""
+        empty = self.context[0][:1]
+        p = (n[self.at[0]] + 0.5) / (n[empty] + 0.5 * (followers[empty] + 1))
+        base = np.log10(p)
+        for at, context in zip(self.at[1:], self.context[1:]):
+            known = np.flatnonzero((context >= 0) & (n[context] > 0))
+            own, total = n[at[known]], n[context[known]]
+            p[known] = (np.maximum(own - DISCOUNT, 0) + DISCOUNT * followers[context[known]] * p[known]) / total
+        return base, np.log10(p)
+
+
+def _summed(sent: DataFrame) -> DataFrame:
+    """(slice, answers): per slice and range, each key's sum over all slices times two, plus one where
+    this slice is the first with a share in it.  ``sent`` has the columns of :func:`_blocks`."""
+
+    def answers(rows: list[tuple[int, bytes, bytes]]) -> Iterator[tuple[int, bytes]]:
+        lists = [np.cumsum(unpacked(keys)) for _, keys, _ in rows]
+        keys = np.unique(np.concatenate(lists))
+        total, places = np.zeros(len(keys), np.int64), []
+        for own, (_, _, n) in zip(lists, rows):
+            places.append(np.searchsorted(keys, own))
+            total[places[-1]] += unpacked(n).astype(np.int64)
+        free = np.ones(len(keys), bool)
+        for at, (slice_, _, n) in zip(places, rows):
+            first = free[at] & (unpacked(n) > 0)
+            free[at[first]] = False
+            yield slice_, packed(total[at] * 2 + first)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, range_ = [], None
+
+        def out() -> Iterator[pa.RecordBatch]:
+            if waiting:
+                slices, data = zip(*answers(waiting))
+                yield pa.record_batch([pa.array(slices), pa.array([range_] * len(data), pa.int32()), pa.array(data, pa.binary())],
+                                      names=["slice", "range", "data"])
+
+        for batch in batches:
+            for to, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if to != range_:
+                    yield from out()
+                    waiting, range_ = [], to
+                waiting.append(row)
+        yield from out()
+
+    met = sent.repartition("range").sortWithinPartitions("range")
+    return met.mapInArrow(run, "slice bigint, range int, data binary").groupBy("slice").agg(
+        F.collect_list(F.struct("range", "data")).alias("answers"))
+
+
+def _blocks(slice_: int, keys: np.ndarray, n: np.ndarray, n_ranges: int) -> pa.RecordBatch:
+    """A slice's sorted keys and their numbers, cut at the borders of the ranges."""
+    ranges = (keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
+    cuts = [0, *(np.flatnonzero(np.diff(ranges)) + 1).tolist(), len(keys)]
+    parts = list(zip(cuts, cuts[1:]))
+    return pa.record_batch([pa.array(ranges[cuts[:-1]].astype(np.int32)), pa.array([slice_] * len(parts)),
+                            pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                            pa.array([packed(n[a:b]) for a, b in parts], pa.binary())], names=["range", "slice", "keys", "n"])
+
+
+def _answered(answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """(sum, first) of each key that a slice sent."""
+    both = np.concatenate([unpacked(a["data"]) for a in sorted(answers, key=lambda a: a["range"])]).astype(np.int64)
+    return both >> 1, (both & 1).astype(bool)
+
+
+def text_scores(rows: DataFrame, key: str, learn: str, text_col: str = "text") -> DataFrame:
+    """``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every row.
+
+    The model is learnt from the rows whose column ``learn`` is true.  Scores are log10
+    probabilities of the whole text with its end; a null text is empty.
     """
-    spark = texts.sparkSession
+    spark = rows.sparkSession
     ship_package(spark)
-    trie, name = Trie(), f"trie-{uuid.uuid4().hex[:12]}"
-    for m in range(order):
-        def count(batches: Iterator[pa.RecordBatch], m=m) -> Iterator[pa.RecordBatch]:
-            for whole in batches:
-                for batch in pieces(whole, "t", TEXT_SLICE):
-                    words = hash_words(batch.column("t"), fold_case=True)
-                    if m == 0:
-                        keys = np.insert(words.hashes, words.first[1:], END).view(np.int64)
-                    else:
-                        keys = _open(name, m).places(words, next_keys=True)[2]
-                        keys = keys[keys >= 0]
-                    keys, n = np.unique(keys, return_counts=True)
-                    yield pa.record_batch([pa.array(keys), pa.array(n)], names=["key", "n"])
-
-        counted = texts.select(F.col(text_col).alias("t")).mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(
-            F.sum("n").alias("n"))
-        rows = (counted if m == 0 else counted.filter(F.col("n") >= LEAST)).toArrow()
-        keys, n = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-        rows = None
-        order_ = np.argsort(keys)
-        trie.add(keys[order_], n[order_])
-        _send(spark, trie, name)
-    return trie, (name, order)
-
-
-def text_scores(rows: DataFrame, key: str, model: tuple[str, int], text_col: str = "text") -> DataFrame:
-    """``key``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row under a trained trie.
-
-    Scores are log10 probabilities of the whole text with its end; a null text is empty.
-    """
-    ship_package(rows.sparkSession)
+    kind = rows.schema[key].dataType
+    n_ranges = max(RANGES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = _open(*model)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in pieces(whole, "t", TEXT_SLICE):
-                document, base, score, known = trie.token_scores(hash_words(batch.column("t"), fold_case=True))
-                n = batch.num_rows
-                yield pa.record_batch([batch.column("k"), pa.array(np.bincount(document, minlength=n)),
-                                       pa.array(np.bincount(document, known, n).astype(np.int64)),
-                                       pa.array(np.bincount(document, base, n)), pa.array(np.bincount(document, score, n))],
-                                      names=[key, "n_tokens", "n_known", "base_score", "score"])
-
-    kind = rows.schema[key].dataType.simpleString()
-    return rows.select(F.col(key).alias("k"), F.col(text_col).alias("t")).mapInArrow(
-        run, f"`{key}` {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
+                yield pa.record_batch([pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), pa.concat_arrays([c]))
+                                       for c in batch.columns], names=["k", "t", "learn"])
+
+    def each(function: Callable[..., Iterator[pa.RecordBatch]]) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    row = {name: batch.column(name)[i] for name in batch.schema.names}
+                    learnt = row["learn"].values.fill_null(False).to_numpy(zero_copy_only=False)
+                    answers = [_answered(row[c].as_py()) for c in ("counted", "followed") if c in row]
+                    yield from function(row["slice"].as_py(), row["k"].values, Slice(row["t"].values), learnt, *answers)
+        return run
+
+    def count(slice_, _, grams, learnt):
+        yield _blocks(slice_, grams.keys, grams.counts(learnt), n_ranges)
+
+    def follow(slice_, _, grams, __, counted):
+        asked = grams.contexts()
+        yield _blocks(slice_, grams.keys[asked], grams.followers(counted[1])[asked], n_ranges)
+
+    def score(_, ks, grams, __, counted, followed):
+        n, followers = counted[0], np.zeros(len(grams.keys), np.int64)
+        followers[grams.contexts()] = followed[0]
+        base, model = grams.scores(n, followers)
+        document, size = grams.document, len(ks)
+        yield pa.record_batch([ks, pa.array(np.bincount(document, minlength=size)),
+                               pa.array(np.bincount(document, n[grams.at[0]] > 0, size).astype(np.int64)),
+                               pa.array(np.full(size, n[grams.context[0][0]])),
+                               pa.array(np.bincount(document, base, size)), pa.array(np.bincount(document, model, size))],
+                              names=[key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    texts = rows.select(F.col(key).alias("k"), F.col(text_col).alias("t"), F.col(learn).alias("learn"))
+    slices = stage(texts.mapInArrow(cut, f"k array<{kind.simpleString()}>, t array<string>, learn array<boolean>").withColumn(
+        "slice", F.monotonically_increasing_id()), "slices")
+    blocks = "range int, slice bigint, keys binary, n binary"
+    kept = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        counted = stage(_summed(slices.mapInArrow(each(count), blocks)).withColumnRenamed("answers", "counted"), "counts")
+    finally:
+        spark.conf.set(FREE_SHUFFLES, kept)
+    known = slices.join(counted, "slice")
+    followed = _summed(known.mapInArrow(each(follow), blocks)).withColumnRenamed("answers", "followed")
+    return known.join(followed, "slice").mapInArrow(
+        each(score), f"`{key}` {kind.simpleString()}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The model's score of every document, learnt from four fifths of them."""
-    docs = read_documents(spark, sf_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    trie, name = train(docs.filter(~held_out))
-    return text_scores(docs, "doc_id", name).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(trie.total).cast("bigint").alias("train_tokens"),
-        "base_score", "score")
+    docs = read_documents(spark, sf_dir).withColumn("learn", ~held_out)
+    return text_scores(docs, "doc_id", "learn").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -6,20 +6,17 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from atrium.llm import language_model as L
 from compare import data_dir
 
 
-def test_elias_fano_finds_successors():
+def test_packed_numbers_come_back():
     rng = np.random.default_rng(4)
-    for top, n in ((1 << 62, 500), (300, 200), (5, 3), (1 << 20, 1), (10 ** 6, 5000)):
-        values = np.unique(rng.integers(0, top, n).astype(np.uint64))
-        coded = L.EliasFano.of(values)
-        asked = np.concatenate([values, values + np.uint64(1), rng.integers(0, top, 400).astype(np.uint64), [np.uint64(0)]])
-        at, found = coded.successor(asked)
-        assert at.tolist() == np.searchsorted(values, asked).tolist() and found.tolist() == np.isin(asked, values).tolist()
-    assert not L.EliasFano.of(np.zeros(0, np.uint64)).successor(np.array([3], np.uint64))[1].any()
+    for top, n in ((1 << 62, 500), (300, 200), (5, 3), (1 << 20, 1), (10, 0)):
+        values = rng.integers(0, top, n).astype(np.uint64)
+        assert L.unpacked(L.packed(values)).tolist() == values.tolist()
 
 
 def scores(train, texts):
@@ -34,10 +31,9 @@ def scores(train, texts):
             if i:
                 grams[2][(w[i - 2] if i > 1 else None, w[i - 1], w[i])] += 1
     total, size = sum(grams[0].values()), len(grams[0])
-    kept = [grams[0], *({g: n for g, n in c.items() if n >= 2} for c in grams[1:])]
     below = [Counter(), Counter()]
     for m in (1, 2):
-        for g, n in kept[m].items():
+        for g, n in grams[m].items():
             below[m - 1][g[0] if m == 1 else g[:2]] += n - 0.75
     out = []
     for text in texts:
@@ -47,8 +43,8 @@ def scores(train, texts):
             base += math.log10(p)
             contexts = [w[i - 1] if i else None] + ([(w[i - 2] if i > 1 else None, w[i - 1])] if i else [])
             for m, context in enumerate(contexts, 1):
-                if n := kept[m - 1].get(context):
-                    own = kept[m].get((context, w[i]) if m == 1 else (*context, w[i]), 0)
+                if n := grams[m - 1].get(context):
+                    own = grams[m].get((context, w[i]) if m == 1 else (*context, w[i]), 0)
                     p = max(own - 0.75, 0) / n + max(1e-9, 1 - below[m - 1][context] / n) * p
             score += math.log10(p)
         out.append((len(w), sum(grams[0][x] > 0 for x in w), base, score))
@@ -64,15 +60,13 @@ def test_query_matches_plain_counting_and_beats_the_base(spark):
     assert [(r.doc_id, r.held_out, r.n_tokens, r.n_known) for r in rows] == [
         (i, h, *w[:2]) for (i, _), h, w in zip(docs, held_out, wanted)]
     assert [r.base_score for r in rows] == pytest.approx([w[2] for w in wanted])
-    assert [r.score for r in rows] == pytest.approx([w[3] for w in wanted], rel=2e-3, abs=0.01)
+    assert [r.score for r in rows] == pytest.approx([w[3] for w in wanted], rel=1e-9)
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
 
 
 def test_odd_rows_and_empty_training(spark, odd_documents, no_documents):
-    _, name = L.train(odd_documents)
-    assert L.text_scores(odd_documents, "doc_id", name).filter("score <= 0").count() == odd_documents.count()
-    trie, name = L.train(no_documents)
-    assert trie.total == 0
-    found = L.text_scores(odd_documents, "doc_id", name).collect()
-    assert len(found) == odd_documents.count() and all(r.n_known == 0 for r in found)
-    assert L.text_scores(no_documents, "doc_id", name).count() == 0
+    learnt, unlearnt = (odd_documents.withColumn("learn", F.lit(x)) for x in (True, False))
+    assert L.text_scores(learnt, "doc_id", "learn").filter("score <= 0").count() == odd_documents.count()
+    found = L.text_scores(unlearnt, "doc_id", "learn").collect()
+    assert len(found) == odd_documents.count() and all(r.n_known == r.train_tokens == 0 for r in found)
+    assert L.text_scores(no_documents.withColumn("learn", F.lit(True)), "doc_id", "learn").count() == 0
