@@ -64,6 +64,16 @@ def test_query_matches_plain_counting_and_beats_the_base(spark):
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
 
 
+def test_a_phrase_seen_once_counts(spark):
+    rows = [(1, "a rare phrase of some words", True), (2, "other words", True), (3, "a rare phrase of some words", False),
+            (4, "words some of phrase rare a", False)]
+    found = L.text_scores(spark.createDataFrame(rows, "id bigint, text string, learn boolean"), "id", "learn").collect()
+    score = {r.id: r.score for r in found}
+    wanted = scores([t for _, t, learn in rows if learn], [t for _, t, _ in rows])
+    assert [score[i] for i in (1, 2, 3, 4)] == pytest.approx([w[3] for w in wanted])
+    assert score[3] == score[1] > score[4] + 2
+
+
 def test_odd_rows_and_empty_training(spark, odd_documents, no_documents):
     learnt, unlearnt = (odd_documents.withColumn("learn", F.lit(x)) for x in (True, False))
     assert L.text_scores(learnt, "doc_id", "learn").filter("score <= 0").count() == odd_documents.count()
