@@ -3,10 +3,11 @@
 Every window of ``LENGTH`` bytes is named after the smallest hash among its short substrings.
 Neighbouring windows mostly share that name, so a text falls into stretches, and equal windows of
 any two documents lie in stretches of one name.  Stretches whose name occurs only once are
-dropped where they are read; the others meet by name.  Equal stretches count as one.  Over the
-rest a suffix array with common-prefix lengths is built, and a stack walks its intervals: those
-whose occurrences continue differently on the left are the maximal repeats, given with all their
-occurrences.
+dropped where they are read.  Of the others, one copy of each text meets by name, while the places
+of its copies stay apart, so that a common passage gathers nowhere.  Over the texts of a name a suffix
+array with common-prefix lengths is built, and a stack walks its intervals: those whose occurrences
+continue differently on the left are the maximal repeats.  They form a tree: a repeat occurs at its
+own places and at those of the longer repeats below it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.llm.passages import contains, hash_filters
-from atrium.llm.staging import pieces, read_documents, with_row_key
+from atrium.llm.staging import pieces, read_documents, stage, with_row_key
 from atrium.llm.words import mixed
 from atrium.session import ship_package
 
@@ -197,38 +198,62 @@ def repeat_tree(texts: list[bytes], length: int) -> tuple[np.ndarray, Iterator[t
     return order, walk()
 
 
-def _repeats_by_name(rows: list[tuple], length: int) -> Iterator[tuple[int, list[tuple]]]:
-    """(length, places) of repeats among stretches, given as (name, text, keys, starts).
-
-    Where a whole stretch repeats, a shorter repeat within it is placed in one of its copies only.
-    """
-    names: dict[int, dict[bytes, list]] = defaultdict(lambda: defaultdict(list))
-    for name, text, keys, starts in rows:
-        names[name][text] += zip(keys, starts)
-    texts, places = [], []
-    for group in names.values():
-        for text, found in group.items():
-            if len(found) > 1:
-                yield len(text), found
-        if len(group) > 1 or len(found) == 1:
-            texts += group.keys()
-            places += [found[0] for found in group.values()]
-    if texts:
-        first = np.append(0, np.cumsum([len(t) + 1 for t in texts]))
-        of = np.repeat(np.arange(len(texts)), np.diff(first)).tolist()
-        shift = [s - f for (_, s), f in zip(places, first.tolist())]
-        for size, _, _, own in repeat_tree(texts, length)[1]:
-            if own:
-                yield size, [(places[t][0], a + shift[t]) for a in own for t in (of[a],)]
+def _digest(data: bytes) -> bytes:
+    return hashlib.blake2b(data, digest_size=16).digest()
+
+
+def _repeats_among(rows: list[tuple[bytes, bytes, int]], length: int) -> Iterator[tuple]:
+    """(repeat, length, parent, stretch, start, covers) of repeats among different stretches, given as
+    (stretch, text, number of copies); see :func:`repeat_groups`."""
+    ids, texts, copies = zip(*rows)
+    first = np.append(0, np.cumsum([len(t) + 1 for t in texts]))
+    of = np.repeat(np.arange(len(texts)), np.diff(first)).tolist()
+    first = first.tolist()
+    order, repeats = repeat_tree(list(texts), length)
+    parents: dict[bytes, bytes] = {}
+    sizes: dict[bytes, int] = {}
+    longest: dict[int, bytes] = {}  # the longest repeat at each place
+    above: list[tuple[int, bytes]] = []  # repeats whose parent is still to come
+    for size, low, _, own in repeats:
+        a = int(order[low])
+        text = texts[of[a]]
+        repeat = _digest(text[a - first[of[a]]:a - first[of[a]] + size])
+        sizes[repeat] = size
+        while above and above[-1][0] >= low:
+            parents[above.pop()[1]] = repeat
+        above.append((low, repeat))
+        longest.update(dict.fromkeys(own, repeat))
+    for t, n in enumerate(copies):
+        held = longest.get(first[t])
+        if n > 1 and (held is None or sizes[held] < len(texts[t])):
+            # The whole stretch is a repeat that no other stretch contains.
+            repeat = longest[first[t]] = _digest(texts[t])
+            sizes[repeat] = len(texts[t])
+            if held is not None:
+                parents[repeat] = held
+    placed, last, end = set(), -1, 0
+    for a, repeat in sorted(longest.items()):
+        t, size = of[a], sizes[repeat]
+        end = end if t == last else 0
+        last, start = t, a - first[t]
+        placed.add(repeat)
+        yield repeat, size, parents.get(repeat), ids[t], start, start + size > end
+        end = max(end, start + size)
+    for repeat in sizes.keys() - placed:
+        yield repeat, sizes[repeat], parents.get(repeat), None, None, False
 
 
 def repeat_groups(rows: DataFrame, key: str, text_col: str = "text", length: int = LENGTH, gram: int = GRAM,
-                  index_bits: int = INDEX_BITS, frequent: int = FREQUENT) -> DataFrame:
-    """(repeat, length, k, start): the occurrences of all maximal repeats of at least ``length`` bytes.
-
-    ``repeat`` numbers the groups.  Each occurrence is listed with the longest repeat that starts
-    there, so the result stays in proportion to the texts; it is one of the shorter repeats that
-    begin alike as well.  A long repeat is given as overlapping ones, one per stretch.
+                  index_bits: int = INDEX_BITS, frequent: int = FREQUENT) -> tuple[DataFrame, DataFrame]:
+    """All maximal repeats of at least ``length`` bytes, as two tables in proportion to the texts.
+
+    The first, (repeat, length, parent, stretch, start, covers), has each place in a stretch with the
+    longest repeat that starts there; a repeat without such places has one row without a stretch.
+    The second, (stretch, ks, starts), tells where each stretch occurs: at ``starts[i]`` of the text
+    ``ks[i]``; a stretch may have several rows.  A repeat occurs at all its places and at those of
+    the repeats whose ``parent`` it is, and so on down, in every copy of their stretches.  Places
+    with ``covers`` hold all repeated bytes.  A long repeat is given as overlapping ones, one per
+    stretch.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -250,10 +275,11 @@ def repeat_groups(rows: DataFrame, key: str, text_col: str = "text", length: int
         found, held = defaultdict(lambda: ([], [])), 0  # equal stretches leave as one row
 
         def out() -> pa.RecordBatch:
-            return pa.record_batch([pa.array([n for n, _ in found], pa.int64()), pa.array([t for _, t in found], pa.binary()),
+            return pa.record_batch([pa.array([n for n, _ in found], pa.int64()),
+                                    pa.array([_digest(t) for _, t in found], pa.binary()), pa.array([t for _, t in found], pa.binary()),
                                     pa.array([v[0] for v in found.values()], pa.list_(pa.int64())),
                                     pa.array([v[1] for v in found.values()], pa.list_(pa.int32()))],
-                                   names=["name", "text", "ks", "starts"])
+                                   names=["name", "stretch", "text", "ks", "starts"])
 
         for keys, parts in encoded(batches):
             of, starts, stops, names, first, periodic = stretches(parts, length, gram, lambda h: contains(often, h, index_bits))
@@ -270,31 +296,29 @@ def repeat_groups(rows: DataFrame, key: str, text_col: str = "text", length: int
         yield out()
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-
-        def out(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-            for n, found in _repeats_by_name(rows, length):
-                label = int.from_bytes(hashlib.blake2b(repr((n, found[0])).encode(), digest_size=8).digest(), "little", signed=True)
-                for k, start in found:
-                    results.append((label, n, k, start))
-            if results:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*results), (pa.int64(), pa.int32(), pa.int64(), pa.int32()))],
-                                      names=["repeat", "length", "k", "start"])
-                results.clear()
-
-        results: list[tuple] = []
+        waiting, size, name = [], 0, None
+        kinds = (pa.binary(), pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.bool_())
+
+        def out() -> Iterator[pa.RecordBatch]:
+            if waiting and (found := list(_repeats_among(waiting, length))):
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found), kinds)],
+                                      names=["repeat", "length", "parent", "stretch", "start", "covers"])
+
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size > SORT_BYTES and row[0] != waiting[-1][0]:
-                    yield from out(waiting)
+            for own, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if size > SORT_BYTES and own != name:
+                    yield from out()
                     waiting, size = [], 0
+                name = own
                 waiting.append(row)
                 size += len(row[1])
-        yield from out(waiting)
+        yield from out()
 
-    met = texts.mapInArrow(shared, "name bigint, text binary, ks array<bigint>, starts array<int>")
-    by_name = met.repartition("name").sortWithinPartitions("name")
-    return by_name.mapInArrow(grouped, "repeat bigint, length int, k bigint, start int")
+    met = stage(texts.mapInArrow(shared, "name bigint, stretch binary, text binary, ks array<bigint>, starts array<int>"), "stretches")
+    different = met.groupBy("name", "stretch", "text").agg(F.sum(F.size("ks")).alias("n"))
+    by_name = different.repartition("name").sortWithinPartitions("name")
+    repeats = by_name.mapInArrow(grouped, "repeat binary, length int, parent binary, stretch binary, start int, covers boolean")
+    return repeats, met.select("stretch", "ks", "starts")
 
 
 def without_repeated_bytes(rows: DataFrame, key: str, text_col: str = "text", length: int = LENGTH, **options) -> DataFrame:
@@ -305,8 +329,10 @@ def without_repeated_bytes(rows: DataFrame, key: str, text_col: str = "text", le
     strings are judged on the texts as given.  ``n_spans`` counts the maximal removed runs.  Null
     counts as empty.  What is left may break characters, so it is given as bytes.
     """
-    groups = repeat_groups(rows, key, text_col, length, **options)
-    spans = groups.groupBy("k").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    repeats, copies = repeat_groups(rows, key, text_col, length, **options)
+    places = repeats.filter("covers").select("stretch", F.col("start").alias("within"), "length")
+    placed = copies.join(places, "stretch").select("within", "length", F.inline(F.arrays_zip("ks", "starts")).alias("k", "at"))
+    spans = placed.groupBy("k").agg(F.collect_set(F.struct((F.col("at") + F.col("within")).alias("start"), "length")).alias("spans"))
     texts = rows.select(F.col(key).alias("k"), F.col(text_col).alias("t")).join(spans, "k", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,6 +73,13 @@ def test_maximal_repeats_match_brute_force():
         assert got == wanted
 
 
+def test_equal_stretches_meet_as_one():
+    text = bytes(range(1, 61))
+    found = list(R._repeats_among([(b"x", text, 10 ** 12), (b"y", text[5:50] + b"z", 1)], 40))
+    assert sorted((size, stretch, start, parent is None) for _, size, parent, stretch, start, _ in found) == [
+        (45, b"x", 5, True), (45, b"y", 0, True), (60, b"x", 0, True)]
+
+
 def test_odd_rows_keep_their_columns(spark, odd_documents, no_documents):
     docs = odd_documents.withColumn("name", F.lit("own")).withColumn("k", F.lit(1))
     cut = R.drop_repeated_bytes(docs, index_bits=16)
