@@ -73,6 +73,37 @@ def test_maximal_repeats_match_brute_force():
         assert got == wanted
 
 
+def test_groups_give_all_occurrences(spark):
+    rng = random.Random(5)
+    part = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    a, b, c = part(50), part(30), part(60)
+    texts = [part(20) + a + part(20), part(9) + a + b + part(20), part(30) + a + b + part(7), c, c, part(5) + c[:45] + part(9)]
+    texts += [part(12) + rng.choice([a, b, c, a + c]) + part(12) for _ in range(20)] + [a + b] * 3
+    data = [t.encode() for t in texts]
+    table = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    repeats, copies = R.repeat_groups(table, "id", length=40, gram=8, index_bits=16)
+    stretch, size, parent, found = defaultdict(list), {}, {}, defaultdict(set)
+    for r in copies.collect():
+        stretch[bytes(r.stretch)] += zip(r.ks, r.starts)
+    rows = repeats.collect()
+    for r in rows:
+        size[r.repeat], parent[r.repeat] = r.length, r.parent
+    for r in rows:
+        up = r.repeat
+        while up is not None and r.stretch is not None:
+            found[up] |= {(k, start + r.start) for k, start in stretch[bytes(r.stretch)]}
+            up = parent[up]
+    places = lambda s: {(i, at) for i, d in enumerate(data) for at in range(len(d)) if d.startswith(s, at)}
+    assert size.keys() == found.keys()
+    for repeat, own in found.items():
+        k, at = min(own)
+        assert len(own) > 1 and own == places(data[k][at:at + size[repeat]])
+    # Every repeated string of 40 bytes lies in a group that occurs exactly where the string does.
+    inside = {frozenset((k, at + d) for k, at in own) for repeat, own in found.items() for d in range(size[repeat] - 39)}
+    repeated = {frozenset(w) for d in data for at in range(len(d) - 39) if len(w := places(d[at:at + 40])) > 1}
+    assert repeated and repeated <= inside
+
+
 def test_equal_stretches_meet_as_one():
     text = bytes(range(1, 61))
     found = list(R._repeats_among([(b"x", text, 10 ** 12), (b"y", text[5:50] + b"z", 1)], 40))
