@@ -97,11 +97,11 @@ def clean_table(raw: DataFrame, year: int = DEFAULT_YEAR, minimum: int = DEFAULT
 def cleaning_funnel(raw: DataFrame, year: int = DEFAULT_YEAR, minimum: int = DEFAULT_MINIMUM) -> DataFrame:
     """Per table with a measure column: distinct rows in, unparsed, after the year filter, after the minimum.
 
-    Rows are hash-partitioned once by table; the row de-duplication and the per-table
-    counts both reuse that partitioning, so the plan has a single shuffle.
+    Rows are de-duplicated by their full key, then counted per table with partial sums, so a
+    table that holds much of the input is spread over many tasks.
     """
     parsed = parsed_rows(raw, year).select(*ROW_KEY, "visitors_count", "visitors_year")
-    per_row = parsed.repartition(*TABLE_KEY).groupBy(*ROW_KEY).agg(
+    per_row = parsed.groupBy(*ROW_KEY).agg(
         F.any_value("visitors_count").alias("visitors_count"),
         F.any_value("visitors_year").alias("visitors_year"),
     )
@@ -129,7 +129,7 @@ def unparsed_text_census(raw: DataFrame, year: int = DEFAULT_YEAR, top: int = 20
 
 def header_variant_census(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """One row per distinct header array: tables and distinct rows using it, and how it binds."""
-    per_table = raw.select(*ROW_KEY, "header").repartition(*TABLE_KEY).groupBy(*TABLE_KEY).agg(
+    per_table = raw.select(*ROW_KEY, "header").groupBy(*TABLE_KEY).agg(
         F.any_value("header").alias("header"),
         F.count_distinct("row_idx").alias("n_rows"),
     )

@@ -20,6 +20,13 @@ def test_cleaning_runs_without_python_and_with_one_exchange(spark):
     assert plan.count("Exchange ") == 1
 
 
+def test_counts_per_table_are_summed_in_part_before_tables_meet(spark):
+    raw = read_table(spark, data_dir("sf0.01"), "raw_rows")
+    for count in (cleaning.cleaning_funnel, cleaning.header_variant_census):
+        dealt = [line for line in executed(count(raw)).splitlines() if "Exchange hashpartitioning(page_id" in line]
+        assert dealt and any("row_idx" in line for line in dealt) and not any("REPARTITION" in line for line in dealt)
+
+
 def test_scans_read_only_needed_columns(spark):
     from atrium.operators import regression
 
