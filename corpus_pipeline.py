@@ -19,7 +19,10 @@ from atrium.llm.staging import read_documents, stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier, learnt from the labelled ones, doesn't take for junk."""
+    """Documents that a classifier, learnt from the labelled ones, doesn't take for junk.
+
+    On held-out labels a bound of 0.7 rejects no more bad documents than 0.5, but loses a good one.
+    """
     return drop_low_quality(docs, read_documents(spark, sf_dir, "labels"), threshold=0.5)
 
 
