@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atrium.functions.text import blank_to_null, whole_number
+from atrium.session import path_exists
 from atrium.sources.tables import CITIES, MUSEUMS, nullable
 
 log = logging.getLogger(__name__)
@@ -168,12 +169,6 @@ class Warehouse:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-
     def init(self, seeds: dict[str, DataFrame] | None = None) -> list[str]:
         """Create each table only if absent, optionally seeded with existing rows.
 
@@ -182,7 +177,7 @@ class Warehouse:
         created = []
         for name, schema in self.TABLES.items():
             path = self.path(name)
-            if self._exists(path):
+            if path_exists(self.spark, path):
                 continue
             seed = (seeds or {}).get(name)
             if seed is None:
@@ -202,7 +197,7 @@ class Warehouse:
     def highest_id(self, name: str) -> int:
         """The highest id given in table ``name`` so far (0 for an empty table)."""
         path = self._marks(name)
-        if self._exists(path):
+        if path_exists(self.spark, path):
             top = self.spark.read.schema("highest_id bigint").parquet(path).agg(
                 F.max("highest_id").alias("m")).first()["m"]
             if top is not None:
@@ -219,7 +214,7 @@ class Warehouse:
         """One row per table and column in declared order, read from tables that exist."""
         rows = []
         for name, schema in self.TABLES.items():
-            if not self._exists(self.path(name)):
+            if not path_exists(self.spark, self.path(name)):
                 raise FileNotFoundError(self.path(name))
             for pos, f in enumerate(schema.fields):
                 rows.append((name, pos, f.name, f.dataType.simpleString(), f.nullable))

@@ -116,6 +116,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, *parts: str) -> bool:
+    """Whether the path that ``parts`` make up exists, on whatever file system it lies."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(*parts))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 _SHIPPED: set[str] = set()
 
 

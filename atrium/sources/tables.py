@@ -57,6 +57,12 @@ LOOKUP_ATTEMPTS = T.StructType([
     T.StructField("response", T.StringType()),
 ])
 
+LOOKUP_KEYS = T.StructType([
+    T.StructField("key_id", T.LongType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("country", T.StringType()),
+])
+
 ENRICHED_BATCHES = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("src_order", T.LongType()),
@@ -98,6 +104,7 @@ SCHEMAS = {
     "raw_rows": RAW_ROWS,
     "gazetteer": GAZETTEER,
     "lookup_attempts": LOOKUP_ATTEMPTS,
+    "lookup_keys": LOOKUP_KEYS,
     "enriched_batches": ENRICHED_BATCHES,
     "city_dim": CITIES,
     "museum_fact": MUSEUMS,

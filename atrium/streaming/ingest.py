@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atrium.operators import extraction
+from atrium.session import path_exists
 from atrium.streaming.source import landed_files
 from atrium.sources.tables import API_RESPONSES, nullable
 
@@ -27,7 +28,7 @@ VERSION = ["page_id", "fetched_at", "response_id"]
 
 def _versions(spark: SparkSession, out_dir: str, before_batch: int | None = None) -> DataFrame | None:
     path = os.path.join(out_dir, "versions")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     df = spark.read.parquet(path)
     if before_batch is not None:
@@ -35,12 +36,6 @@ def _versions(spark: SparkSession, out_dir: str, before_batch: int | None = None
     return df
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _latest_versions(versions: DataFrame) -> DataFrame:
     best = versions.groupBy("page_id").agg(F.max(F.struct("fetched_at", "response_id")).alias("v"))
     return best.select("page_id", F.col("v.fetched_at").alias("fetched_at"),
@@ -97,7 +92,7 @@ RECORDS_SCHEMA = T.StructType([
 def latest_compaction(spark: SparkSession, out_dir: str) -> tuple[str, int] | None:
     """Path and last batch of the newest finished compaction, if any."""
     root = os.path.join(out_dir, "compacted")
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return None
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("api_responses", "raw_rows", "gazetteer", "lookup_attempts", "enriched_batches", "city_dim",
-          "museum_fact", "place_rules")
+          "museum_fact", "place_rules", "lookup_keys")
 
 
 def data_dir(scale: str) -> str:
