@@ -10,7 +10,7 @@ A figure looks like ``2,825,000``, ``1.3 million``, ``2,5 million [in 2024]``,
   ``million`` (any case) a comma in the run is a decimal mark and the value is scaled by
   10^6; otherwise commas are thousands separators.  ``billion`` is not recognised.
 * The run must form a decimal number; the value is truncated toward zero, computed exactly
-  in decimal arithmetic so ``4.1 million`` gives 4100000.
+  from its digits so ``4.1 million`` gives 4100000.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from atrium.functions.text import ascii_digits, computed_once, strip_citations
 DEFAULT_YEAR = 2024
 _YEAR_IN_PARENS = r"(?U)\((\d{4})\)"
 _NUMBER_RUN = r"(?U)[\d,.]+"
+_WHOLE_AND_FRACTION = r"^(?=.*\d)(\d*)\.?(\d*)$"
 
 
 def clean_figure(c: Column | str) -> Column:
@@ -42,9 +43,10 @@ def count_of_clean(text: Column, year_col: Column, year: int = DEFAULT_YEAR) ->
     run = ascii_digits(F.regexp_extract(text, _NUMBER_RUN, 0))
     is_million = F.lower(text).contains("million")
     number_text = F.when(is_million, F.translate(run, ",", ".")).otherwise(F.translate(run, ",", ""))
-    value = F.when(run != "", number_text.try_cast("decimal(38,18)"))
-    scaled = F.when(is_million, value * F.lit(1000000)).otherwise(value)
-    return F.when(year_col == year, scaled.try_cast("bigint"))
+    # Cutting the text truncates exactly, however long the fraction; for millions the point moves by six digits.
+    whole, fraction = (F.regexp_extract(number_text, _WHOLE_AND_FRACTION, i) for i in (1, 2))
+    digits = F.when(is_million, F.concat(whole, F.rpad(fraction, 6, "0"))).otherwise(F.concat(F.lit("0"), whole))
+    return F.when((year_col == year) & number_text.rlike(_WHOLE_AND_FRACTION), digits.try_cast("bigint"))
 
 
 def report_year(c: Column | str, default_year: int = DEFAULT_YEAR) -> Column:

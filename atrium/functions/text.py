@@ -54,9 +54,13 @@ def ascii_digits(c: Column | str) -> Column:
 def strip_citations(c: Column | str) -> Column:
     """Drop numeric citation markers such as ``[12]`` anywhere, then trim Unicode white space.
 
-    Markers holding letters (``[a]``, ``[in 2024]``) stay.  The result is idempotent.
+    Markers holding letters (``[a]``, ``[in 2024]``) stay.  Markers that appear once others are gone, as in
+    ``[1[2]3]``, go too, so cleaning a cleaned text changes nothing.
     """
-    return unicode_trim(F.regexp_replace(_col(c), _CITATION, ""))
+    once = F.regexp_replace(_col(c), _CITATION, "")
+    brackets = F.length(once) - F.length(F.replace(once, F.lit("[")))
+    left = F.aggregate(F.sequence(F.lit(1), brackets), once, lambda text, _: F.regexp_replace(text, _CITATION, ""))
+    return unicode_trim(F.when(once.rlike(_CITATION), left).otherwise(once))
 
 
 def normalize_key(c: Column | str) -> Column:
@@ -90,8 +94,9 @@ def whole_number(c: Column | str, target: str = "bigint") -> Column:
     Outer white space is ignored; anything else (``'n/a'``, ``'NaN'``, ``'1.5'``, empty, NULL)
     gives NULL.
     """
-    dec = unicode_trim(c).try_cast("decimal(38,18)")
-    return F.when(dec == F.floor(dec), dec.try_cast(target))
+    text = unicode_trim(c)
+    dec = text.try_cast("decimal(38,18)")  # rounds a longer fraction, so its digits are tested as text
+    return F.when((dec == F.floor(dec)) & ~text.rlike(r"\.\d*[1-9]\d*$"), dec.try_cast(target))
 
 
 def computed_once(df, columns: dict[str, Column]):

@@ -17,6 +17,11 @@ FIGURES = [
     ("1,500,000 (2025)", None, 2025),
     ("Invalid Data", None, 2024),
     ("4.1 million", 4100000, 2024),
+    ("1999999.9999999999999999999", 1999999, 2024),
+    ("1.99999999999999999999999999 million", 1999999, 2024),
+    (".5 million", 500000, 2024),
+    (".", None, 2024),
+    ("99999999999999999999", None, 2024),
     ("1,200 million", 1200000, 2024),
     ("3,000,000[12]", 3000000, 2024),
     ("[1]2,000,000", 2000000, 2024),
@@ -56,7 +61,7 @@ def test_other_report_year(spark):
 @pytest.mark.parametrize("raw,cleaned", [
     ("Paris[1]", "Paris"), ("  Orlavik[3] ", "Orlavik"), ("Rome [a]", "Rome [a]"),
     ("X[in 2024]", "X[in 2024]"), ("\tOld Quarter, Orlavik ", "Old Quarter, Orlavik"),
-    ("A[٣]B", "AB"), ("", ""),
+    ("A[٣]B", "AB"), ("", ""), ("Paris[1[2]3]", "Paris"), ("[[[1]2]3] Rome [4", "Rome [4"), ("A[1[[2]]]", "A[1[]]"),
 ])
 def test_strip_citations(spark, raw, cleaned):
     row = spark.createDataFrame([(raw,)], "c string").select(strip_citations("c").alias("x")).first()
@@ -109,5 +114,6 @@ def test_layout_binds_roles(spark):
 
 
 def test_whole_number_rejects_tiny_fractions(spark):
-    df = spark.createDataFrame([("2000000.0000001",), ("7.000",)], "s string")
-    assert [r["v"] for r in df.select(whole_number("s").alias("v")).collect()] == [None, 7]
+    df = spark.createDataFrame([("2000000.0000001",), ("7.000",), ("1.0000000000000000001",),
+                                ("2e6",), ("-3.", )], "s string")
+    assert [r["v"] for r in df.select(whole_number("s").alias("v")).collect()] == [None, 7, None, 2000000, -3]
