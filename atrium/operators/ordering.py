@@ -24,16 +24,22 @@ def _sort_cols(order: list[Column | str]) -> list[Column]:
 def with_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
     """``df`` with a 1-based ``name`` column following ``order`` (which should be total)."""
     checkpoint_root(df.sparkSession)
-    ordered = (df.orderBy(*_sort_cols(order))
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mono", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
-    per_part = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mono").alias("_first"))
+    return numbered(with_places(df.orderBy(*_sort_cols(order))).checkpoint(eager=True), name)
+
+
+def with_places(df: DataFrame) -> DataFrame:
+    """``df`` with each row's partition and place, for :func:`numbered` once the rows are stored."""
+    return df.withColumns({"_pid": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
+
+
+def numbered(stored: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """Number stored rows (see :func:`with_places`) from ``first`` without gaps, in their order."""
+    per_part = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     # One row per partition of the sorted data: a size bound that does not grow with rows.
-    joined = ordered.join(F.broadcast(offsets.select("_pid", "_first", "_offset")), "_pid")
-    pos = (F.col("_offset") + (F.col("_mono") - F.col("_first")) + 1).cast("bigint")
+    joined = stored.join(F.broadcast(offsets.select("_pid", "_first", "_offset")), "_pid")
+    pos = (F.col("_offset") + (F.col("_mono") - F.col("_first")) + first).cast("bigint")
     return joined.withColumn(name, pos).drop("_pid", "_mono", "_first", "_offset")
 
 

@@ -14,18 +14,24 @@ keeps the rules itself:
   the append all see one materialised result, and a rerun or a restart after a stop adds nothing
   twice: both deltas are anti-joins against what the tables already hold.
 
-New ids are ``highest id + 1 + monotonically_increasing_id()`` over the staged delta:
-unique, above every existing id, and computed without a global sort.  The highest id given
-so far is kept as a small high-water-mark record per table (``_ids/<table>``), written
-after a delta is staged and before it is appended, so a stopped load can leave a gap in
-the ids but never hand one out twice; a table without marks is scanned once for its
-largest id.  The marks assume the tables are only written through this class.
+New ids follow the highest id given so far without gaps: a staged delta is numbered from its
+row counts per partition, without a global sort.  The highest id is kept as a small
+high-water-mark record per table (``_ids/<table>``), written after a delta is staged and before it
+is appended, so a stopped load can leave a gap in the ids but never hand one out twice; a table
+without marks is scanned once for its largest id.
+
+Facts are stored by year, and a load reads only the years that its rows name.
+
+Tables can also be replaced as a whole (:meth:`Warehouse.replace`): new contents are written beside
+the old ones and count from the moment they are complete, so a stopped run leaves the old tables whole.
+All this assumes one writer at a time, and that the tables are only written through this class.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -34,12 +40,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atrium.functions.text import blank_to_null, whole_number
+from atrium.operators.ordering import numbered, with_places
 from atrium.session import path_exists
 from atrium.sources.tables import CITIES, MUSEUMS, nullable
 
 log = logging.getLogger(__name__)
 
 LOAD_ORDER = ("batch_id", "src_order")
+# A load that names more years than this reads all facts.
+MOST_YEARS = 1000
 REQUIRED_FIELDS = ("name", "city", "country", "visitors_count", "visitors_year")
 
 
@@ -75,11 +84,11 @@ def rejection_reason() -> Column:
     return expr
 
 
-def validate(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows with ``reason``)."""
+def validate(typed: DataFrame, key: tuple[str, ...] = LOAD_ORDER) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, rejected rows as their ``key`` and ``reason``)."""
     reasoned = typed.withColumn("reason", rejection_reason())
     valid = reasoned.filter(F.col("reason").isNull()).drop("reason")
-    rejected = reasoned.filter(F.col("reason").isNotNull()).select("batch_id", "src_order", "reason")
+    rejected = reasoned.filter(F.col("reason").isNotNull()).select(*key, "reason")
     return valid, rejected
 
 
@@ -126,16 +135,6 @@ def new_facts(valid: DataFrame, cities: DataFrame, museums: DataFrame,
                         F.col("country").alias("city_country"), "city_id")
 
 
-def with_new_ids(delta: DataFrame, start: int, id_col: str = "id") -> DataFrame:
-    """Give each row of a delta an id of at least ``start``.
-
-    ``monotonically_increasing_id`` is unique per partition (the partition index is in its
-    upper bits), so ids are unique however rows are spread; they are fixed by writing the
-    delta once before anything reads them twice.
-    """
-    return delta.select((F.lit(start) + F.monotonically_increasing_id()).alias(id_col), *delta.columns)
-
-
 @dataclass
 class LoadResult:
     """What one load read, rejected and added; the DataFrames read staged files."""
@@ -161,14 +160,40 @@ class Warehouse:
     """``cities`` and ``museums`` Parquet tables below ``root``, plus staging and quarantine."""
 
     TABLES = {"cities": CITIES, "museums": MUSEUMS}
+    STORED_BY = {"museums": ["visitors_year"]}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
     def path(self, name: str) -> str:
+        """Where the table's current contents lie: in the newest complete replacement that holds it, else below the root."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        pattern = hadoop.Path(os.path.join(self.root, "_replaced", "*", "COMPLETE"))
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        for folder in sorted((status.getPath().getParent().getName() for status in found), reverse=True):
+            if path_exists(self.spark, self.root, "_replaced", folder, name):
+                return os.path.join(self.root, "_replaced", folder, name)
         return os.path.join(self.root, name)
 
+    def _write(self, df: DataFrame, name: str, path: str, mode: str = "errorifexists") -> None:
+        schema = self.TABLES.get(name, df.schema)
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        by = self.STORED_BY.get(name, [])
+        # Gather each year's rows, or a file would be written per task and year.
+        (rows.hint("rebalance", *map(F.col, by)) if by else rows).write.mode(mode).partitionBy(*by).parquet(path)
+
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        """Store new contents of whole tables, all of them taking effect at once.
+
+        Other names than those of :attr:`TABLES` are stored beside them.  Earlier contents are kept.
+        """
+        folder = os.path.join(self.root, "_replaced", f"{time.time_ns():020d}")
+        for name, df in tables.items():
+            self._write(df, name, os.path.join(folder, name))
+        done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "COMPLETE"))
+        done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(done).close()
+
     def init(self, seeds: dict[str, DataFrame] | None = None) -> list[str]:
         """Create each table only if absent, optionally seeded with existing rows.
 
@@ -176,14 +201,12 @@ class Warehouse:
         """
         created = []
         for name, schema in self.TABLES.items():
-            path = self.path(name)
-            if path_exists(self.spark, path):
+            if path_exists(self.spark, self.path(name)):
                 continue
             seed = (seeds or {}).get(name)
             if seed is None:
                 seed = self.spark.createDataFrame([], nullable(schema))
-            seed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode(
-                "errorifexists").parquet(path)
+            self._write(seed, name, self.path(name))
             created.append(name)
         return created
 
@@ -208,7 +231,10 @@ class Warehouse:
         return top
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(nullable(self.TABLES[name])).parquet(self.path(name))
+        read = self.spark.read
+        if name not in self.TABLES:
+            return read.parquet(self.path(name))
+        return read.schema(nullable(self.TABLES[name])).parquet(self.path(name)).select(*self.TABLES[name].fieldNames())
 
     def schema_listing(self) -> DataFrame:
         """One row per table and column in declared order, read from tables that exist."""
@@ -232,36 +258,38 @@ class Warehouse:
         if top is None:
             return
         self._mark(name, top)
-        self._append(staged, name)
+        self._write(staged, name, self.path(name), "append")
 
-    def _append(self, staged: DataFrame, name: str) -> None:
-        schema = self.TABLES[name]
-        staged.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(
-            self.path(name))
+    def _stage_with_ids(self, delta: DataFrame, name: str, run: str) -> DataFrame:
+        """The delta, staged, with ids that follow the highest one of table ``name``."""
+        first = self.highest_id(name) + 1
+        numbers = numbered(self._stage(with_places(delta), f"new_{name}", run), "id", first)
+        return numbers.select("id", *delta.columns)
 
     def prepare(self, landed: DataFrame, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Type and validate landed rows once: (typed, valid, rejected), all read from staged files.
-
-        The quarantine (rejected rows with their reason) is written below the run folder.
-        """
-        typed = self._stage(read_enriched_batches(landed), "typed", run)
-        valid, rejected = validate(typed)
+        """Type and validate landed rows once: (typed, valid, rejected), all read from staged files."""
+        return self.prepare_typed(read_enriched_batches(landed), run)
+
+    def prepare_typed(self, rows: DataFrame, run: str,
+                      key: tuple[str, ...] = LOAD_ORDER) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Validate typed rows once; the quarantine (rejected rows with their reason) is written below the run folder."""
+        typed = self._stage(rows, "typed", run)
+        valid, rejected = validate(typed, key)
         return typed, valid, self._stage(rejected, "quarantine", run)
 
     def load_cities(self, valid: DataFrame, run: str, order: tuple[str, ...] = LOAD_ORDER) -> DataFrame:
         """Append the unseen cities of ``valid``; returns the appended rows (staged)."""
-        cities = self.table("cities")
-        start = self.highest_id("cities") + 1
-        delta = self._stage(with_new_ids(new_city_keys(valid, cities, order), start), "new_cities", run)
+        delta = self._stage_with_ids(new_city_keys(valid, self.table("cities"), order), "cities", run)
         self._claim_and_append(delta, "cities")
         return delta
 
     def load_facts(self, valid: DataFrame, run: str, order: tuple[str, ...] = LOAD_ORDER) -> DataFrame:
         """Append the unseen facts of ``valid`` (its cities must be loaded); returns them (staged)."""
-        cities = self.table("cities")
+        years = [r[0] for r in valid.select("visitors_year").distinct().limit(MOST_YEARS + 1).collect()]
         museums = self.table("museums")
-        start = self.highest_id("museums") + 1
-        delta = self._stage(with_new_ids(new_facts(valid, cities, museums, order), start), "new_facts", run)
+        if len(years) <= MOST_YEARS:
+            museums = museums.filter(F.col("visitors_year").isin(years))
+        delta = self._stage_with_ids(new_facts(valid, self.table("cities"), museums, order), "museums", run)
         self._claim_and_append(delta, "museums")
         return delta
 
@@ -271,7 +299,12 @@ class Warehouse:
         ``run`` names the folder of this load's staged deltas and quarantine; every staged
         file set gets a fresh folder, so nothing earlier is overwritten.
         """
-        typed, valid, rejected = self.prepare(landed, run)
+        return self.load_typed(read_enriched_batches(landed), run, order)
+
+    def load_typed(self, rows: DataFrame, run: str, order: tuple[str, ...] = LOAD_ORDER,
+                   key: tuple[str, ...] = LOAD_ORDER) -> LoadResult:
+        """The same for rows that are typed already; ``key`` names a rejected row."""
+        typed, valid, rejected = self.prepare_typed(rows, run, key)
         cities_delta = self.load_cities(valid, run, order)
         facts_delta = self.load_facts(valid, run, order)
         counts = typed.agg(F.count(F.lit(1)).alias("n"),

@@ -20,16 +20,18 @@ from pyspark.sql import types as T
 from atrium.functions.quantity import DEFAULT_YEAR
 from atrium.operators import cleaning, enrichment, extraction, regression
 from atrium.operators.cleaning import DEFAULT_MINIMUM
-from atrium.operators.ordering import with_position
 from atrium.operators.warehouse import LOAD_ORDER, LoadResult, Warehouse
 from atrium.session import materialize
-from atrium.sources.csv import write_enriched_csv
+from atrium.sources.csv import read_enriched_csv, write_enriched_csv
 
 log = logging.getLogger(__name__)
 
 ENRICHED_COLUMNS = ["page_id", "table_idx", "row_idx", "name", "city", "country", "visitors_count",
                     "visitors_year", "population"]
 
+# The rows' order in the written CSV folder, by which the load takes a museum's first row.
+CSV_ORDER = ("page_id", "table_idx", "row_idx")
+
 SAVED_MODEL = T.StructType([
     T.StructField("slope", T.DoubleType()),
     T.StructField("intercept", T.DoubleType()),
@@ -74,7 +76,7 @@ def extract_enrich_job(responses: DataFrame, gazetteer: DataFrame, rules: DataFr
                              os.path.join(out_dir, "enriched"))
     enriched = enrichment.nullify_failures(enriched_status).select(*ENRICHED_COLUMNS)
     csv_path = os.path.join(out_dir, "enriched_csv")
-    write_enriched_csv(enriched, csv_path)
+    write_enriched_csv(enriched, csv_path, CSV_ORDER)
     funnel = cleaning.cleaning_funnel(records, year, minimum)
     summary = enrichment.enrichment_summary(enriched_status)
     totals = funnel.agg(*[F.sum(c).alias(c) for c in ("rows_in", "rows_unparsed", "rows_after_year",
@@ -94,6 +96,14 @@ def warehouse_load_job(spark: SparkSession, landed: DataFrame, warehouse_root: s
     return wh.load(landed, run, order)
 
 
+def load_written_csv_job(spark: SparkSession, csv_path: str, warehouse_root: str,
+                         seeds: dict[str, DataFrame] | None = None, run: str = "load-csv") -> LoadResult:
+    """Load a CSV folder that :func:`extract_enrich_job` wrote, seeing nothing but that folder and the warehouse."""
+    wh = Warehouse(spark, warehouse_root)
+    wh.init(seeds)
+    return wh.load_typed(read_enriched_csv(spark, csv_path, CSV_ORDER), run, CSV_ORDER, CSV_ORDER)
+
+
 @dataclass
 class TrainResult:
     result: DataFrame
@@ -158,30 +168,15 @@ def evaluate_model_job(museums: DataFrame, cities: DataFrame, model_path: str, o
                           "n_rows", "r2", "mae", "mse", "rmse")
 
 
-def enriched_as_landed(enriched: DataFrame, batch_id: int) -> DataFrame:
-    """The enriched table as one landed batch: text columns and a src_order in row-key order."""
-    positioned = with_position(enriched, ["page_id", "table_idx", "row_idx"], "_pos")
-    return positioned.select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        (F.col("_pos") - 1).cast("bigint").alias("src_order"),
-        "name", "city", "country",
-        F.col("visitors_count").cast("string").alias("visitors_count"),
-        F.col("visitors_year").cast("string").alias("visitors_year"),
-        F.col("population").cast("string").alias("population"),
-        F.current_timestamp().alias("landed_at"),
-    )
-
-
 def end_to_end_job(spark: SparkSession, responses: DataFrame, gazetteer: DataFrame, rules: DataFrame,
-                   cities: DataFrame, museums: DataFrame, out_dir: str, batch_id: int = 0) -> DataFrame:
-    """Extraction and enrichment, then the warehouse load, then training, in that order.
+                   cities: DataFrame, museums: DataFrame, out_dir: str) -> DataFrame:
+    """Extraction and enrichment, then the load of the written CSV folder, then training, in that order.
 
     Returns one summary row of the three stages.
     """
     extract = extract_enrich_job(responses, gazetteer, rules, os.path.join(out_dir, "extract"))
-    landed = enriched_as_landed(extract.enriched, batch_id)
-    load = warehouse_load_job(spark, landed, os.path.join(out_dir, "warehouse"),
-                              {"cities": cities, "museums": museums}, run=f"batch-{batch_id}")
+    load = load_written_csv_job(spark, extract.csv_path, os.path.join(out_dir, "warehouse"),
+                                {"cities": cities, "museums": museums})
     wh = Warehouse(spark, os.path.join(out_dir, "warehouse"))
     train = train_model_job(wh.table("museums"), wh.table("cities"), os.path.join(out_dir, "train"))
     t = train.result.first()

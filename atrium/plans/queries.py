@@ -321,6 +321,15 @@ def warehouse_load_job(spark: SparkSession, root: str) -> DataFrame:
     return result.new_facts
 
 
+def load_written_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Museums added by loading the CSV folder that the extraction wrote, as a stage of its own."""
+    out = new_work_dir(spark, "load-csv")
+    extract = jobs.extract_enrich_job(_responses(spark, root), _gazetteer(spark, root), _rules(spark, root),
+                                      os.path.join(out, "extract"))
+    seeds = {"cities": _cities(spark, root), "museums": _museums(spark, root)}
+    return jobs.load_written_csv_job(spark, extract.csv_path, os.path.join(out, "warehouse"), seeds).new_facts
+
+
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """What one load read, rejected and added."""
     wh = _seeded_warehouse(spark, root, "warehouse-report")
