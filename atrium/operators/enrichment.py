@@ -15,7 +15,8 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atrium.functions.text import normalize_key, split_compound
+from atrium.functions.text import computed_once, normalize_key, split_compound, strip_citations
+from atrium.operators.headers import ROW_KEY, header_names
 from atrium.session import materialize
 
 OK = "OK"
@@ -170,6 +171,18 @@ def enrich_population(cleaned: DataFrame, rules: DataFrame, gazetteer: DataFrame
     return attach_population(cleaned, resolve_keys(distinct_place_keys(cleaned), rules, gazetteer))
 
 
+def enrich_extracted_tables(raw: DataFrame, rules: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Every row of every extracted table with its city, country, population and status; no row is filtered out.
+
+    City and country are the leftmost columns of exactly these names.  A table without one, or a row that ends
+    before it, has a NULL there and the status ``MISSING``.
+    """
+    named = computed_once(raw, {"_names": header_names("header")})
+    city, country = (F.get(F.col("cells"), (F.array_position("_names", role) - 1).cast("int")) for role in PLACE_KEY)
+    rows = named.select(*ROW_KEY, strip_citations(city).alias("city"), country.alias("country")).distinct()
+    return enrich_population(rows, rules, gazetteer)
+
+
 def nullify_failures(enriched: DataFrame) -> DataFrame:
     """Drop the status; population stays only where the status is ``OK``."""
     cols = [c for c in enriched.columns if c not in ("population", "status")]

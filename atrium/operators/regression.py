@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -244,6 +247,43 @@ def predict(features: DataFrame, model: LinearModel | None) -> DataFrame:
     ).withColumn("predicted_rounded", F.bround("predicted", 0).cast("bigint"))
 
 
+def leave_group_out_score(features: DataFrame, group: str) -> DataFrame:
+    """Score, for each group, the model fitted on all other groups: group, n_train, n_test, slope, intercept, mae, r2.
+
+    The sums of all rows less a group's own are those of the others, so one pass gives every fit.  Sums are whole
+    numbers of 38 digits and fits are worked out from them exactly, hence nothing is lost by the subtraction.
+    Below two training rows there is no fit and no score; r2 is about the group's own mean, as in :func:`score_r2`.
+    """
+    x, y = (F.col(c).cast("decimal(19,0)") for c in ("population", "visitors_count"))
+    names = ["n", "x", "y", "xx", "xy"]
+    sums = materialize(features.groupBy(group).agg(F.count("*").cast("decimal(38,0)").alias("n"), *[
+        F.sum(v).cast("decimal(38,0)").alias(c) for c, v in zip(names[1:], (x, y, x * x, x * y))]))
+    total = [int(v or 0) for v in sums.agg(*[F.sum(c) for c in names]).first()]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits = []
+            for own in zip(*(batch.column(c).to_pylist() for c in names)):
+                n, sx, sy, sxx, sxy = (t - int(v) for t, v in zip(total, own))
+                spread = n * sxx - sx * sx
+                slope = Fraction(n * sxy - sx * sy, spread) if spread else Fraction(0)
+                fits.append((n, float(slope), float((sy - slope * sx) / n)) if n >= 2 else (n, None, None))
+            columns = [pa.array(c, t) for c, t in zip(zip(*fits), (pa.int64(), pa.float64(), pa.float64()))]
+            if fits:
+                yield pa.record_batch([batch.column("g"), *columns], names=["g", "n_train", "slope", "intercept"])
+
+    fits = sums.withColumnRenamed(group, "g").mapInArrow(
+        fit, f"g {features.schema[group].dataType.simpleString()}, n_train bigint, slope double, intercept double")
+    actual = F.col("visitors_count").cast("double")
+    error = actual - (F.col("slope") * F.col("population") + F.col("intercept"))
+    scored = features.join(fits, F.col(group).eqNullSafe(F.col("g"))).groupBy(group, "n_train", "slope", "intercept").agg(
+        F.count("*").alias("n_test"), F.avg(F.abs(error)).alias("mae"), F.sum(error * error).alias("_sse"),
+        (F.var_pop(actual) * F.count("*")).alias("_sst"))
+    r2 = (F.when((F.col("n_test") < 2) | F.col("slope").isNull(), F.lit(None).cast("double"))
+          .when(F.col("_sst") == 0, F.when(F.col("_sse") == 0, 1.0).otherwise(0.0)).otherwise(1 - F.col("_sse") / F.col("_sst")))
+    return scored.select(group, "n_train", "n_test", "slope", "intercept", "mae", r2.alias("r2"))
+
+
 def residuals(predicted: DataFrame) -> DataFrame:
     """(id, predicted, residual = actual - predicted)."""
     return predicted.select("id", "predicted", (F.col("actual") - F.col("predicted")).alias("residual"))

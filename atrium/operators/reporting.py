@@ -51,6 +51,23 @@ def top_museums_by_visitors(museums: DataFrame, cities: DataFrame, k: int = 10)
                                                  "city_name")
 
 
+def museum_city_year_history(museums: DataFrame, cities: DataFrame, years: tuple[int, ...] = (2022, 2023, 2024)) -> DataFrame:
+    """Each museum (city_id, name) with its city and its counts of ``years`` side by side; other years in ``other_years``.
+
+    Of several rows for one year, the smallest id counts.  Museums without a stored city appear too.
+    """
+    key = ["city_id", "name"]
+    yearly = museums.groupBy(*key, "visitors_year").agg(F.min(F.struct("id", "visitors_count")).alias("f")).select(
+        *key, "visitors_year", F.col("f.visitors_count").alias("visitors_count"))
+    other = F.when(~F.col("visitors_year").isin(*years), F.struct("visitors_year", "visitors_count"))
+    wide = yearly.groupBy(*key).agg(
+        *[F.max(F.when(F.col("visitors_year") == y, F.col("visitors_count"))).alias(f"visitors_{y}") for y in years],
+        F.array_sort(F.collect_list(other)).alias("other_years"))
+    places = cities.select(F.col("id").alias("city_id"), F.col("name").alias("city_name"), "country")
+    return wide.join(places, "city_id", "left").select(
+        *key, "city_name", "country", *[f"visitors_{y}" for y in years], "other_years")
+
+
 def museum_year_change(museums: DataFrame) -> DataFrame:
     """Each museum-year count beside the same museum's count one year earlier."""
     one = museums.groupBy("city_id", "name", "visitors_year").agg(

@@ -247,7 +247,8 @@ class Warehouse:
         return self.spark.createDataFrame(
             rows, "table_name string, position int, column_name string, data_type string, nullable boolean")
 
-    def _stage(self, df: DataFrame, label: str, run: str) -> DataFrame:
+    def stage(self, df: DataFrame, label: str, run: str) -> DataFrame:
+        """Write ``df`` below the folder of ``run`` and read it back."""
         path = os.path.join(self.root, "_staging", run, f"{label}-{uuid.uuid4().hex[:12]}")
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
@@ -263,7 +264,7 @@ class Warehouse:
     def _stage_with_ids(self, delta: DataFrame, name: str, run: str) -> DataFrame:
         """The delta, staged, with ids that follow the highest one of table ``name``."""
         first = self.highest_id(name) + 1
-        numbers = numbered(self._stage(with_places(delta), f"new_{name}", run), "id", first)
+        numbers = numbered(self.stage(with_places(delta), f"new_{name}", run), "id", first)
         return numbers.select("id", *delta.columns)
 
     def prepare(self, landed: DataFrame, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -273,9 +274,9 @@ class Warehouse:
     def prepare_typed(self, rows: DataFrame, run: str,
                       key: tuple[str, ...] = LOAD_ORDER) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Validate typed rows once; the quarantine (rejected rows with their reason) is written below the run folder."""
-        typed = self._stage(rows, "typed", run)
+        typed = self.stage(rows, "typed", run)
         valid, rejected = validate(typed, key)
-        return typed, valid, self._stage(rejected, "quarantine", run)
+        return typed, valid, self.stage(rejected, "quarantine", run)
 
     def load_cities(self, valid: DataFrame, run: str, order: tuple[str, ...] = LOAD_ORDER) -> DataFrame:
         """Append the unseen cities of ``valid``; returns the appended rows (staged)."""

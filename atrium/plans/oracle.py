@@ -627,7 +627,126 @@ SELECT city_id, visitors_year, {_norm_key('name')} AS name_key, count(*) AS n_fa
 FROM museum_fact GROUP BY 1, 2, 3 HAVING count(DISTINCT name) >= 2
 """
 
+_METRO_PLACES = f"""
+keyed AS (
+  SELECT {_norm_key('name')} AS nk, {_norm_key('country')} AS ck, geo_id, latitude AS lat, longitude AS lon, population, feature_code
+  FROM gazetteer WHERE population > 0),
+centres AS (SELECT * FROM keyed QUALIFY row_number() OVER (PARTITION BY nk, ck ORDER BY population DESC, geo_id) = 1),
+places AS (SELECT * FROM keyed WHERE feature_code NOT IN ('PPLX', 'ADM2')
+           QUALIFY row_number() OVER (PARTITION BY nk, ck ORDER BY population DESC, geo_id) = 1),
+cities AS (SELECT id, {_norm_key('name')} AS nk, {_norm_key('country')} AS ck FROM city_dim),
+areas AS (
+  SELECT c.id, count(p.nk) AS n_neighbours, any_value(m.population) + coalesce(sum(p.population), 0) AS metro_population
+  FROM cities c LEFT JOIN centres m USING (nk, ck)
+  LEFT JOIN places p ON (p.nk <> m.nk OR p.ck <> m.ck) AND 2 * 6371 * asin(least(1, sqrt(
+    sin(radians(p.lat - m.lat) / 2) ** 2 + cos(radians(p.lat)) * cos(radians(m.lat)) * sin(radians(p.lon - m.lon) / 2) ** 2))) <= 50
+  GROUP BY c.id)"""
+
+METRO_AREA_POPULATION_SQL = f"WITH {_METRO_PLACES} SELECT id, n_neighbours, CAST(metro_population AS BIGINT) FROM areas"
+
+METRO_MODEL_JOB_SQL = f"""
+WITH {_METRO_PLACES},
+features AS (
+  SELECT m.visitors_count::DOUBLE AS y, c.population::DOUBLE AS city, a.metro_population::DOUBLE AS metro
+  FROM museum_fact m JOIN city_dim c ON m.city_id = c.id JOIN areas a ON a.id = c.id
+  WHERE c.population IS NOT NULL AND a.metro_population IS NOT NULL),
+both_ AS (SELECT 'city' AS predictor, city AS x, y FROM features UNION ALL SELECT 'metro', metro, y FROM features),
+fits AS (SELECT predictor, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, regr_r2(y, x) AS r2
+         FROM both_ GROUP BY predictor HAVING count(*) >= 2)
+SELECT predictor, n, any_value(slope), any_value(intercept), any_value(r2), avg(abs(y - slope * x - intercept))
+FROM both_ JOIN fits USING (predictor) GROUP BY predictor, n
+"""
+
+WAREHOUSE_REPAIR_JOB_SQL = """
+WITH cities AS (
+  SELECT country, name, min(id) AS id, arg_min(population, id) FILTER (WHERE population IS NOT NULL) AS population
+  FROM city_dim GROUP BY country, name),
+moved AS (
+  SELECT m.id, m.name, m.visitors_count, m.visitors_year, c.id AS city_id, c.population
+  FROM museum_fact m JOIN city_dim d ON d.id = m.city_id JOIN cities c ON c.country = d.country AND c.name = d.name)
+SELECT * FROM moved QUALIFY row_number() OVER (PARTITION BY city_id, visitors_year, name ORDER BY id) = 1
+"""
+
+# The lookup of other place keys than those of the cleaned rows.
+_STORED_KEYS = "SELECT DISTINCT name AS city, country FROM city_dim WHERE population IS NULL"
+CITY_POPULATION_BACKFILL_JOB_SQL = f"""
+SELECT d.id, d.name, d.country, r.population, r.status
+FROM city_dim d JOIN ({_RESOLVED.replace(DISTINCT_PLACE_KEYS_SQL, _STORED_KEYS)}) r ON r.city = d.name AND r.country = d.country
+WHERE d.population IS NULL
+"""
+
+_TABLE_NAMES = f"list_transform(header, lambda h: {_norm_header('h')})"
+_TABLE_PLACES = f"""
+SELECT DISTINCT page_id, table_idx, row_idx, {_strip_citations(f"cells[list_position({_TABLE_NAMES}, 'city')]")} AS city,
+       cells[list_position({_TABLE_NAMES}, 'country')] AS country
+FROM raw_rows
+"""
+_TABLE_KEYS = f"SELECT DISTINCT city, country FROM ({_TABLE_PLACES}) WHERE city IS NOT NULL AND country IS NOT NULL"
+ENRICH_EXTRACTED_TABLES_SQL = f"""
+SELECT t.*, r.population, coalesce(r.status, 'MISSING') AS status
+FROM ({_TABLE_PLACES}) t LEFT JOIN ({_RESOLVED.replace(DISTINCT_PLACE_KEYS_SQL, _TABLE_KEYS)}) r
+ON r.city = t.city AND r.country = t.country
+"""
+
+ATTENDANCE_HISTORY_JOB_SQL = f"""
+WITH counting AS (
+  SELECT * FROM ({_VALID})
+  QUALIFY row_number() OVER (PARTITION BY name, city, country, visitors_year, landed_at ORDER BY batch_id DESC, src_order DESC) = 1),
+starts AS (
+  SELECT * FROM counting QUALIFY visitors_count IS DISTINCT FROM
+    lag(visitors_count) OVER (PARTITION BY name, city, country, visitors_year ORDER BY landed_at))
+SELECT name, city, country, visitors_year, row_number() OVER w AS version, visitors_count, landed_at AS valid_from,
+       lead(landed_at) OVER w AS valid_to
+FROM starts WINDOW w AS (PARTITION BY name, city, country, visitors_year ORDER BY landed_at)
+"""
+
+LEAVE_COUNTRY_OUT_SCORE_SQL = """
+WITH f AS (SELECT c.country, c.population::DOUBLE AS x, m.visitors_count::DOUBLE AS y
+           FROM museum_fact m JOIN city_dim c ON c.id = m.city_id WHERE c.population IS NOT NULL),
+fits AS (
+  SELECT k.country, count(f.x) AS n_train, CASE WHEN var_pop(f.x) = 0 THEN 0 ELSE covar_pop(f.y, f.x) / var_pop(f.x) END AS slope,
+         avg(f.y) - CASE WHEN var_pop(f.x) = 0 THEN 0 ELSE covar_pop(f.y, f.x) / var_pop(f.x) END * avg(f.x) AS intercept
+  FROM (SELECT DISTINCT country FROM f) k LEFT JOIN f ON f.country <> k.country GROUP BY k.country)
+SELECT country, n_train, count(*) AS n_test, slope, intercept, avg(abs(y - slope * x - intercept)) AS mae,
+       CASE WHEN count(*) < 2 THEN NULL WHEN var_pop(y) = 0 THEN CASE WHEN sum((y - slope * x - intercept) ** 2) = 0 THEN 1 ELSE 0 END
+            ELSE 1 - sum((y - slope * x - intercept) ** 2) / (var_pop(y) * count(*)) END AS r2
+FROM f JOIN fits USING (country) GROUP BY country, n_train, slope, intercept
+"""
+
+MUSEUM_CITY_YEAR_HISTORY_SQL = """
+WITH yearly AS (SELECT city_id, name, visitors_year AS y, arg_min(visitors_count, id) AS n FROM museum_fact GROUP BY ALL)
+SELECT h.city_id, h.name, any_value(c.name), any_value(c.country), max(n) FILTER (WHERE y = 2022), max(n) FILTER (WHERE y = 2023),
+       max(n) FILTER (WHERE y = 2024), coalesce(list((y, n) ORDER BY y) FILTER (WHERE y NOT IN (2022, 2023, 2024)), [])
+FROM yearly h LEFT JOIN city_dim c ON c.id = h.city_id GROUP BY h.city_id, h.name
+"""
+
+_CELL_TEXTS = ", ".join(f"coalesce({_strip_citations(f'cells[{p} + 1]')}, '') AS {c}" for p, c in (("np", "name"), ("cp", "city"), ("kp", "country")))
+_LISTED = f"""
+SELECT page_id, table_idx, row_idx, r.fetched_at, visitors_count, {_CELL_TEXTS}
+FROM ({_parsed_sql()}) JOIN (SELECT DISTINCT page_id, table_idx, row_idx, fetched_at FROM raw_rows) r USING (page_id, table_idx, row_idx)
+WHERE visitors_count IS NOT NULL
+"""
+_NEWEST_LISTINGS = f"""
+SELECT lower(name) AS name_key, lower(city) AS city_key, lower(country) AS country_key,
+       max((fetched_at, page_id, table_idx, row_idx, name, city, country, visitors_count)) AS newest,
+       count(DISTINCT page_id) AS n_pages, min(visitors_count) AS min_count, max(visitors_count) AS max_count
+FROM ({_LISTED}) WHERE name <> '' GROUP BY ALL
+"""
+ATTENDANCE_MASTER_LIST_JOB_SQL = f"""
+SELECT newest[5] AS name, newest[6] AS city, newest[7] AS country, newest[8] AS visitors_count, n_pages, min_count, max_count
+FROM ({_NEWEST_LISTINGS}) WHERE newest[8] > 1250000
+"""
+
 ORACLE_SQL = {
+    "warehouse_repair_job": WAREHOUSE_REPAIR_JOB_SQL,
+    "city_population_backfill_job": CITY_POPULATION_BACKFILL_JOB_SQL,
+    "enrich_extracted_tables": ENRICH_EXTRACTED_TABLES_SQL,
+    "attendance_history_job": ATTENDANCE_HISTORY_JOB_SQL,
+    "leave_country_out_score": LEAVE_COUNTRY_OUT_SCORE_SQL,
+    "museum_city_year_history": MUSEUM_CITY_YEAR_HISTORY_SQL,
+    "attendance_master_list_job": ATTENDANCE_MASTER_LIST_JOB_SQL,
+    "metro_area_population": METRO_AREA_POPULATION_SQL,
+    "metro_model_job": METRO_MODEL_JOB_SQL,
     "normalize_headers": NORMALIZE_HEADERS_SQL,
     "resolve_measure_column": RESOLVE_MEASURE_COLUMN_SQL,
     "select_canonical_columns": SELECT_CANONICAL_COLUMNS_SQL,

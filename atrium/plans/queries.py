@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.functions.grades import grade_r2 as grade_r2_expr
-from atrium.operators import cleaning, enrichment, extraction, headers, lookups, regression, reporting
+from atrium.operators import (cleaning, directory, enrichment, extraction, headers, lookups, metro, regression, reporting,
+                              upkeep)
 from atrium.operators import warehouse as wh_ops
+from atrium.operators.history import AttendanceHistory
 from atrium.operators.warehouse import Warehouse
 from atrium.plans import jobs
-from atrium.session import new_work_dir, spread
+from atrium.session import materialize, new_work_dir, spread
 from atrium.sources.csv import read_enriched_csv, write_enriched_csv
 from atrium.sources.tables import read_table
 
@@ -88,6 +90,11 @@ def clean_attendance_table(spark: SparkSession, root: str) -> DataFrame:
     return _cleaned(spark, root)
 
 
+def attendance_master_list_job(spark: SparkSession, root: str) -> DataFrame:
+    """One list of the museums on all pages, each with its newest 2024 count."""
+    return directory.master_list(_raw(spark, root))
+
+
 def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per extracted table, the rows kept at each cleaning stage."""
     return cleaning.cleaning_funnel(_raw(spark, root))
@@ -164,6 +171,11 @@ def nullify_lookup_failures(spark: SparkSession, root: str) -> DataFrame:
     return enrichment.nullify_failures(_enriched(spark, root)).select(*jobs.ENRICHED_COLUMNS)
 
 
+def enrich_extracted_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of every extracted table with the population of its city, if it names one."""
+    return enrichment.enrich_extracted_tables(_raw(spark, root), _rules(spark, root), _gazetteer(spark, root))
+
+
 def lookup_failures_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Enriched rows per country split by lookup status."""
     return enrichment.lookup_failures_by_country(_enriched(spark, root))
@@ -330,6 +342,29 @@ def load_written_csv_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.load_written_csv_job(spark, extract.csv_path, os.path.join(out, "warehouse"), seeds).new_facts
 
 
+def warehouse_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored facts that stay once repeated cities and facts are merged and orphans set aside."""
+    return upkeep.repair(_seeded_warehouse(spark, root, "warehouse-repair"))
+
+
+def city_population_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored cities without a population, with what the gazetteer has for them; the city table is written anew."""
+    wh = _seeded_warehouse(spark, root, "warehouse-populations")
+    return upkeep.fill_in_populations(wh, _rules(spark, root), _gazetteer(spark, root))
+
+
+def attendance_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every revision of each museum's yearly count with the time it was valid.
+
+    Batches of even number come first, so the others correct versions that are already written.
+    """
+    _, valid, _ = Warehouse(spark, new_work_dir(spark, "history-input")).prepare(_landed(spark, root), "history")
+    kept = AttendanceHistory(spark, new_work_dir(spark, "history"))
+    kept.update(valid.filter("batch_id % 2 = 0"))
+    kept.update(valid.filter("batch_id % 2 != 0"))
+    return kept.versions()
+
+
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """What one load read, rejected and added."""
     wh = _seeded_warehouse(spark, root, "warehouse-report")
@@ -416,12 +451,21 @@ def holdout_score(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
-def fit_ols_by_country(spark: SparkSession, root: str) -> DataFrame:
-    """Per-country fits with in-sample R squared."""
+def _features_by_country(spark: SparkSession, root: str) -> DataFrame:
     m = _museums(spark, root).select("id", "city_id", "visitors_count").filter(F.col("visitors_count").isNotNull())
     c = _cities(spark, root).select(F.col("id").alias("city_id"), "population", "country").filter(
         F.col("population").isNotNull())
-    return regression.fit_ols_by(m.join(c, "city_id"), ["country"])
+    return m.join(c, "city_id")
+
+
+def fit_ols_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per-country fits with in-sample R squared."""
+    return regression.fit_ols_by(_features_by_country(spark, root), ["country"])
+
+
+def leave_country_out_score(spark: SparkSession, root: str) -> DataFrame:
+    """How well the model of all other countries predicts each country's visitors."""
+    return regression.leave_group_out_score(_features_by_country(spark, root), "country")
 
 
 def fit_ols_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -499,6 +543,17 @@ def end_to_end_job(spark: SparkSession, root: str) -> DataFrame:
                                _cities(spark, root), _museums(spark, root), out)
 
 
+def metro_area_population(spark: SparkSession, root: str) -> DataFrame:
+    """The population of every stored city together with the places around it."""
+    return metro.metro_area_population(_cities(spark, root), _gazetteer(spark, root))
+
+
+def metro_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether metropolitan population predicts visitors better than that of the city proper."""
+    areas = materialize(metro_area_population(spark, root))
+    return metro.compare_predictors(_museums(spark, root), _cities(spark, root), areas)
+
+
 # ---------------------------------------------------------------- attendance reports
 
 def city_visitor_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -516,6 +571,11 @@ def top_museums_by_visitors(spark: SparkSession, root: str) -> DataFrame:
     return reporting.top_museums_by_visitors(_museums(spark, root), _cities(spark, root))
 
 
+def museum_city_year_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each museum's counts of 2022 to 2024 side by side, with its city."""
+    return reporting.museum_city_year_history(_museums(spark, root), _cities(spark, root))
+
+
 def museum_year_change(spark: SparkSession, root: str) -> DataFrame:
     """Each stored museum's count against its previous year's count."""
     return reporting.museum_year_change(_museums(spark, root))
