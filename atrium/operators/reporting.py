@@ -96,8 +96,8 @@ def residual_outliers(predicted: DataFrame, museums: DataFrame, k: int = 20) ->
     """The ``k`` rows with the largest absolute residual (ties: id), ranked 1..k."""
     scored = predicted.withColumn("residual", F.col("actual") - F.col("predicted"))
     top = scored.orderBy(F.abs("residual").desc(), F.col("id").asc()).limit(k)
-    names = museums.select("id", "name")
-    joined = top.join(names, "id", "left")
+    # The few rows travel to the facts, not the facts to them.
+    joined = museums.select("id", "name").join(F.broadcast(top), "id")
     ranked = joined.withColumn("rank", F.row_number().over(
         Window.orderBy(F.abs("residual").desc(), F.col("id").asc())).cast("int"))
     return ranked.select("rank", "id", "name", "population", "actual", "predicted", "residual")

@@ -69,7 +69,7 @@ def extract_enrich_job(responses: DataFrame, gazetteer: DataFrame, rules: DataFr
     set_aside = _stage(pages.select("page_id", F.explode("set_aside").alias("s")).select(
         "s.response_id", "page_id", "s.outcome"), os.path.join(out_dir, "set_aside"))
     latest = pages.filter(F.col("html").isNotNull()).select("page_id", "response_id", "fetched_at", "html")
-    chosen = extraction.chosen_tables(extraction.html_tables(latest), pattern)
+    chosen = extraction.chosen_tables(extraction.page_tables(latest), pattern)
     records = _stage(extraction.html_table_records(chosen, required), os.path.join(out_dir, "records"))
     cleaned = cleaning.clean_table(records, year, minimum)
     enriched_status = _stage(enrichment.enrich_population(cleaned, rules, gazetteer),

@@ -252,19 +252,17 @@ def html_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def html_table_select(spark: SparkSession, root: str) -> DataFrame:
     """Per page, the chosen attendance table."""
-    return extraction.html_table_select(extraction.html_tables(_latest(spark, root)))
+    return extraction.html_table_select(extraction.page_tables(_latest(spark, root)))
 
 
 def html_table_records(spark: SparkSession, root: str) -> DataFrame:
     """The chosen table of each page as one record per body row."""
-    tables = extraction.html_tables(_latest(spark, root))
-    return extraction.html_table_records(extraction.chosen_tables(tables))
+    return extraction.html_table_records(extraction.chosen_tables(extraction.page_tables(_latest(spark, root))))
 
 
 def page_table_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per latest page: its tables, matching tables and the chosen table's size."""
-    latest = _latest(spark, root)
-    return extraction.page_table_inventory(latest, extraction.html_tables(latest))
+    return extraction.page_table_inventory(extraction.page_tables(_latest(spark, root)))
 
 
 def extract_enrich_job(spark: SparkSession, root: str) -> DataFrame:
@@ -437,7 +435,7 @@ def model_features(spark: SparkSession, root: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """Reproducible 80/20 split of the feature rows by fact id."""
-    return regression.train_test_split(_features(spark, root))
+    return regression.train_test_split(materialize(_features(spark, root)))
 
 
 def fit_ols(spark: SparkSession, root: str) -> DataFrame:
@@ -516,7 +514,7 @@ def residual_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
     """Counts, mean, deviation, quartiles and range of the model feature columns."""
-    return regression.profile_stats(_features(spark, root), ["population", "visitors_count"])
+    return regression.profile_stats(materialize(_features(spark, root)), ["population", "visitors_count"])
 
 
 def train_model_job(spark: SparkSession, root: str) -> DataFrame:

@@ -58,7 +58,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str,
     staged = os.path.join(out_dir, "_accepted", f"batch={batch_id}")
     accepted.write.mode("overwrite").parquet(staged)
     accepted = spark.read.parquet(staged).withColumn("batch", F.lit(batch_id))
-    chosen = extraction.chosen_tables(extraction.html_tables(accepted), pattern)
+    chosen = extraction.chosen_tables(extraction.page_tables(accepted), pattern)
     records = extraction.html_table_records(chosen, required)
     versions = accepted.select(*VERSION)
     with_version = records.join(versions, "page_id")

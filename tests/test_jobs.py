@@ -64,5 +64,5 @@ def test_page_table_inventory(spark):
     pages = extraction.latest_page_response(extraction.api_payload_html(responses))
     bare = spark.createDataFrame([(3, 3, None, "<p>none</p>"), (4, 4, None, "<table><tr><td>1</table><table><tr><td>1<td>2</table>")], pages.schema)
     pages = pages.unionByName(bare)
-    got = {tuple(r) for r in extraction.page_table_inventory(pages, extraction.html_tables(pages)).collect()}
+    got = {tuple(r) for r in extraction.page_table_inventory(extraction.page_tables(pages)).collect()}
     assert got == {(1, 1, 1, 0, 3), (2, 1, 1, 0, 3), (3, 0, 0, None, None), (4, 2, 0, 1, 1)}
