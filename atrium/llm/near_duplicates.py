@@ -5,9 +5,10 @@ are alike enough share a gram among the first few of each, the prefix.  Where a
 expected to save more comparisons than it costs, the document takes it, and as many more grams
 must then match in both prefixes before two sets are compared.
 
-Documents with the same set are compared once.  Documents that share prefix grams meet in groups;
-large groups are split into blocks that meet pair by pair, and a block pair returns only the
-links that join its documents, so neither memory nor output grows with the square of a group.
+Documents with the same set are compared once.  Documents that share prefix grams meet in groups.
+A large group is split into blocks, and each block first meets the first one only.  That connects
+near copies, however many, and documents that are connected need not meet again: only those outside
+a group's largest component go on to meet all its blocks.  So links stay in proportion to documents.
 """
 
 from __future__ import annotations
@@ -61,12 +62,10 @@ def prefix(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndar
     return grams[order], basic, int(np.argmin(reach * (0.1 + 1 / matches))) + 1
 
 
-def candidate_pairs(heads: list[np.ndarray], asked: np.ndarray, sizes: np.ndarray, percent: int,
-                    split: int | None = None) -> np.ndarray:
-    """Which pairs of sets can be similar by their sizes and the grams that their prefixes share.
-
-    With ``split``, only pairs of one set before and one from that place on count.
-    """
+def candidate_pairs(heads: list[np.ndarray], asked: np.ndarray, sizes: np.ndarray, components: np.ndarray,
+                    percent: int) -> np.ndarray:
+    """Which pairs of sets can be similar by their sizes and the grams that their prefixes share, and aren't
+    connected yet."""
     owner = np.repeat(np.arange(len(heads)), [len(h) for h in heads])
     _, gram, n = np.unique(np.concatenate(heads), return_inverse=True, return_counts=True)
     shared = n[gram] > 1
@@ -80,18 +79,17 @@ def candidate_pairs(heads: list[np.ndarray], asked: np.ndarray, sizes: np.ndarra
         has[owner[a:b], gram[a:b] - start] = 1
         common += has @ has.T
     near = 100 * np.minimum(sizes[:, None], sizes[None]) >= percent * np.maximum(sizes[:, None], sizes[None])
-    found = np.triu(near & (common >= np.minimum(asked[:, None], asked[None])), 1)
-    if split is not None:
-        found[:split, :split] = found[split:, split:] = False
-    return found
+    apart = components[:, None] != components[None]
+    return np.triu(near & apart & (common >= np.minimum(asked[:, None], asked[None])), 1)
 
 
-def linked_pairs(sets: list[np.ndarray], counts: np.ndarray, percent: int, split: int | None = None) -> list[tuple[int, int]]:
-    """Links that join all sets which are connected by similar pairs, among :func:`candidate_pairs`."""
+def linked_pairs(sets: list[np.ndarray], components: np.ndarray, counts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that, with the components so far, join all sets which are connected by similar pairs."""
     found = [prefix(s, counts, percent) for s in sets]
     candidates = candidate_pairs([s[:basic + m - 1] for s, basic, m in found], np.array([f[2] for f in found]),
-                                 np.array([len(s) for s in sets]), percent, split)
-    root, links = list(range(len(sets))), []
+                                 np.array([len(s) for s in sets]), components, percent)
+    _, first, name = np.unique(components, return_index=True, return_inverse=True)
+    root, links = first[name].tolist(), []
 
     def top(x: int) -> int:
         while root[x] != x:
@@ -184,43 +182,63 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
     nearest = shared.groupBy("k").agg(F.min("leader").alias("near"))
     groups = shared.join(nearest, "k").groupBy("gram").agg(F.min("near").alias("group"))
     members = stage(shared.join(groups, "gram").select("k", "group").distinct(), "groups")
-    sizes = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")).join(
-        members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("group"), "group", "left_semi")
-    own = F.pmod(F.xxhash64("k"), F.col("blocks")).cast("int")
-    placed = members.join(sizes, "group").select("k", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    meeting = placed.select("k", "own", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"))
-
-    def by_meeting(rows: Iterator[tuple]) -> Iterator[tuple]:
-        """Rows (meeting, key, own, ...) of one meeting at a time, as columns, and where the second block starts."""
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
+        "group", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
+    placed = stage(members.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("k"), "blocks").cast("int")), "blocks")
+    # What prefixes share with any other meets first; only texts with a possible partner follow.
+    heads_of = stage(known.select("k", "size", "asked").join(
+        repeated.groupBy("k").agg(F.collect_list("gram").alias("head")), "k"), "shared-heads")
+
+    def by_meeting(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+        """The columns (meeting, key, component, ...) of one meeting at a time."""
         for _, group in groupby(rows, lambda r: r[0]):
             columns = list(zip(*group))
             if len(columns[0]) > 1:
-                yield columns, next((i for i, o in enumerate(columns[2]) if o != columns[2][0]), None)
+                yield columns
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["meeting", "k", "own", "size", "asked"]
+        names = ["meeting", "k", "component", "size", "asked"]
         rows = (r for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in names),
                                                     (h.values.to_numpy() for h in batch.column("head"))))
-        for (meeting, keys, own, size, asked, head), split in by_meeting(rows):
-            found = candidate_pairs(list(head), np.array(asked), np.array(size), percent, split)
+        for meeting, keys, component, size, asked, head in by_meeting(rows):
+            found = candidate_pairs(list(head), np.array(asked), np.array(size), np.array(component), percent)
             at = np.flatnonzero(found.any(0) | found.any(1)).tolist()
-            yield pa.record_batch([pa.array([x[i] for i in at], t) for x, t in (
-                (meeting, pa.int64()), (keys, pa.int64()), (own, pa.int32()))], names=names[:3])
+            yield pa.record_batch([pa.array([x[i] for i in at], pa.int64()) for x in (meeting, keys, component)], names=names[:3])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for whole in batches for batch in pieces(whole, "t", TEXT_SLICE)
-                for r in zip(*(batch.column(c).to_pylist() for c in ("meeting", "k", "own")), gram_sets(batch.column("t"), n)))
-        for (_, keys, _, found), split in by_meeting(rows):
-            links = linked_pairs(list(found), counts.value, percent, split)
+                for r in zip(*(batch.column(c).to_pylist() for c in ("meeting", "k", "component")), gram_sets(batch.column("t"), n)))
+        for _, keys, component, found in by_meeting(rows):
+            links = linked_pairs(list(found), np.array(component), counts.value, percent)
             yield pa.record_batch([pa.array([keys[i] for i, _ in links], pa.int64()),
                                    pa.array([keys[j] for _, j in links], pa.int64())], names=["a", "b"])
 
-    # What prefixes share with any other meets first; only texts with a possible partner follow.
-    heads = repeated.groupBy("k").agg(F.collect_list("gram").alias("head"))
-    heads_met = known.select("k", "size", "asked").join(heads, "k").join(meeting, "k").repartition("meeting")
-    partners = stage(heads_met.sortWithinPartitions("meeting", "own").mapInArrow(sift, "meeting bigint, k bigint, own int"), "partners")
-    gathered = texts.join(partners, "k").repartition("meeting").sortWithinPartitions("meeting", "own")
-    joined = components(stage(gathered.mapInArrow(compare, "a bigint, b bigint"), "similar"))
+    def links_of(meetings: DataFrame, label: str) -> DataFrame:
+        """Similar pairs (a, b) among the rows (k, component) of each meeting, enough to connect them."""
+        met = heads_of.join(meetings.distinct(), "k").repartition("meeting").sortWithinPartitions("meeting")
+        partners = stage(met.mapInArrow(sift, "meeting bigint, k bigint, component bigint"), "partners")
+        gathered = texts.join(partners, "k").repartition("meeting").sortWithinPartitions("meeting")
+        return stage(gathered.mapInArrow(compare, "a bigint, b bigint"), label)
+
+    # The first block joins every other one.
+    hosts = F.when((F.col("own") == 0) & (F.col("blocks") > 1), F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array("own"))
+    links = links_of(placed.select("k", F.col("k").alias("component"), "group", F.explode(hosts).alias("host")).select(
+        "k", "component", F.xxhash64("group", "host").alias("meeting")), "similar")
+    joined = components(links)
+    # Rows outside the largest component of a large group may be like others that they haven't met.
+    labelled = stage(placed.filter("blocks > 2").join(joined, "k", "left").withColumn("component", F.coalesce("component", "k")), "labelled")
+    largest = labelled.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("group").agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"))
+    left = stage(labelled.join(largest, "group").filter("component != largest").select("group", "k", "component", "blocks"), "left")
+    if not left.isEmpty():
+        guests = left.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("tables"))
+        met = [left.join(guests, "group").select("k", "component", "group", F.pmod(F.xxhash64("k"), "tables").alias("table"), F.explode(
+                   F.sequence(F.lit(0), F.col("blocks") - 1)).alias("host")),
+               labelled.join(guests, "group").select("k", "component", "group", F.explode(
+                   F.sequence(F.lit(0), F.col("tables") - 1)).alias("table"), F.col("own").alias("host"))]
+        more = links_of(met[0].unionByName(met[1]).select("k", "component", F.xxhash64(
+            "group", F.col("table").cast("int"), "host").alias("meeting")), "similar-left")
+        joined = components(links.unionAll(more)) if not more.isEmpty() else joined
     named = alike.join(joined.withColumnRenamed("k", "first"), "first", "left").select(
         "size", "same", F.coalesce("component", "first").alias("component"))
     return known.select("k", "size", "same").join(named, ["size", "same"], "left").select(

@@ -57,6 +57,21 @@ def test_large_groups_match_brute_force(spark, block):
     assert 3 < len({c for _, _, c in wanted}) < 200
 
 
+def test_links_grow_with_rows(spark, monkeypatch):
+    # Near copies of one made-up text: twice as many of them make about twice as many links.
+    def links(copies):
+        found = []
+        monkeypatch.setattr(N, "components", lambda links, whole=N.components: found.append(links.count()) or whole(links))
+        rows = [(i, " ".join(f"w{a}" if a != i % 97 else f"x{i}" for a in range(97))) for i in range(copies)]
+        groups = N.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), "doc_id", block=16)
+        assert {r.component_id for r in groups.collect()} == {0}
+        monkeypatch.undo()
+        return sum(found)
+
+    few, many = links(200), links(400)
+    assert 199 <= few and many < 2.5 * few
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark, odd_documents, no_documents):
     docs = odd_documents.withColumn("k", F.lit("own")).withColumn("size", F.lit(0))
     kept = N.drop_near_duplicates(docs)
