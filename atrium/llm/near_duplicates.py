@@ -7,8 +7,8 @@ must then match in both prefixes before two sets are compared.
 
 Documents with the same set are compared once.  Documents that share prefix grams meet in groups.
 A large group is split into blocks, and each block first meets the first one only.  That connects
-near copies, however many, and documents that are connected need not meet again: only those outside
-a group's largest component go on to meet all its blocks.  So links stay in proportion to documents.
+near copies, however many, and documents that are connected need not meet again: only those still
+apart go on to meet, gram by gram.  So links stay in proportion to documents.
 """
 
 from __future__ import annotations
@@ -225,19 +225,29 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
     links = links_of(placed.select("k", F.col("k").alias("component"), "group", F.explode(hosts).alias("host")).select(
         "k", "component", F.xxhash64("group", "host").alias("meeting")), "similar")
     joined = components(links)
-    # Rows outside the largest component of a large group may be like others that they haven't met.
-    labelled = stage(placed.filter("blocks > 2").join(joined, "k", "left").withColumn("component", F.coalesce("component", "k")), "labelled")
-    largest = labelled.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("group").agg(
-        F.max(F.struct("n", "component"))["component"].alias("largest"))
-    left = stage(labelled.join(largest, "group").filter("component != largest").select("group", "k", "component", "blocks"), "left")
-    if not left.isEmpty():
-        guests = left.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("tables"))
-        met = [left.join(guests, "group").select("k", "component", "group", F.pmod(F.xxhash64("k"), "tables").alias("table"), F.explode(
-                   F.sequence(F.lit(0), F.col("blocks") - 1)).alias("host")),
-               labelled.join(guests, "group").select("k", "component", "group", F.explode(
-                   F.sequence(F.lit(0), F.col("tables") - 1)).alias("table"), F.col("own").alias("host"))]
-        more = links_of(met[0].unionByName(met[1]).select("k", "component", F.xxhash64(
-            "group", F.col("table").cast("int"), "host").alias("meeting")), "similar-left")
+    # Rows of large groups that are still apart meet once more, gram by gram.  Grams of the same rows count once.
+    wide = placed.filter("blocks > 2").select("group", "k").join(joined, "k", "left").withColumn(
+        "component", F.coalesce("component", "k"))
+    holders = stage(shared.join(groups, "gram").join(wide, ["group", "k"]).select("gram", "k", "component"), "holders")
+    apart = holders.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("k")).alias("who"), F.min("component").alias("low"),
+        F.max("component").alias("high")).filter("low < high").groupBy("n", "who").agg(F.min("gram").alias("gram"))
+    labelled = stage(holders.join(apart.select("gram", F.ceil(F.col("n") / block).cast("int").alias("blocks")), "gram").withColumn(
+        "own", F.pmod(F.xxhash64("k"), "blocks").cast("int")), "labelled")
+    if not labelled.isEmpty():
+        # Where many rows hold a gram, those outside its largest component meet all, the others only those.
+        large = labelled.filter("blocks > 1")
+        largest = large.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("gram").agg(
+            F.max(F.struct("n", "component"))["component"].alias("largest"))
+        left = large.join(largest, "gram").filter("component != largest")
+        guests = left.groupBy("gram").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("tables"))
+        met = [labelled.filter("blocks = 1").select("k", "component", "gram", F.lit(0).alias("table"), F.lit(0).alias("host")),
+               left.join(guests, "gram").select("k", "component", "gram", F.pmod(F.xxhash64("k"), "tables").cast("int").alias("table"),
+                                                F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("host")),
+               large.join(guests, "gram").select("k", "component", "gram", F.explode(F.sequence(
+                   F.lit(0), F.col("tables") - 1)).alias("table"), F.col("own").alias("host"))]
+        more = links_of(met[0].unionAll(met[1]).unionAll(met[2]).select(
+            "k", "component", F.xxhash64("gram", "table", "host").alias("meeting")), "similar-left")
         joined = components(links.unionAll(more)) if not more.isEmpty() else joined
     named = alike.join(joined.withColumnRenamed("k", "first"), "first", "left").select(
         "size", "same", F.coalesce("component", "first").alias("component"))
