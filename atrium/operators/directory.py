@@ -47,3 +47,20 @@ def newest_listings(listed: DataFrame) -> DataFrame:
 def master_list(raw: DataFrame, year: int = DEFAULT_YEAR, minimum: int = DEFAULT_MINIMUM) -> DataFrame:
     """The museums whose newest count for ``year`` is above ``minimum``."""
     return newest_listings(listed_museums(raw, year)).filter(F.col("visitors_count") > minimum).drop(*MUSEUM_KEY)
+
+
+def reconcile_counts(raw: DataFrame, valid: DataFrame, cities: DataFrame, museums: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Each museum's count for ``year`` on web pages, in landed batches and in the warehouse, and how far they differ.
+
+    Pages give a museum's newest row, batches (valid typed rows) the last landed, the warehouse the smallest fact id.
+    """
+    landed = with_museum_key(valid.filter(F.col("visitors_year") == year)).groupBy(*MUSEUM_KEY).agg(
+        F.max(F.struct("landed_at", "batch_id", "src_order", "visitors_count"))["visitors_count"].alias("batches_count"))
+    places = cities.select(F.col("id").alias("city_id"), F.col("name").alias("city"), "country")
+    stored = with_museum_key(museums.filter(F.col("visitors_year") == year).join(places, "city_id")).groupBy(*MUSEUM_KEY).agg(
+        F.min(F.struct("id", "visitors_count"))["visitors_count"].alias("warehouse_count"))
+    listed = newest_listings(listed_museums(raw, year)).select(*MUSEUM_KEY, F.col("visitors_count").alias("pages_count"))
+    counts = ["pages_count", "batches_count", "warehouse_count"]
+    together = listed.unionByName(landed, True).unionByName(stored, True).groupBy(*MUSEUM_KEY).agg(*[F.max(c).alias(c) for c in counts])
+    known = F.array_compact(F.array(*counts))
+    return together.select("*", F.size(known).alias("n_sources"), (F.array_max(known) - F.array_min(known)).alias("spread"))

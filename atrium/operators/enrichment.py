@@ -171,6 +171,30 @@ def enrich_population(cleaned: DataFrame, rules: DataFrame, gazetteer: DataFrame
     return attach_population(cleaned, resolve_keys(distinct_place_keys(cleaned), rules, gazetteer))
 
 
+def wanted_populations(wanted: DataFrame, answers: DataFrame, rules: DataFrame, gazetteer: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Populations of wanted places from answers that the lookup service gave before, else from the gazetteer.
+
+    ``wanted`` has a row per wish (city, country), ``answers`` a row per ``query`` with status and population.  Returns one
+    row per distinct place (city, country, n_keys, status, population, source) and the queries that neither can answer.
+    """
+    keys = distinct_place_keys(wanted)
+    parts = _lookup_parts(split_compound_city(rewrite_place_alias(keys, rules), keep_empty=True), gazetteer_best_match(gazetteer))
+    given = answers.filter(F.col("status") == OK).select("query", F.col("population").alias("_given"))
+    asked = F.when(F.col("part").isNotNull(), F.concat("part", F.lit(", "), "lookup_country"))
+    looked = materialize(parts.withColumn("query", asked).join(given, "query", "left").withColumns({
+        "status": F.when(F.col("_given").isNotNull(), F.lit(OK)).otherwise(F.col("status")),
+        "population": F.coalesce("_given", "population")}))
+    # Of equal populations the service's comes first.
+    best = F.max(F.when(F.col("population").isNotNull(), F.struct("population", F.col("_given").isNotNull().alias("service"))))
+    per_key = looked.groupBy(*PLACE_KEY).agg(F.count("part").alias("_n"), F.any_value("status", ignoreNulls=True).alias("_one"), best.alias("_best"))
+    status = (F.when(F.col("_best").isNotNull(), F.lit(OK)).when(F.col("_n") == 1, F.col("_one"))
+              .otherwise(F.lit(NO_DATA_FOR_COMPOUND_CITY)))
+    source = F.when(F.col("_best.service"), F.lit("service")).when(F.col("_best").isNotNull(), F.lit("gazetteer"))
+    resolved = per_key.join(keys, PLACE_KEY).select(
+        *PLACE_KEY, F.col("n_rows").alias("n_keys"), status.alias("status"), F.col("_best.population").alias("population"), source.alias("source"))
+    return resolved, looked.filter("part is not null and population is null").select("query").distinct()
+
+
 def enrich_extracted_tables(raw: DataFrame, rules: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Every row of every extracted table with its city, country, population and status; no row is filtered out.
 

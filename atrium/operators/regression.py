@@ -284,6 +284,28 @@ def leave_group_out_score(features: DataFrame, group: str) -> DataFrame:
     return scored.select(group, "n_train", "n_test", "slope", "intercept", "mae", r2.alias("r2"))
 
 
+def visitor_estimates(features: DataFrame, places: DataFrame) -> DataFrame:
+    """The model's estimate for one new museum in each place, with its standard error.
+
+    ``places`` has a ``population`` and any other columns.  Adds predicted (never below zero), std_error (NULL below three
+    feature rows or where all have one population) and extrapolated: whether the population lies outside the
+    features' range.  Without a model there are no rows.
+    """
+    rows = materialize(features)
+    model = read_model(fit_ols(rows))
+    if model is None:
+        return places.limit(0).withColumns({"predicted": F.lit(0.0), "std_error": F.lit(0.0), "extrapolated": F.lit(False)})
+    x = F.col("population").cast("double")
+    error = F.col("visitors_count") - predictions(rows, model, clip=False)
+    n, low, high, mean, spread, sse = rows.agg(F.count("*"), F.min("population"), F.max("population"), F.avg(x),
+                                               F.var_pop(x) * F.count("*"), F.sum(error * error)).first()
+    std_error = F.lit(None).cast("double")
+    if n > 2 and spread > 0:
+        std_error = math.sqrt(sse / (n - 2)) * F.sqrt(1 + 1 / n + (x - mean) * (x - mean) / spread)
+    return places.withColumns({"predicted": predictions(places, model), "std_error": std_error,
+                               "extrapolated": ~F.col("population").between(low, high)})
+
+
 def residuals(predicted: DataFrame) -> DataFrame:
     """(id, predicted, residual = actual - predicted)."""
     return predicted.select("id", "predicted", (F.col("actual") - F.col("predicted")).alias("residual"))

@@ -737,7 +737,54 @@ SELECT newest[5] AS name, newest[6] AS city, newest[7] AS country, newest[8] AS
 FROM ({_NEWEST_LISTINGS}) WHERE newest[8] > 1250000
 """
 
+_KEY_TEXTS = ", ".join(f"lower(coalesce({_strip_citations(c)}, '')) AS {c}_key" for c in ("name", "city", "country"))
+ATTENDANCE_RECONCILIATION_JOB_SQL = f"""
+WITH pages AS (SELECT name_key, city_key, country_key, newest[8] AS pages_count FROM ({_NEWEST_LISTINGS})),
+batches AS (SELECT {_KEY_TEXTS}, arg_max(visitors_count, (landed_at, batch_id, src_order)) AS batches_count
+            FROM ({_VALID}) WHERE visitors_year = 2024 GROUP BY ALL),
+stored AS (SELECT {_KEY_TEXTS}, arg_min(visitors_count, id) AS warehouse_count
+           FROM (SELECT m.id, m.name, m.visitors_count, c.name AS city, c.country FROM museum_fact m JOIN city_dim c ON c.id = m.city_id
+                 WHERE visitors_year = 2024) GROUP BY ALL)
+SELECT *, CAST((pages_count IS NOT NULL)::INT + (batches_count IS NOT NULL)::INT + (warehouse_count IS NOT NULL)::INT AS INTEGER),
+       greatest(pages_count, batches_count, warehouse_count) - least(pages_count, batches_count, warehouse_count)
+FROM pages FULL JOIN batches USING (name_key, city_key, country_key) FULL JOIN stored USING (name_key, city_key, country_key)
+WHERE name_key <> ''
+"""
+
+_WANTED_KEYS = "SELECT city, country, count(*) AS n_keys FROM lookup_keys WHERE city IS NOT NULL AND country IS NOT NULL GROUP BY ALL"
+WANTED_POPULATIONS_JOB_SQL = f"""
+WITH keys AS ({_WANTED_KEYS}),
+answers AS (SELECT query, population FROM ({REPLAY_LOOKUP_ATTEMPTS_SQL}) WHERE status = 'OK'),
+parts AS (
+  SELECT p.city, p.country, coalesce(a.population, l.population) AS population, a.population IS NOT NULL AS service,
+         CASE WHEN a.population IS NOT NULL THEN 'OK' ELSE l.status END AS status
+  FROM ({_PARTS.replace(DISTINCT_PLACE_KEYS_SQL, _WANTED_KEYS)}) p
+  JOIN ({_LOOKUP.replace(DISTINCT_PLACE_KEYS_SQL, _WANTED_KEYS)}) l ON l.part = p.part AND l.lookup_country = p.lookup_country
+  LEFT JOIN answers a ON a.query = p.part || ', ' || p.lookup_country),
+best AS (SELECT city, country, count(*) AS n, any_value(status) AS one, max((population, service)) FILTER (WHERE population IS NOT NULL) AS top
+         FROM parts GROUP BY ALL)
+SELECT k.city, k.country, k.n_keys, CASE WHEN top IS NOT NULL THEN 'OK' WHEN n = 1 THEN one ELSE 'NO_DATA_FOR_COMPOUND_CITY' END AS status,
+       top[1] AS population, CASE WHEN top[2] THEN 'service' WHEN top IS NOT NULL THEN 'gazetteer' END AS source
+FROM keys k LEFT JOIN best b ON b.city = k.city AND b.country = k.country
+"""
+
+VISITOR_ESTIMATES_JOB_SQL = f"""
+WITH f AS (SELECT c.population::DOUBLE AS x, m.visitors_count::DOUBLE AS y FROM museum_fact m JOIN city_dim c ON c.id = m.city_id
+           WHERE c.population IS NOT NULL),
+fit AS (SELECT count(*) AS n, regr_slope(y, x) AS b, regr_intercept(y, x) AS a, avg(x) AS mx, var_pop(x) * count(*) AS sxx,
+               min(x) AS low, max(x) AS high FROM f),
+s AS (SELECT sqrt(sum((y - b * x - a) ** 2) / (any_value(n) - 2)) AS s FROM f, fit),
+stored AS (SELECT {_norm_key('c.name')} AS nk, {_norm_key('c.country')} AS ck, count(DISTINCT m.name) AS n
+           FROM museum_fact m JOIN city_dim c ON c.id = m.city_id GROUP BY ALL)
+SELECT g.name_key, g.country_key, g.population, coalesce(stored.n, 0), greatest(0, b * g.population + a),
+       s * sqrt(1 + 1 / fit.n + (g.population - mx) ** 2 / sxx), g.population NOT BETWEEN low AND high
+FROM ({GAZETTEER_BEST_MATCH_SQL}) g LEFT JOIN stored ON nk = g.name_key AND ck = g.country_key, fit, s WHERE g.population IS NOT NULL
+"""
+
 ORACLE_SQL = {
+    "attendance_reconciliation_job": ATTENDANCE_RECONCILIATION_JOB_SQL,
+    "wanted_populations_job": WANTED_POPULATIONS_JOB_SQL,
+    "visitor_estimates_job": VISITOR_ESTIMATES_JOB_SQL,
     "warehouse_repair_job": WAREHOUSE_REPAIR_JOB_SQL,
     "city_population_backfill_job": CITY_POPULATION_BACKFILL_JOB_SQL,
     "enrich_extracted_tables": ENRICH_EXTRACTED_TABLES_SQL,

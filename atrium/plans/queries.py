@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.functions.grades import grade_r2 as grade_r2_expr
+from atrium.functions.text import normalize_key
 from atrium.operators import (cleaning, directory, enrichment, extraction, headers, lookups, metro, regression, reporting,
-                              upkeep)
+                              selection, upkeep)
 from atrium.operators import warehouse as wh_ops
 from atrium.operators.history import AttendanceHistory
 from atrium.operators.warehouse import Warehouse
@@ -95,6 +96,12 @@ def attendance_master_list_job(spark: SparkSession, root: str) -> DataFrame:
     return directory.master_list(_raw(spark, root))
 
 
+def attendance_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each museum's 2024 count on web pages, in landed batches and in the warehouse."""
+    valid, _ = wh_ops.validate(wh_ops.read_enriched_batches(_landed(spark, root)))
+    return directory.reconcile_counts(_raw(spark, root), valid, _cities(spark, root), _museums(spark, root))
+
+
 def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Per extracted table, the rows kept at each cleaning stage."""
     return cleaning.cleaning_funnel(_raw(spark, root))
@@ -176,6 +183,15 @@ def enrich_extracted_tables(spark: SparkSession, root: str) -> DataFrame:
     return enrichment.enrich_extracted_tables(_raw(spark, root), _rules(spark, root), _gazetteer(spark, root))
 
 
+def wanted_populations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every wanted place with a population from earlier service answers or the gazetteer; the calls still to make are written."""
+    answers = lookups.replay_lookup_attempts(read_table(spark, root, "lookup_attempts"))
+    resolved, to_ask = enrichment.wanted_populations(read_table(spark, root, "lookup_keys"), answers, _rules(spark, root),
+                                                     _gazetteer(spark, root))
+    to_ask.write.mode("errorifexists").parquet(os.path.join(new_work_dir(spark, "wanted"), "calls_to_make"))
+    return resolved
+
+
 def lookup_failures_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Enriched rows per country split by lookup status."""
     return enrichment.lookup_failures_by_country(_enriched(spark, root))
@@ -541,6 +557,24 @@ def end_to_end_job(spark: SparkSession, root: str) -> DataFrame:
                                _cities(spark, root), _museums(spark, root), out)
 
 
+def model_selection_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated errors of several visitor models; the best one is fitted on all rows and saved."""
+    path = os.path.join(new_work_dir(spark, "model-selection"), "model")
+    return selection.select_model(selection.selection_features(_museums(spark, root), _cities(spark, root)), path)
+
+
+def visitor_estimates_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many visitors a museum would draw in each known place, and how uncertain that is."""
+    places = enrichment.gazetteer_best_match(_gazetteer(spark, root)).filter("population is not null").drop("records")
+    keyed = _cities(spark, root).select(F.col("id").alias("city_id"), normalize_key("name").alias("name_key"),
+                                        normalize_key("country").alias("country_key"))
+    stored = _museums(spark, root).join(keyed, "city_id").groupBy("name_key", "country_key").agg(
+        F.count_distinct("name").alias("n_museums"))
+    known = places.join(stored, ["name_key", "country_key"], "left").select(
+        "name_key", "country_key", "population", F.coalesce("n_museums", F.lit(0)).alias("n_museums"))
+    return regression.visitor_estimates(_features(spark, root), known)
+
+
 def metro_area_population(spark: SparkSession, root: str) -> DataFrame:
     """The population of every stored city together with the places around it."""
     return metro.metro_area_population(_cities(spark, root), _gazetteer(spark, root))
