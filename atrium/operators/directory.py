@@ -5,13 +5,15 @@ Museums are compared by name, city and country without citation markers, outer w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atrium.functions.quantity import DEFAULT_YEAR
 from atrium.functions.text import strip_citations
 from atrium.operators.cleaning import DEFAULT_MINIMUM, parsed_rows
+from atrium.operators.extraction import chosen_tables, html_table_records, page_tables
 from atrium.operators.headers import ROLE_TARGETS, ROW_KEY
+from atrium.session import materialize
 
 MUSEUM_KEY = [f"{role}_key" for role in ROLE_TARGETS]
 
@@ -64,3 +66,32 @@ def reconcile_counts(raw: DataFrame, valid: DataFrame, cities: DataFrame, museum
     together = listed.unionByName(landed, True).unionByName(stored, True).groupBy(*MUSEUM_KEY).agg(*[F.max(c).alias(c) for c in counts])
     known = F.array_compact(F.array(*counts))
     return together.select("*", F.size(known).alias("n_sources"), (F.array_max(known) - F.array_min(known)).alias("spread"))
+
+
+def listing_changes(pages: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """What each new fetch of a page changed in its attendance table: museums added, removed or given another count.
+
+    ``pages`` holds every response with HTML: response_id, page_id, fetched_at, html.  Of a museum's rows in one
+    response the first counts.  Responses without museums are skipped; each other one is compared with the one before.
+    """
+    # Each response is read as a page of its own.
+    tables = page_tables(pages.select(F.col("response_id").alias("page_id"), "html"))
+    records = html_table_records(chosen_tables(tables)).withColumn("fetched_at", F.lit(None).cast("timestamp"))
+    museum = F.struct(*ROLE_TARGETS, "visitors_count")
+    listed = materialize(listed_museums(records, year).groupBy(F.col("page_id").alias("response_id"), *MUSEUM_KEY).agg(
+        F.min(F.struct("row_idx", museum.alias("m")))["m"].alias("m")))
+    by_time = Window.partitionBy("page_id").orderBy("fetched_at", "response_id")
+    order = pages.select("page_id", "response_id", "fetched_at").join(listed.select("response_id").distinct(), "response_id").select(
+        "page_id", "response_id", F.lag("response_id").over(by_time).alias("before"), F.lead("response_id").over(by_time).alias("after"))
+    # A museum's row is the new state of its own response and the old state of the next one.
+    rows = listed.join(order, "response_id")
+    new = rows.filter("before is not null").select("page_id", "response_id", F.col("before").alias("previous_response_id"), *MUSEUM_KEY, F.col("m").alias("new"))
+    old = rows.filter("after is not null").select("page_id", F.col("after").alias("response_id"), F.col("response_id").alias("previous_response_id"),
+                                                  *MUSEUM_KEY, F.col("m").alias("old"))
+    both = new.unionByName(old, True).groupBy("page_id", "response_id", "previous_response_id", *MUSEUM_KEY).agg(
+        F.max("new").alias("new"), F.max("old").alias("old"))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.col("new.visitors_count") != F.col("old.visitors_count"), "changed"))
+    return both.withColumn("change", change).filter("change is not null").select(
+        "page_id", "response_id", "previous_response_id", *[F.coalesce(f"new.{c}", f"old.{c}").alias(c) for c in ROLE_TARGETS],
+        "change", F.col("old.visitors_count").alias("previous_count"), F.col("new.visitors_count").alias("visitors_count"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from atrium.functions.grades import grade_r2 as grade_r2_expr
 from atrium.functions.text import normalize_key
-from atrium.operators import (cleaning, directory, enrichment, extraction, headers, lookups, metro, regression, reporting,
+from atrium.operators import (cleaning, directory, enrichment, extraction, forecast, headers, lookups, metro, regression, reporting,
                               selection, upkeep)
 from atrium.operators import warehouse as wh_ops
 from atrium.operators.history import AttendanceHistory
@@ -281,6 +281,11 @@ def page_table_inventory(spark: SparkSession, root: str) -> DataFrame:
     return extraction.page_table_inventory(extraction.page_tables(_latest(spark, root)))
 
 
+def page_attendance_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Museums that a new fetch of a page added, removed or gave another 2024 count."""
+    return directory.listing_changes(extraction.api_payload_html(_responses(spark, root)).filter("html is not null"))
+
+
 def extract_enrich_job(spark: SparkSession, root: str) -> DataFrame:
     """Landed API responses to the enriched museum table, with its CSV folder written."""
     out = new_work_dir(spark, "extract-enrich")
@@ -557,6 +562,11 @@ def end_to_end_job(spark: SparkSession, root: str) -> DataFrame:
                                _cities(spark, root), _museums(spark, root), out)
 
 
+def attendance_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of each museum's visitors for 2024 and 2025 from the years before; the model is saved."""
+    return forecast.forecast_attendance(_museums(spark, root), os.path.join(new_work_dir(spark, "forecast"), "model"))
+
+
 def model_selection_job(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated errors of several visitor models; the best one is fitted on all rows and saved."""
     path = os.path.join(new_work_dir(spark, "model-selection"), "model")
