@@ -265,7 +265,7 @@ class Warehouse:
         """The delta, staged, with ids that follow the highest one of table ``name``."""
         first = self.highest_id(name) + 1
         numbers = numbered(self.stage(with_places(delta), f"new_{name}", run), "id", first)
-        return numbers.select("id", *delta.columns)
+        return self.stage(numbers.select("id", *delta.columns), f"new_{name}_with_ids", run)
 
     def prepare(self, landed: DataFrame, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Type and validate landed rows once: (typed, valid, rejected), all read from staged files."""
