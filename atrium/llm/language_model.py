@@ -1,220 +1,257 @@
-"""Score texts with a trigram model whose counts are never gathered in one place.
-
-Texts are cut into slices of a few megabytes.  Each slice sends its distinct n-grams, as sorted
-hashes with their counts, to the tasks that own their ranges of hashes; these add up the counts and
-answer each slice in the order of its own list.  A slice lists an n-gram once, however common it is,
-so ranges hold about equally much and no task grows with a frequent n-gram.  Of all slices that hold
-an n-gram, one is told that it has the first; from these marks a second exchange adds up how many
-different words follow each context.  Probabilities are smoothed by absolute discounting,
-interpolated with the next shorter context.  Every n-gram counts, also one that occurs only once.
+"""Score texts with a trigram model that is held in ranges and never gathered in one place.
+
+Texts are cut into slices of a few megabytes.  Each slice sends its distinct pairs of words, with
+the words that follow each pair, to the tasks that own the pairs' first words.  An owner adds up the
+counts of its range, codes them as a compact trie (:mod:`atrium.llm.gram_trie`) and answers each
+slice in the order of its own list.  All followers of a word have one owner, so that it knows the
+smoothed probabilities; only the followers of very frequent words are dealt out over all owners.
+Probabilities are smoothed by absolute discounting, interpolated with the next shorter context.
+Every n-gram counts, also one that occurs only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atrium.llm.gram_trie import DISCOUNT, build, mapped, restored
 from atrium.llm.staging import pieces, read_documents, stage
 from atrium.llm.words import hash_words, mixed
-from atrium.session import ship_package
+from atrium.session import new_work_dir, ship_package
 
-DISCOUNT = 0.75
 TEXT_SLICE = 4 << 20
-# Hashes are dealt out in so many ranges at least; with more partitions there are more.
-RANGES = 1024
+# An owner's range holds the n-grams of about this much text.
+RANGE_BYTES = 6 << 20
 # The token after each text's last word; it also stands before the first.
 END = np.uint64(1)
-# The context of no words: all tokens follow it.
-EMPTY = np.uint64(0)
-# Lets Spark delete the n-grams sent for the first exchange before the second one begins.
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# What a slice asks of an owner: words, how many pairs begin with each, the pairs' second words and counts, how many
+# words follow each pair, these words and their counts.
+ASKED = {"words": "<u8", "n2": "<u4", "second": "<u4", "count2": "<u4", "n3": "<u4", "third": "<u4", "count3": "<u4"}
+# What it is told: each word's count and followers, and the trie's codes.
+TOLD = {"total": "<u8", "followers": "<u8", "p2": "<u2", "backoff": "<u2", "p3": "<u2"}
+# Settings of the session that the exchange runs in: small batches, and no shuffle file kept longer than needed.
+SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "64", "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def packed(values: np.ndarray) -> bytes:
-    """64-bit numbers as all their first bytes, then all second ones, and so on: runs of zeros compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def packed(values: np.ndarray, kind: str) -> bytes:
+    """Numbers as all their first bytes, then all second ones, and so on: runs of zeros compress well."""
+    values = np.ascontiguousarray(values, kind)
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-class Slice:
-    """The n-grams of some texts: ``keys`` are their distinct hashes in order.
-
-    ``at[m]`` has the place in ``keys`` of the n-gram of m + 1 words that ends at each token, and
-    ``context[m]`` that of the words before its last.  A text's first token has no trigram: -1.
-    """
+def _short(words: np.ndarray) -> np.ndarray:
+    """A word after others is told apart by half its hash, which keeps the order."""
+    return (words >> np.uint64(32)).astype(np.uint32)
 
-    def __init__(self, texts: pa.Array):
-        words = hash_words(texts, fold_case=True)
-        tokens = np.insert(words.hashes, words.first[1:], END)
-        self.document = np.repeat(np.arange(len(texts)), np.diff(words.first) + 1)
-        start = np.append(True, self.document[1:] != self.document[:-1])[:len(tokens)]
-        before = np.where(start, END, np.roll(tokens, 1))
-        pairs = mixed(mixed(before + _STEP) * _STEP + tokens)
-        triples = mixed(mixed(np.roll(pairs, 1) + _STEP) * _STEP + tokens)[~start]
-        n = len(tokens)
-        self.keys, places = np.unique(np.concatenate([[EMPTY, END], tokens, pairs, triples]), return_inverse=True)
-        empty, end, one, two = places[0], places[1], places[2:n + 2], places[n + 2:2 * n + 2]
-        three, before_two = np.full(n, -1), np.full(n, -1)
-        three[~start], before_two[~start] = places[2 * n + 2:], np.roll(two, 1)[~start]
-        self.at = [one, two, three]
-        self.context = [np.full(n, empty), np.where(start, end, np.roll(one, 1)), before_two]
-
-    def counts(self, learn: np.ndarray) -> np.ndarray:
-        """How often each n-gram occurs in the texts to learn from; for no words, the number of their tokens."""
-        learnt, n = learn[self.document], np.zeros(len(self.keys), np.int64)
-        for at in self.at:
-            n += np.bincount(at[learnt & (at >= 0)], minlength=len(n))
-        n[self.context[0][:1]] = learnt.sum()
-        return n
-
-    def contexts(self) -> np.ndarray:
-        """Which n-grams stand before another word."""
-        is_context = np.zeros(len(self.keys), bool)
-        for context in self.context:
-            is_context[context[context >= 0]] = True
-        return is_context
-
-    def followers(self, first: np.ndarray) -> np.ndarray:
-        """For each context, how many n-grams marked ``first`` continue it by a word."""
-        context_of = np.full(len(self.keys), -1)
-        for at, context in zip(self.at, self.context):
-            context_of[at[at >= 0]] = context[at >= 0]
-        return np.bincount(context_of[first & (context_of >= 0)], minlength=len(self.keys))
-
-    def scores(self, n: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(base, model) log10 probability of every token, given all n-grams' counts and followers."""
-        empty = self.context[0][:1]
-        p = (n[self.at[0]] + 0.5) / (n[empty] + 0.5 * (followers[empty] + 1))
-        base = np.log10(p)
-        for at, context in zip(self.at[1:], self.context[1:]):
-            known = np.flatnonzero((context >= 0) & (n[context] > 0))
-            own, total = n[at[known]], n[context[known]]
-            p[known] = (np.maximum(own - DISCOUNT, 0) + DISCOUNT * followers[context[known]] * p[known]) / total
-        return base, np.log10(p)
-
-
-def _summed(sent: DataFrame) -> DataFrame:
-    """(slice, answers): per slice and range, each key's sum over all slices times two, plus one where
-    this slice is the first with a share in it.  ``sent`` has the columns of :func:`_blocks`."""
-
-    def answers(rows: list[tuple[int, bytes, bytes]]) -> Iterator[tuple[int, bytes]]:
-        lists = [np.cumsum(unpacked(keys)) for _, keys, _ in rows]
-        keys = np.unique(np.concatenate(lists))
-        total, places = np.zeros(len(keys), np.int64), []
-        for own, (_, _, n) in zip(lists, rows):
-            places.append(np.searchsorted(keys, own))
-            total[places[-1]] += unpacked(n).astype(np.int64)
-        free = np.ones(len(keys), bool)
-        for at, (slice_, _, n) in zip(places, rows):
-            first = free[at] & (unpacked(n) > 0)
-            free[at[first]] = False
-            yield slice_, packed(total[at] * 2 + first)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, range_ = [], None
 
-        def out() -> Iterator[pa.RecordBatch]:
-            if waiting:
-                slices, data = zip(*answers(waiting))
-                yield pa.record_batch([pa.array(slices), pa.array([range_] * len(data), pa.int32()), pa.array(data, pa.binary())],
-                                      names=["slice", "range", "data"])
-
-        for batch in batches:
-            for to, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if to != range_:
-                    yield from out()
-                    waiting, range_ = [], to
-                waiting.append(row)
-        yield from out()
+class Slice:
+    """The tokens of some texts: ``word`` is each one's place in ``words``, the hashes of all different ones."""
 
-    met = sent.repartition("range").sortWithinPartitions("range")
-    return met.mapInArrow(run, "slice bigint, range int, data binary").groupBy("slice").agg(
-        F.collect_list(F.struct("range", "data")).alias("answers"))
+    def __init__(self, texts: pa.Array):
+        found = hash_words(texts, fold_case=True)
+        tokens = np.insert(found.hashes, found.first[1:], END)
+        self.document = np.repeat(np.arange(len(texts)), np.diff(found.first) + 1)
+        self.start = np.append(True, self.document[1:] != self.document[:-1])
+        self.words, self.word = np.unique(tokens, return_inverse=True)
 
 
-def _blocks(slice_: int, keys: np.ndarray, n: np.ndarray, n_ranges: int) -> pa.RecordBatch:
-    """A slice's sorted keys and their numbers, cut at the borders of the ranges."""
-    ranges = (keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)
-    cuts = [0, *(np.flatnonzero(np.diff(ranges)) + 1).tolist(), len(keys)]
-    parts = list(zip(cuts, cuts[1:]))
-    return pa.record_batch([pa.array(ranges[cuts[:-1]].astype(np.int32)), pa.array([slice_] * len(parts)),
-                            pa.array([packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
-                            pa.array([packed(n[a:b]) for a, b in parts], pa.binary())], names=["range", "slice", "keys", "n"])
+class Grams:
+    """The n-grams of a slice in the order of their owners.
 
+    ``pair`` has the place of the pair that ends at each token, ``triple`` that of the triple, -1 for a
+    text's first token.  Pairs that begin alike and have one owner are a run: ``run`` has the run of each pair.
+    """
 
-def _answered(answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """(sum, first) of each key that a slice sent."""
-    both = np.concatenate([unpacked(a["data"]) for a in sorted(answers, key=lambda a: a["range"])]).astype(np.int64)
-    return both >> 1, (both & 1).astype(bool)
+    def __init__(self, texts: Slice, n_ranges: int, frequent: np.ndarray):
+        words, word, start, size = texts.words, texts.word, texts.start, len(texts.words)
+        before = np.where(start, np.searchsorted(words, END), np.roll(word, 1))
+        pairs, pair = np.unique(before * size + word, return_inverse=True)
+        first, second = np.divmod(pairs, size)
+        deal, spread = words[first], np.isin(words, frequent)[first]
+        deal[spread] = mixed(mixed(words[first[spread]] + _STEP) * _STEP + words[second[spread]])
+        owner = ((deal >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int32)
+        order = np.argsort(owner, kind="stable")
+        self.owner, self.first, self.second = owner[order], first[order], second[order]
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.pair = place[pair]
+        triples, triple = np.unique((np.roll(self.pair, 1) * size + word)[~start], return_inverse=True)
+        self.triple = np.full(len(word), -1)
+        self.triple[~start] = triple
+        self.above, self.third = np.divmod(triples, size)
+        self.run_start = np.flatnonzero(np.append(True, (np.diff(self.owner) != 0) | (np.diff(self.first) != 0)))
+        self.run = np.repeat(np.arange(len(self.run_start)), np.diff(np.append(self.run_start, len(pairs))))
+
+    def blocks(self, slice_: int, texts: Slice, learnt: np.ndarray) -> pa.RecordBatch:
+        """One row per owner; only tokens marked ``learnt`` count, the others' n-grams are asked about."""
+        count2 = np.bincount(self.pair[learnt], minlength=len(self.first))
+        count3 = np.bincount(self.triple[learnt & (self.triple >= 0)], minlength=len(self.third))
+        n3 = np.bincount(self.above, minlength=len(self.first))
+        n2 = np.diff(np.append(self.run_start, len(self.first)))
+        second, third = (np.diff(_short(texts.words[at]), prepend=np.uint32(0)) for at in (self.second, self.third))
+        cuts = np.append(np.flatnonzero(np.append(True, np.diff(self.owner) != 0)), len(self.owner))
+        run_cuts, third_cuts = np.searchsorted(self.run_start, cuts), np.searchsorted(self.above, cuts)
+        # The first difference of each block is taken from 0.
+        second[cuts[:-1]] = _short(texts.words[self.second[cuts[:-1]]])
+        begun = third_cuts[:-1][third_cuts[:-1] < third_cuts[1:]]
+        third[begun] = _short(texts.words[self.third[begun]])
+        values = {"words": (texts.words[self.first[self.run_start]], run_cuts), "n2": (n2, run_cuts), "second": (second, cuts),
+                  "count2": (count2, cuts), "n3": (n3, cuts), "third": (third, third_cuts), "count3": (count3, third_cuts)}
+        return pa.record_batch(
+            [pa.array(self.owner[cuts[:-1]]), pa.array(np.full(len(cuts) - 1, slice_))] + [
+                pa.array([packed(v[a:b], ASKED[name]) for a, b in zip(at, at[1:])], pa.binary()) for name, (v, at) in values.items()],
+            names=["range", "slice", *ASKED])
+
+
+def _answers(rows: list[tuple], shared: tuple[np.ndarray, np.ndarray], folder: str) -> Iterator[tuple]:
+    """For the blocks of one range, (slice, None, None, answers ...) each; then (None, word, its followers here, ...)
+    for each word whose followers have several owners."""
+    asked = []
+    for _, *data in rows:
+        block = {name: unpacked(d, kind) for d, (name, kind) in zip(data, ASKED.items())}
+        for name in ("second", "third"):
+            block[name] = np.cumsum(block[name], dtype=np.uint32)
+        asked.append(block)
+    seen, above, at = [], [], 0
+    for block in asked:
+        # Pairs and triples that only held-out texts have are no part of the model.
+        learnt = block["count2"] > 0
+        place = np.cumsum(learnt) - 1 + at
+        at += int(learnt.sum())
+        seen.append((np.repeat(block["words"], block["n2"])[learnt], block["second"][learnt], block["count2"][learnt]))
+        learnt3 = block["count3"] > 0
+        above.append((np.repeat(place, block["n3"])[learnt3], block["third"][learnt3], block["count3"][learnt3]))
+    pairs, triples = (tuple(map(np.concatenate, zip(*parts))) for parts in (seen, above))
+    levels = build(np.unique(pairs[0]), pairs, triples, shared)
+    del seen, above, pairs, triples
+    with mapped(levels, folder) as trie:
+        for (slice_, *_), block in zip(rows, asked):
+            told = trie.look_up(*(block[name] for name in ("words", "n2", "second", "n3", "third")))
+            yield slice_, None, None, *(packed(v, kind) for v, kind in zip(told, TOLD.values()))
+        words, at, _ = np.intersect1d(levels["words"], shared[0], assume_unique=True, return_indices=True)
+        for word, n in zip(words.view(np.int64).tolist(), trie.followers(at).tolist()):
+            yield None, word, n, *[None] * len(TOLD)
+
+
+def _scores(texts: Slice, grams: Grams, told: dict[str, np.ndarray], shared: tuple[np.ndarray, ...], n: int, size: int):
+    """(count, base, model) of every token; the last two are log10 probabilities."""
+    total, followers = told["total"].astype(np.int64), told["followers"].astype(np.int64)
+    first = texts.words[grams.first[grams.run_start]]
+    words, totals, all_followers = shared
+    if len(words):
+        at = np.minimum(np.searchsorted(words, first), len(words) - 1)
+        is_shared = words[at] == first
+        total[is_shared], followers[is_shared] = totals[at[is_shared]], all_followers[at[is_shared]]
+    # Every word stands before another or the end, so each has a run that tells its count.
+    count = np.zeros(len(texts.words), np.int64)
+    count[grams.first[grams.run_start]] = total
+    own = count[texts.word]
+    p = (own + 0.5) / (n + 0.5 * (size + 1))
+    base = np.log10(p)
+    run = grams.run[grams.pair]
+    p = np.where(total[run] > 0, restored(told["p2"])[grams.pair] + DISCOUNT * followers[run] / np.maximum(total[run], 1) * p, p)
+    backoff = np.where(texts.start, 0, np.roll(restored(told["backoff"])[grams.pair], 1))
+    known = np.flatnonzero(backoff > 0)
+    p[known] = restored(told["p3"])[grams.triple[known]] + backoff[known] * p[known]
+    return own, base, np.log10(p)
 
 
 def text_scores(rows: DataFrame, key: str, learn: str, text_col: str = "text") -> DataFrame:
     """``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every row.
 
     The model is learnt from the rows whose column ``learn`` is true.  Scores are log10
-    probabilities of the whole text with its end; a null text is empty.
+    probabilities of the whole text with its end; a null text is empty.  Repeated rows and rows
+    without a key are scored, and learnt from, one by one.  An empty table gives no rows.
     """
     spark = rows.sparkSession
     ship_package(spark)
-    kind = rows.schema[key].dataType
-    n_ranges = max(RANGES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    kind = rows.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in pieces(whole, "t", TEXT_SLICE):
-                yield pa.record_batch([pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), pa.concat_arrays([c]))
-                                       for c in batch.columns], names=["k", "t", "learn"])
-
-    def each(function: Callable[..., Iterator[pa.RecordBatch]]) -> Callable:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    row = {name: batch.column(name)[i] for name in batch.schema.names}
-                    learnt = row["learn"].values.fill_null(False).to_numpy(zero_copy_only=False)
-                    answers = [_answered(row[c].as_py()) for c in ("counted", "followed") if c in row]
-                    yield from function(row["slice"].as_py(), row["k"].values, Slice(row["t"].values), learnt, *answers)
-        return run
-
-    def count(slice_, _, grams, learnt):
-        yield _blocks(slice_, grams.keys, grams.counts(learnt), n_ranges)
-
-    def follow(slice_, _, grams, __, counted):
-        asked = grams.contexts()
-        yield _blocks(slice_, grams.keys[asked], grams.followers(counted[1])[asked], n_ranges)
-
-    def score(_, ks, grams, __, counted, followed):
-        n, followers = counted[0], np.zeros(len(grams.keys), np.int64)
-        followers[grams.contexts()] = followed[0]
-        base, model = grams.scores(n, followers)
-        document, size = grams.document, len(ks)
-        yield pa.record_batch([ks, pa.array(np.bincount(document, minlength=size)),
-                               pa.array(np.bincount(document, n[grams.at[0]] > 0, size).astype(np.int64)),
-                               pa.array(np.full(size, n[grams.context[0][0]])),
-                               pa.array(np.bincount(document, base, size)), pa.array(np.bincount(document, model, size))],
-                              names=[key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
+                texts, learnt = Slice(batch.column("t")), batch.column("learn").fill_null(False).to_numpy(zero_copy_only=False)
+                uses = np.bincount(texts.word, minlength=len(texts.words))
+                n = np.bincount(texts.word[learnt[texts.document]], minlength=len(texts.words))
+                columns = [*batch.columns, *map(pa.array, (texts.words.view(np.int64), uses, n))]
+                yield pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.concat_arrays([c])) for c in columns]
+                                      + [pa.array([batch.get_total_buffer_size()])], names=["k", "t", "learn", "word", "uses", "n", "size"])
+
+    own = spark.newSession()
+    for name, value in SETTINGS.items():
+        own.conf.set(name, value)
     texts = rows.select(F.col(key).alias("k"), F.col(text_col).alias("t"), F.col(learn).alias("learn"))
-    slices = stage(texts.mapInArrow(cut, f"k array<{kind.simpleString()}>, t array<string>, learn array<boolean>").withColumn(
-        "slice", F.monotonically_increasing_id()), "slices")
-    blocks = "range int, slice bigint, keys binary, n binary"
-    kept = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        counted = stage(_summed(slices.mapInArrow(each(count), blocks)).withColumnRenamed("answers", "counted"), "counts")
-    finally:
-        spark.conf.set(FREE_SHUFFLES, kept)
-    known = slices.join(counted, "slice")
-    followed = _summed(known.mapInArrow(each(follow), blocks)).withColumnRenamed("answers", "followed")
-    return known.join(followed, "slice").mapInArrow(
-        each(score), f"`{key}` {kind.simpleString()}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    slices = stage(texts.mapInArrow(cut, f"k array<{kind}>, t array<string>, learn array<boolean>, word array<bigint>, uses array<bigint>,"
+                                         " n array<bigint>, size bigint").withColumn("slice", F.monotonically_increasing_id()), "slices", own)
+    words = stage(slices.select(F.inline(F.arrays_zip("word", "uses", "n"))).groupBy("word").agg(
+        F.sum("uses").alias("uses"), F.sum("n").alias("n")), "words")
+    uses, train_tokens, vocabulary = words.agg(F.sum("uses"), F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    n_ranges = max(spark.sparkContext.defaultParallelism, (slices.agg(F.sum("size")).first()[0] or 0) // RANGE_BYTES)
+    # At most as many words as there are ranges can be this frequent.
+    frequent = words.filter(F.col("uses") * n_ranges >= (uses or 0)).select("word", "n").toPandas()
+    shared = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
+    shared = tuple(v[np.argsort(shared[0])] for v in shared)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slice_, t, learnt in zip(*(batch.column(c) for c in ("slice", "t", "learn"))):
+                found = Slice(t.values)
+                marks = learnt.values.fill_null(False).to_numpy(zero_copy_only=False)
+                yield Grams(found, n_ranges, shared[0]).blocks(slice_.as_py(), found, marks[found.document])
+
+    folder = new_work_dir(spark, "tries")
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["slice", "word", "n", *TOLD]
+        kinds = [pa.int64()] * 3 + [pa.binary()] * len(TOLD)
+        waiting, range_ = [], None
+
+        def out() -> Iterator[pa.RecordBatch]:
+            for row in _answers(waiting, shared, folder) if waiting else ():
+                yield pa.record_batch([pa.array([v], t) for v, t in zip([*row, range_], [*kinds, pa.int32()])], names=[*names, "range"])
+
+        for batch in batches:
+            for to, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if to != range_:
+                    yield from out()
+                    waiting, range_ = [], to
+                waiting.append(row)
+        yield from out()
+
+    texts = slices.select("slice", "k", "t", "learn")
+    asked = texts.mapInArrow(ask, "range int, slice bigint, " + ", ".join(f"{name} binary" for name in ASKED))
+    told = stage(asked.repartition("range").sortWithinPartitions("range").mapInArrow(
+        tell, "slice bigint, word bigint, n bigint, " + ", ".join(f"{name} binary" for name in TOLD) + ", range int"), "answers")
+    followers = {r.word: r.n for r in told.filter("slice is null").groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    shared_all = *shared, np.array([followers.get(w, 0) for w in shared[0].view(np.int64).tolist()], np.int64)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ks, t, answers in zip(*(batch.column(c) for c in ("k", "t", "answers"))):
+                found, parts = Slice(t.values), answers.values
+                order = np.argsort(parts.field("range").to_numpy())
+                values = {name: np.concatenate([unpacked(parts.field(name)[i].as_buffer(), form) for i in order.tolist()])
+                          for name, form in TOLD.items()}
+                n, base, model = _scores(found, Grams(found, n_ranges, shared[0]), values, shared_all, train_tokens, vocabulary)
+                document, size = found.document, len(t.values)
+                yield pa.record_batch([ks.values, pa.array(np.bincount(document, minlength=size)),
+                                       pa.array(np.bincount(document, n > 0, size).astype(np.int64)), pa.array(np.full(size, train_tokens)),
+                                       pa.array(np.bincount(document, base, size)), pa.array(np.bincount(document, model, size))],
+                                      names=[key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    lists = told.filter("slice is not null").groupBy("slice").agg(F.collect_list(F.struct("range", *TOLD)).alias("answers"))
+    return stage(texts.select("slice", "k", "t").join(lists, "slice").mapInArrow(
+        score, f"`{key}` {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"), "scores", spark)
 
 
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from atrium.session import new_work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+def stage(df: DataFrame, label: str, session: SparkSession | None = None) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back, if given in another ``session``.
 
     This cuts the lineage, so lost executors re-read files instead of recomputing, and gives
     the planner true sizes: a table is broadcast only if its files are small enough.
@@ -24,7 +24,7 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, label)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return (session or spark).read.schema(df.schema).parquet(path)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from atrium.llm import language_model as L
+from atrium.llm.gram_trie import STEPS
 from compare import data_dir
 
 
@@ -16,7 +17,7 @@ def test_packed_numbers_come_back():
     rng = np.random.default_rng(4)
     for top, n in ((1 << 62, 500), (300, 200), (5, 3), (1 << 20, 1), (10, 0)):
         values = rng.integers(0, top, n).astype(np.uint64)
-        assert L.unpacked(L.packed(values)).tolist() == values.tolist()
+        assert L.unpacked(L.packed(values, "<u8"), "<u8").tolist() == values.tolist()
 
 
 def scores(train, texts):
@@ -60,7 +61,8 @@ def test_query_matches_plain_counting_and_beats_the_base(spark):
     assert [(r.doc_id, r.held_out, r.n_tokens, r.n_known) for r in rows] == [
         (i, h, *w[:2]) for (i, _), h, w in zip(docs, held_out, wanted)]
     assert [r.base_score for r in rows] == pytest.approx([w[2] for w in wanted])
-    assert [r.score for r in rows] == pytest.approx([w[3] for w in wanted], rel=1e-9)
+    # A token's probability comes from two rounds of quantised ones, each at most half a step off.
+    assert all(abs(r.score - w[3]) <= r.n_tokens * math.log10(2) / STEPS for r, w in zip(rows, wanted))
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
 
 
@@ -70,10 +72,19 @@ def test_a_phrase_seen_once_counts(spark):
     found = L.text_scores(spark.createDataFrame(rows, "id bigint, text string, learn boolean"), "id", "learn").collect()
     score = {r.id: r.score for r in found}
     wanted = scores([t for _, t, learn in rows if learn], [t for _, t, _ in rows])
-    assert [score[i] for i in (1, 2, 3, 4)] == pytest.approx([w[3] for w in wanted])
+    assert [score[i] for i in (1, 2, 3, 4)] == pytest.approx([w[3] for w in wanted], rel=1e-3)
     assert score[3] == score[1] > score[4] + 2
 
 
+def test_slices_and_ranges_make_no_difference(spark, monkeypatch):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").withColumn("learn", F.col("doc_id") % 3 > 0)
+    whole = sorted(L.text_scores(docs, "doc_id", "learn").collect())
+    monkeypatch.setattr(L, "TEXT_SLICE", 40_000)
+    monkeypatch.setattr(L, "RANGE_BYTES", 10_000)
+    for a, b in zip(whole, sorted(L.text_scores(docs, "doc_id", "learn").collect()), strict=True):
+        assert a[:4] == b[:4] and a[4:] == pytest.approx(b[4:])
+
+
 def test_odd_rows_and_empty_training(spark, odd_documents, no_documents):
     learnt, unlearnt = (odd_documents.withColumn("learn", F.lit(x)) for x in (True, False))
     assert L.text_scores(learnt, "doc_id", "learn").filter("score <= 0").count() == odd_documents.count()
