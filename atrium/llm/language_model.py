@@ -23,7 +23,7 @@ from atrium.llm.staging import pieces, read_documents, stage
 from atrium.llm.words import hash_words, mixed
 from atrium.session import new_work_dir, ship_package
 
-TEXT_SLICE = 4 << 20
+TEXT_SLICE = 2 << 20
 # An owner's range holds the n-grams of about this much text.
 RANGE_BYTES = 6 << 20
 # The token after each text's last word; it also stands before the first.
@@ -35,7 +35,7 @@ ASKED = {"words": "<u8", "n2": "<u4", "second": "<u4", "count2": "<u4", "n3": "<
 # What it is told: each word's count and followers, and the trie's codes.
 TOLD = {"total": "<u8", "followers": "<u8", "p2": "<u2", "backoff": "<u2", "p3": "<u2"}
 # Settings of the session that the exchange runs in: small batches, and no shuffle file kept longer than needed.
-SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "64", "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4", "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
             "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -180,20 +180,24 @@ def text_scores(rows: DataFrame, key: str, learn: str, text_col: str = "text") -
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in pieces(whole, "t", TEXT_SLICE):
-                texts, learnt = Slice(batch.column("t")), batch.column("learn").fill_null(False).to_numpy(zero_copy_only=False)
-                uses = np.bincount(texts.word, minlength=len(texts.words))
-                n = np.bincount(texts.word[learnt[texts.document]], minlength=len(texts.words))
-                columns = [*batch.columns, *map(pa.array, (texts.words.view(np.int64), uses, n))]
-                yield pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.concat_arrays([c])) for c in columns]
-                                      + [pa.array([batch.get_total_buffer_size()])], names=["k", "t", "learn", "word", "uses", "n", "size"])
+                yield pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.concat_arrays([c])) for c in batch.columns]
+                                      + [pa.array([batch.nbytes])], names=["k", "t", "learn", "size"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for t, learnt in zip(batch.column("t"), batch.column("learn")):
+                found, marks = Slice(t.values), learnt.values.fill_null(False).to_numpy(zero_copy_only=False)
+                uses = np.bincount(found.word, minlength=len(found.words))
+                n = np.bincount(found.word[marks[found.document]], minlength=len(found.words))
+                yield pa.record_batch([pa.array(v) for v in (found.words.view(np.int64), uses, n)], names=["word", "uses", "n"])
 
     own = spark.newSession()
     for name, value in SETTINGS.items():
         own.conf.set(name, value)
     texts = rows.select(F.col(key).alias("k"), F.col(text_col).alias("t"), F.col(learn).alias("learn"))
-    slices = stage(texts.mapInArrow(cut, f"k array<{kind}>, t array<string>, learn array<boolean>, word array<bigint>, uses array<bigint>,"
-                                         " n array<bigint>, size bigint").withColumn("slice", F.monotonically_increasing_id()), "slices", own)
-    words = stage(slices.select(F.inline(F.arrays_zip("word", "uses", "n"))).groupBy("word").agg(
+    slices = stage(texts.mapInArrow(cut, f"k array<{kind}>, t array<string>, learn array<boolean>, size bigint").withColumn(
+        "slice", F.monotonically_increasing_id()), "slices", own)
+    words = stage(slices.select("t", "learn").mapInArrow(count, "word bigint, uses bigint, n bigint").groupBy("word").agg(
         F.sum("uses").alias("uses"), F.sum("n").alias("n")), "words")
     uses, train_tokens, vocabulary = words.agg(F.sum("uses"), F.sum("n"), F.count_if(F.col("n") > 0)).first()
     n_ranges = max(spark.sparkContext.defaultParallelism, (slices.agg(F.sum("size")).first()[0] or 0) // RANGE_BYTES)
