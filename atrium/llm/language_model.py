@@ -34,8 +34,9 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 ASKED = {"words": "<u8", "n2": "<u4", "second": "<u4", "count2": "<u4", "n3": "<u4", "third": "<u4", "count3": "<u4"}
 # What it is told: each word's count and followers, and the trie's codes.
 TOLD = {"total": "<u8", "followers": "<u8", "p2": "<u2", "backoff": "<u2", "p3": "<u2"}
-# Settings of the session that the exchange runs in: small batches, and no shuffle file kept longer than needed.
-SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4", "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+# Settings of the session that the exchange runs in: small batches, as rows are megabytes long, and no shuffle file kept longer than needed.
+SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "8", "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+            "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
             "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
