@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from atrium.llm.staging import read_documents, stage, with_row_key
+from atrium.llm.staging import read_documents, stage, with_row_key, without_keys
 
 MIN_CHUNK, MAX_CHUNK = 1024, 8192
 # Blank runs other than a single space; replacing these by one space normalises a text.
@@ -63,8 +63,8 @@ def duplicate_groups(rows: DataFrame, key: str, id_col: str = "doc_id", text_col
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of every group of equal texts, all columns unchanged."""
     keyed, key = with_row_key(docs, "exact-dedup")
-    kept = duplicate_groups(keyed, key, id_col, text_col).filter("kept").select(key)
-    return keyed.join(kept, key, "left_semi").drop(key)
+    dropped = stage(duplicate_groups(keyed, key, id_col, text_col).filter("NOT kept").select(key), "dropped")
+    return without_keys(keyed, key, dropped).drop(key)
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atrium.llm.staging import pieces, read_documents, stage, with_row_key
+from atrium.llm.staging import pieces, read_documents, stage, with_row_key, without_keys
 from atrium.llm.words import hash_words, mixed
 from atrium.session import ship_package
 
@@ -258,9 +258,14 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one row of every group of near-duplicates, all columns unchanged: the one with
     the smallest id, null ids last.  Rows without words all stay."""
-    keyed, key = with_row_key(docs, "near-duplicates", by=id_col)
-    kept = near_duplicate_groups(keyed, key, text_col, **options).filter(F.col("component_id") == F.col(key)).select(key)
-    return keyed.join(kept, key, "left_semi").drop(key)
+    keyed, key = with_row_key(docs, "near-duplicates")
+    linked = stage(near_duplicate_groups(keyed, key, text_col, **options).filter(F.col("component_id") != F.col(key)).select(
+        F.col(key).alias("k"), F.col("component_id").alias("c")), "linked")
+    members = linked.unionAll(linked.select(F.col("c").alias("k"), "c").distinct())
+    placed = stage(keyed.select(F.col(key).alias("k"), F.col(id_col).alias("id")).join(members, "k"), "members")
+    stays = placed.groupBy("c").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "k"))["k"].alias("stays"))
+    dropped = stage(placed.join(stays, "c").filter("k != stays").select(F.col("k").alias(key)), "dropped")
+    return without_keys(keyed, key, dropped).drop(key)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atrium.llm.staging import pieces, read_documents, stage, with_row_key
+from atrium.llm.staging import pieces, read_documents, stage, with_possible_keys
 from atrium.session import ship_package
 
 # Labelled rows that training uses at most: those with the smallest hash of their id.
@@ -121,6 +121,17 @@ def _statistics(rows: DataFrame, key: str, id_col: str, text_col: str) -> DataFr
     return stage(plain.mapInArrow(run, f"k {kinds[0]}, id {kinds[1]}, x array<double>"), "statistics")
 
 
+def _marked(labels: DataFrame, id_col: str) -> DataFrame:
+    return labels.select(F.col(id_col).alias("id"), F.col("quality").alias("y")).filter("y in (0, 1)")
+
+
+def _learnt(stats: DataFrame, marked: DataFrame, max_rows: int) -> Trees:
+    sample = stats.join(marked, "id").select("x", "y", F.xxhash64("id").alias("h"), "id", "k").orderBy(
+        "h", "id", "k", "x").limit(max_rows).select("x", "y").toPandas()
+    x = np.array(sample["x"].tolist(), float).reshape(len(sample), len(text_statistics(None)))
+    return fit_trees(x, sample["y"].to_numpy(float))
+
+
 def quality_scores(rows: DataFrame, labels: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text",
                    max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """``key`` and ``score`` (0 to 1; higher: label 1 likelier) of every row.
@@ -130,11 +141,7 @@ def quality_scores(rows: DataFrame, labels: DataFrame, key: str, id_col: str = "
     ``max_rows`` bounds the rows that training collects.
     """
     stats = _statistics(rows, key, id_col, text_col)
-    marked = labels.select(F.col(id_col).alias("id"), F.col("quality").alias("y")).filter("y in (0, 1)")
-    sample = stats.join(marked, "id").select("x", "y", F.xxhash64("id").alias("h"), "id", "k").orderBy(
-        "h", "id", "k").limit(max_rows).select("x", "y").toPandas()
-    x = np.array(sample["x"].tolist(), float).reshape(len(sample), len(text_statistics(None)))
-    trees = rows.sparkSession.sparkContext.broadcast(fit_trees(x, sample["y"].to_numpy(float)))
+    trees = rows.sparkSession.sparkContext.broadcast(_learnt(stats, _marked(labels, id_col), max_rows))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,10 +153,22 @@ def quality_scores(rows: DataFrame, labels: DataFrame, key: str, id_col: str = "
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that score below ``threshold``, all columns unchanged."""
-    keyed, key = with_row_key(docs, "quality")
-    kept = quality_scores(keyed, labels, key, id_col, text_col).filter(F.col("score") >= threshold).select(key)
-    return keyed.join(kept, key, "left_semi").drop(key)
+    """``docs`` without the rows that score below ``threshold``, all columns unchanged.
+
+    Only labelled texts are read to learn from; then each row is scored where it lies, so no text is shuffled.
+    """
+    ship_package(docs.sparkSession)
+    marked = stage(_marked(labels, id_col), "labels")
+    labelled = with_possible_keys(docs, id_col, marked.select(F.col("id").cast(docs.schema[id_col].dataType)))
+    trees = docs.sparkSession.sparkContext.broadcast(
+        _learnt(_statistics(labelled, id_col, id_col, text_col), marked, MAX_TRAINING_ROWS))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        x = np.array([text_statistics(t.as_py()) for t in texts], float)
+        return pa.array(trees.value.score(x.reshape(len(texts), len(text_statistics(None)))))
+
+    return docs.filter(score(F.col(text_col)) >= threshold)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from atrium.session import new_work_dir
 
 # A word is a run of characters other than the six ASCII blanks.
 WORD = r"[^\x20\x09-\x0D]+"
+# Keys are told apart by this many hash values before a join; each task holds those in use.
+SLOTS = 1 << 20
 
 
 def stage(df: DataFrame, label: str, session: SparkSession | None = None) -> DataFrame:
@@ -47,6 +49,23 @@ def with_row_key(docs: DataFrame, label: str, by: str | None = None) -> tuple[Da
     return stage(docs.withColumn(name, F.monotonically_increasing_id()), label), name
 
 
+def with_possible_keys(rows: DataFrame, key: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``keys`` (one column of the same type), and few others; with ``left_anti`` all the rest.
+
+    It spares a join most rows without a partner before they are shuffled, long texts above all.  The list
+    that every task holds has at most ``SLOTS`` numbers; with very many keys more rows are let through.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS))
+    used = keys.select(slot(keys[keys.columns[0]]).alias("_slot")).distinct()
+    return rows.join(F.broadcast(used), slot(rows[key]) == used["_slot"], how)
+
+
+def without_keys(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose ``key`` is in ``dropped`` (that column, staged).  Only rows that may go are shuffled."""
+    may_go = with_possible_keys(rows, key, dropped).join(dropped, key, "left_anti").select(*[F.col(f"`{c}`") for c in rows.columns])
+    return with_possible_keys(rows, key, dropped, "left_anti").unionAll(may_go)
+
+
 def read_documents(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
 

@@ -36,3 +36,9 @@ def test_odd_rows_are_scored_and_columns_stay(spark, odd_documents, no_documents
     assert kept.columns == docs.columns and kept.count() == docs.count()
     assert Q.drop_low_quality(docs, labels.limit(0)).count() == docs.count()
     assert Q.drop_low_quality(no_documents, labels).count() == 0
+
+
+def test_rows_are_dropped_where_they_lie(spark, odd_documents):
+    labels = spark.createDataFrame([(1, 1), (8, 0)], "doc_id bigint, quality int")
+    plan = Q.drop_low_quality(odd_documents, labels)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
