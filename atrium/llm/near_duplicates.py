@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atrium.llm.staging import pieces, read_documents, stage, with_row_key, without_keys
+from atrium.llm.staging import pieces, read_documents, stage, with_possible_keys, with_row_key, without_keys
 from atrium.llm.words import hash_words, mixed
 from atrium.session import ship_package
 
@@ -83,6 +83,34 @@ def candidate_pairs(heads: list[np.ndarray], asked: np.ndarray, sizes: np.ndarra
     return np.triu(near & apart & (common >= np.minimum(asked[:, None], asked[None])), 1)
 
 
+def parities(grams: np.ndarray) -> bytes:
+    """For each value of the grams' last bits, whether an odd number of grams has it; about a bit per gram."""
+    size = 1 << max(6, (len(grams) - 1).bit_length())
+    odd = np.bincount((grams & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def alike_enough(pairs: np.ndarray, marks: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which ``pairs`` of sets can be similar by their :func:`parities`.
+
+    Sets differ in at least as many grams as their parities do in bits, so no similar pair is lost.
+    """
+    lengths, out = np.array([len(m) // 8 for m in marks]), np.zeros(len(pairs), bool)
+    common = lengths[pairs].min(1)
+    for width in np.unique(common).tolist():
+        # Longer parities are folded to the shorter ones' length.
+        at = np.flatnonzero(common == width)
+        used, place = np.unique(pairs[at], return_inverse=True)
+        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(marks[i], np.uint64).reshape(-1, width), 0) for i in used])
+        place = place.reshape(-1, 2)
+        for start in range(0, len(at), step := max(1, (1 << 17) // width)):
+            a, b = place[start:start + step].T
+            differ = np.bitwise_count(folded[a] ^ folded[b]).sum(1, dtype=np.int64)
+            both = sizes[used[a]] + sizes[used[b]]
+            out[at[start:start + step]] = (100 + percent) * (both - differ) >= 2 * percent * both
+    return out
+
+
 def linked_pairs(sets: list[np.ndarray], components: np.ndarray, counts: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that, with the components so far, join all sets which are connected by similar pairs."""
     found = [prefix(s, counts, percent) for s in sets]
@@ -162,14 +190,16 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
                 first.append(grams[:basic + m - 1].view(np.int64))
                 basics.append(basic)
                 asked.append(m)
+            marks = [parities(s) for s in found]
             same = [int(mixed(s ^ np.uint64(7)).sum().view(np.int64)) for s in found]
             offsets = np.append(0, np.cumsum([len(f) for f in first])).astype(np.int32)
             yield pa.record_batch([keys, pa.array([len(s) for s in found], pa.int64()), pa.array(same, pa.int64()),
-                                   pa.array(basics, pa.int32()), pa.array(asked, pa.int32()),
+                                   pa.array(basics, pa.int32()), pa.array(asked, pa.int32()), pa.array(marks, pa.binary()),
                                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(first)))],
-                                  names=["k", "size", "same", "basic", "asked", "head"])
+                                  names=["k", "size", "same", "basic", "asked", "marks", "head"])
 
-    known = stage(texts.mapInArrow(heads, "k bigint, size bigint, same bigint, basic int, asked int, head array<bigint>"), "gram-heads")
+    known = stage(texts.mapInArrow(
+        heads, "k bigint, size bigint, same bigint, basic int, asked int, marks binary, head array<bigint>"), "gram-heads")
     # The first document of each set stands for all that have it.
     alike = stage(known.filter("size > 0").groupBy("size", "same").agg(F.min("k").alias("first")), "gram-sets")
     entries = known.join(alike.select(F.col("first").alias("k")), "k", "left_semi").select(
@@ -185,8 +215,8 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
     sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
         "group", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
     placed = stage(members.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("k"), "blocks").cast("int")), "blocks")
-    # What prefixes share with any other meets first; only texts with a possible partner follow.
-    heads_of = stage(known.select("k", "size", "asked").join(
+    # What prefixes share with any other meets first, with the parities; only texts with a possible partner follow.
+    heads_of = stage(known.select("k", "size", "asked", "marks").join(
         repeated.groupBy("k").agg(F.collect_list("gram").alias("head")), "k"), "shared-heads")
 
     def by_meeting(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
@@ -197,12 +227,13 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
                 yield columns
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["meeting", "k", "component", "size", "asked"]
+        names = ["meeting", "k", "component", "size", "asked", "marks"]
         rows = (r for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in names),
                                                     (h.values.to_numpy() for h in batch.column("head"))))
-        for meeting, keys, component, size, asked, head in by_meeting(rows):
-            found = candidate_pairs(list(head), np.array(asked), np.array(size), np.array(component), percent)
-            at = np.flatnonzero(found.any(0) | found.any(1)).tolist()
+        for meeting, keys, component, size, asked, marks, head in by_meeting(rows):
+            sizes = np.array(size)
+            found = np.argwhere(candidate_pairs(list(head), np.array(asked), sizes, np.array(component), percent))
+            at = np.unique(found[alike_enough(found, marks, sizes, percent)]).tolist()
             yield pa.record_batch([pa.array([x[i] for i in at], pa.int64()) for x in (meeting, keys, component)], names=names[:3])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +248,8 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
         """Similar pairs (a, b) among the rows (k, component) of each meeting, enough to connect them."""
         met = heads_of.join(meetings.distinct(), "k").repartition("meeting").sortWithinPartitions("meeting")
         partners = stage(met.mapInArrow(sift, "meeting bigint, k bigint, component bigint"), "partners")
-        gathered = texts.join(partners, "k").repartition("meeting").sortWithinPartitions("meeting")
+        wanted = with_possible_keys(texts, "k", partners.select("k"))
+        gathered = wanted.join(partners, "k").repartition("meeting").sortWithinPartitions("meeting")
         return stage(gathered.mapInArrow(compare, "a bigint, b bigint"), label)
 
     # The first block joins every other one.

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,27 @@ def test_large_groups_match_brute_force(spark, block):
     assert 3 < len({c for _, _, c in wanted}) < 200
 
 
+@pytest.mark.parametrize("percent", [40, 80, 85])
+def test_parities_keep_similar_pairs_and_few_others(percent):
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in (1, 3, 60, 70, 500, 530, 3000):
+        base = rng.integers(0, 1 << 63, size, np.uint64)
+        for change in (0, 0.05, 0.1, 0.3, 1):
+            new = rng.random(size) < change
+            sets.append(np.unique(np.where(new, rng.integers(0, 1 << 63, size, np.uint64), base)[:size - size // 20]))
+        sets.append(np.unique(base))
+    pairs = np.array([(i, j) for j in range(len(sets)) for i in range(j)])
+    both = np.array([len(np.intersect1d(sets[i], sets[j])) for i, j in pairs])
+    sizes = np.array([len(s) for s in sets])
+    similar = 100 * both >= percent * (sizes[pairs].sum(1) - both)
+    kept = N.alike_enough(pairs, [N.parities(s) for s in sets], sizes, percent)
+    assert similar.sum() > 20 and kept[similar].all()
+    # Pairs whose sizes alone rule them out aren't asked about.
+    asked = (100 * sizes[pairs].min(1) >= percent * sizes[pairs].max(1)) & (sizes[pairs].min(1) > 50)
+    assert percent < 80 or (asked & (both == 0)).sum() > 20 and not kept[asked & (both == 0)].any()
+
+
 def test_links_grow_with_rows(spark, monkeypatch):
     # Near copies of one made-up text: twice as many of them make about twice as many links.
     def links(copies):
