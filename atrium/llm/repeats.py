@@ -3,8 +3,9 @@
 Every window of ``LENGTH`` bytes is named after the smallest hash among its short substrings.
 Neighbouring windows mostly share that name, so a text falls into stretches, and equal windows of
 any two documents lie in stretches of one name.  Stretches whose name occurs only once are
-dropped where they are read.  Of the others, one copy of each text meets by name, while the places
-of its copies stay apart, so that a common passage gathers nowhere.  Over the texts of a name a suffix
+dropped where they are read.  If all others of a name are equal and don't repeat themselves, they
+are a repeat as they stand.  Only where they differ do their texts meet by name, while the places of
+their copies stay apart, so that a common passage gathers nowhere.  Over the texts of a name a suffix
 array with common-prefix lengths is built, and a stack walks its intervals: those whose occurrences
 continue differently on the left are the maximal repeats.  They form a tree: a repeat occurs at its
 own places and at those of the longer repeats below it.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atrium.llm.passages import contains, hash_filters
-from atrium.llm.staging import pieces, read_documents, stage, with_row_key
+from atrium.llm.staging import pieces, read_documents, stage, with_possible_keys, with_row_key
 from atrium.llm.words import mixed
 from atrium.session import ship_package
 
@@ -243,6 +244,24 @@ def _repeats_among(rows: list[tuple[bytes, bytes, int]], length: int) -> Iterato
         yield repeat, sizes[repeat], parents.get(repeat), None, None, False
 
 
+def equal_and_differing(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The repeats that stretches are as a whole, and the stretches whose texts have to be compared.
+
+    ``met`` has (name, stretch, text, ks, starts, periodic).  If all stretches of a name are equal and none is
+    periodic, they repeat nothing but each other, so their texts aren't needed.  The second table may
+    hold some of these too.
+    """
+    names = stage(met.groupBy("name").agg(
+        F.min("stretch").alias("stretch"), F.max("stretch").alias("other"), F.max(F.octet_length("text")).alias("length"),
+        F.sum(F.size("ks")).alias("n"), F.bool_or("periodic").alias("periodic")).withColumn(
+        "differ", F.col("periodic") | (F.col("stretch") != F.col("other"))), "names")
+    whole = names.filter(~F.col("differ") & (F.col("n") > 1)).select(
+        F.col("stretch").alias("repeat"), "length", F.lit(None).cast("binary").alias("parent"), "stretch",
+        F.lit(0).alias("start"), F.lit(True).alias("covers"))
+    return whole, with_possible_keys(met, "name", names.filter("differ").select("name")).select(
+        "name", "stretch", "text", F.size("ks").alias("n"), "periodic")
+
+
 def repeat_groups(rows: DataFrame, key: str, text_col: str = "text", length: int = LENGTH, gram: int = GRAM,
                   index_bits: int = INDEX_BITS, frequent: int = FREQUENT) -> tuple[DataFrame, DataFrame]:
     """All maximal repeats of at least ``length`` bytes, as two tables in proportion to the texts.
@@ -272,22 +291,24 @@ def repeat_groups(rows: DataFrame, key: str, text_col: str = "text", length: int
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice, often = index.value
-        found, held = defaultdict(lambda: ([], [])), 0  # equal stretches leave as one row
+        found, held = defaultdict(lambda: ([], [], [])), 0  # equal stretches leave as one row
 
         def out() -> pa.RecordBatch:
             return pa.record_batch([pa.array([n for n, _ in found], pa.int64()),
                                     pa.array([_digest(t) for _, t in found], pa.binary()), pa.array([t for _, t in found], pa.binary()),
                                     pa.array([v[0] for v in found.values()], pa.list_(pa.int64())),
-                                    pa.array([v[1] for v in found.values()], pa.list_(pa.int32()))],
-                                   names=["name", "stretch", "text", "ks", "starts"])
+                                    pa.array([v[1] for v in found.values()], pa.list_(pa.int32())),
+                                    pa.array([any(v[2]) for v in found.values()], pa.bool_())],
+                                   names=["name", "stretch", "text", "ks", "starts", "periodic"])
 
         for keys, parts in encoded(batches):
             of, starts, stops, names, first, periodic = stretches(parts, length, gram, lambda h: contains(often, h, index_bits))
             at = np.flatnonzero(contains(twice, first, index_bits) | periodic)
-            for d, a, b, name in zip(of[at].tolist(), starts[at].tolist(), stops[at].tolist(), names[at].view(np.int64).tolist()):
-                ks, ss = found[name, parts[d][a:b]]
+            for d, a, b, name, again in zip(*(v[at].tolist() for v in (of, starts, stops, names.view(np.int64), periodic))):
+                ks, ss, repeating = found[name, parts[d][a:b]]
                 ks.append(keys[d])
                 ss.append(a)
+                repeating.append(again)
                 held += b - a
             if held > HELD_BYTES:
                 yield out()
@@ -296,7 +317,8 @@ def repeat_groups(rows: DataFrame, key: str, text_col: str = "text", length: int
         yield out()
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, name = [], 0, None
+        # ``waiting`` has the different stretches of whole names, ``own`` those of the name being read.
+        waiting, size, own, name, repeating = [], 0, [], None, False
         kinds = (pa.binary(), pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.bool_())
 
         def out() -> Iterator[pa.RecordBatch]:
@@ -305,19 +327,30 @@ def repeat_groups(rows: DataFrame, key: str, text_col: str = "text", length: int
                                       names=["repeat", "length", "parent", "stretch", "start", "covers"])
 
         for batch in batches:
-            for own, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size > SORT_BYTES and own != name:
-                    yield from out()
-                    waiting, size = [], 0
-                name = own
-                waiting.append(row)
-                size += len(row[1])
+            for of, stretch, text, n, periodic in zip(*(c.to_pylist() for c in batch.columns)):
+                if of != name:
+                    if len(own) > 1 or repeating:
+                        waiting += own
+                        size += sum(len(t) for _, t, _ in own)
+                    if size > SORT_BYTES:
+                        yield from out()
+                        waiting, size = [], 0
+                    own, name, repeating = [], of, False
+                repeating |= periodic
+                if own and own[-1][0] == stretch:
+                    own[-1][2] += n
+                else:
+                    own.append([stretch, text, n])
+        if len(own) > 1 or repeating:
+            waiting += own
         yield from out()
 
-    met = stage(texts.mapInArrow(shared, "name bigint, stretch binary, text binary, ks array<bigint>, starts array<int>"), "stretches")
-    different = met.groupBy("name", "stretch", "text").agg(F.sum(F.size("ks")).alias("n"))
-    by_name = different.repartition("name").sortWithinPartitions("name")
-    repeats = by_name.mapInArrow(grouped, "repeat binary, length int, parent binary, stretch binary, start int, covers boolean")
+    met = stage(texts.mapInArrow(
+        shared, "name bigint, stretch binary, text binary, ks array<bigint>, starts array<int>, periodic boolean"), "stretches")
+    whole, differing = equal_and_differing(met)
+    by_name = differing.repartition("name").sortWithinPartitions("name", "stretch")
+    repeats = whole.unionAll(by_name.mapInArrow(
+        grouped, "repeat binary, length int, parent binary, stretch binary, start int, covers boolean"))
     return repeats, met.select("stretch", "ks", "starts")
 
 
@@ -332,8 +365,12 @@ def without_repeated_bytes(rows: DataFrame, key: str, text_col: str = "text", le
     repeats, copies = repeat_groups(rows, key, text_col, length, **options)
     places = repeats.filter("covers").select("stretch", F.col("start").alias("within"), "length")
     placed = copies.join(places, "stretch").select("within", "length", F.inline(F.arrays_zip("ks", "starts")).alias("k", "at"))
-    spans = placed.groupBy("k").agg(F.collect_set(F.struct((F.col("at") + F.col("within")).alias("start"), "length")).alias("spans"))
-    texts = rows.select(F.col(key).alias("k"), F.col(text_col).alias("t")).join(spans, "k", "left")
+    spans = stage(placed.groupBy("k").agg(
+        F.collect_set(F.struct((F.col("at") + F.col("within")).alias("start"), "length")).alias("spans")), "spans")
+    texts = rows.select(F.col(key).alias("k"), F.col(text_col).alias("t"))
+    # Texts without repeats stay where they lie.
+    texts = with_possible_keys(texts, "k", spans.select("k")).join(spans, "k", "left").unionAll(
+        with_possible_keys(texts, "k", spans.select("k"), "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:

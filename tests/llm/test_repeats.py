@@ -104,6 +104,15 @@ def test_groups_give_all_occurrences(spark):
     assert repeated and repeated <= inside
 
 
+def test_only_differing_stretches_have_their_texts_compared(spark):
+    rows = [(1, b"a", b"x" * 50, [1, 2], [0, 0], False), (1, b"a", b"x" * 50, [3], [7], False), (2, b"b", b"y" * 41, [1], [9], False),
+            (2, b"c", b"y" * 42, [2], [9], False), (3, b"d", b"z" * 44, [4], [0], True), (4, b"e", b"u" * 45, [4], [60], False)]
+    met = spark.createDataFrame(rows, "name bigint, stretch binary, text binary, ks array<bigint>, starts array<int>, periodic boolean")
+    whole, differing = R.equal_and_differing(met)
+    assert [tuple(r) for r in whole.collect()] == [(b"a", 50, None, b"a", 0, True)]
+    assert sorted(bytes(r.stretch) for r in differing.collect()) == [b"b", b"c", b"d"]
+
+
 def test_equal_stretches_meet_as_one():
     text = bytes(range(1, 61))
     found = list(R._repeats_among([(b"x", text, 10 ** 12), (b"y", text[5:50] + b"z", 1)], 40))
