@@ -126,11 +126,11 @@ class Trie:
         self.levels = levels
         self.to2, self.to3 = (Pointers(*(levels[f"{name}_{part}"] for part in ("shape", "high", "low"))) for name in ("to2", "to3"))
 
-    def _below(self, pointers: Pointers, level: str, context: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        found, known = np.full(len(context), -1), np.flatnonzero(context >= 0)
-        at = context[known]
-        found[known] = successors(self.levels[level], pointers[at], pointers[at + 1], wanted[known])
-        return found
+    def _below(self, pointers: Pointers, level: str, context: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        # Pointers are read once per context, however many words are asked for after it.
+        known, bounds = np.flatnonzero(context >= 0), np.zeros((2, len(context)), np.int64)
+        bounds[:, known] = pointers[context[known]], pointers[context[known] + 1]
+        return successors(self.levels[level], *np.repeat(bounds, sizes, axis=1), wanted)
 
     def _values(self, name: str, at: np.ndarray) -> np.ndarray:
         values = np.zeros(len(at), self.levels[name].dtype)
@@ -151,9 +151,12 @@ class Trie:
         of the ``third`` after each pair.
         """
         own = self.levels["words"]
-        at = successors(own, np.zeros(len(words), np.int64), np.full(len(words), len(own)), words)
-        pair = self._below(self.to2, "second", np.repeat(at, n2), second)
-        triple = self._below(self.to3, "third", np.repeat(pair, n3), third)
+        at = np.searchsorted(own, words)
+        known = at < len(own)
+        known[known] = own[at[known]] == words[known]
+        at = np.where(known, at, -1)
+        pair = self._below(self.to2, "second", at, n2, second)
+        triple = self._below(self.to3, "third", pair, n3, third)
         return self._values("total", at), self.followers(at), self._values("p2", pair), self._values("backoff", pair), self._values("p3", triple)
 
 

@@ -25,7 +25,7 @@ def stage(df: DataFrame, label: str, session: SparkSession | None = None) -> Dat
     """
     spark = df.sparkSession
     path = new_work_dir(spark, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return (session or spark).read.schema(df.schema).parquet(path)
 
 

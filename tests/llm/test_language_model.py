@@ -91,3 +91,25 @@ def test_odd_rows_and_empty_training(spark, odd_documents, no_documents):
     found = L.text_scores(unlearnt, "doc_id", "learn").collect()
     assert len(found) == odd_documents.count() and all(r.n_known == r.train_tokens == 0 for r in found)
     assert L.text_scores(no_documents.withColumn("learn", F.lit(True)), "doc_id", "learn").count() == 0
+
+
+def test_many_small_lists_are_packed_together():
+    rng = np.random.default_rng(5)
+    values, cuts = rng.integers(0, 1 << 40, 1000).astype(np.uint64), np.unique(np.append(rng.integers(0, 1000, 300), [0, 1000]))
+    for kind in ("<u8", "<u2"):
+        rows = L.packed_rows(values.astype(kind), kind, cuts)
+        found, at = L.unpacked_rows(rows.slice(7), kind)
+        assert found.tolist() == values.astype(kind)[cuts[7]:].tolist() and at.tolist() == (cuts[7:] - cuts[7]).tolist()
+    assert L.summed(L.steps(values, cuts[:-1]), np.diff(cuts)).tolist() == values.tolist()
+
+
+def test_an_exchanged_triple_takes_few_bytes(spark):
+    texts = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("text").toArrow().column("text").combine_chunks()
+    hashes, uses = np.unique((found := L.Slice(texts)).words[found.word], return_counts=True)
+    often = np.flatnonzero(uses * L.RANKED >= uses.sum())
+    order = np.argsort(-uses[often], kind="stable")
+    ranked = np.stack([hashes[often], np.argsort(order).astype(np.uint64)])
+    texts = L.Slice(texts, ranked)
+    grams = L.Grams(texts, 50, np.zeros(0, np.uint64))
+    blocks = grams.blocks(0, texts, np.ones(len(texts.word), bool))
+    assert blocks.column("third").nbytes < 3 * len(grams.third)
