@@ -5,10 +5,13 @@ are alike enough share a gram among the first few of each, the prefix.  Where a
 expected to save more comparisons than it costs, the document takes it, and as many more grams
 must then match in both prefixes before two sets are compared.
 
-Documents with the same set are compared once.  Documents that share prefix grams meet in groups.
+Documents with the same set are compared once.  Documents meet in groups if they share two prefix
+grams together, one right after the other in both.  A phrase that unlike documents have in common
+rarely brings them together so, and meetings stay in proportion to the corpus.
+
 A large group is split into blocks, and each block first meets the first one only.  That connects
 near copies, however many, and documents that are connected need not meet again: only those still
-apart go on to meet, gram by gram.  So links stay in proportion to documents.
+apart go on to meet, pair by pair.  So links stay in proportion to documents.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ TEXT_SLICE = 1 << 18
 COUNT_BITS = 18
 BLOCK = 128
 MOST_MATCHES = 12
+# Sets that are less alike than this in % needn't share two neighbouring grams; they meet by single ones.
+PAIRED = 70
 
 
 def gram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -62,6 +67,27 @@ def prefix(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndar
     return grams[order], basic, int(np.argmin(reach * (0.1 + 1 / matches))) + 1
 
 
+def meeting_marks(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of which any two similar, but different sets share one; ``grams`` is a set in corpus order.
+
+    They stand for two neighbouring grams of a prefix.  Each gram that only this set has parts two such
+    pairs from the other set, each gram that only the other has parts one.  So the prefix holds one pair
+    more than all the grams by which similar sets can differ may part.
+    """
+    common = -(-len(grams) * percent // 100)
+    if percent < PAIRED:
+        return grams[:len(grams) - common + 1]
+    parted = 2 * (len(grams) - common) + common * 100 // percent - len(grams)
+    head = grams[:parted + 2]
+    return mixed(mixed(head[:-1]) + head[1:])
+
+
+def possible_pairs(sizes: np.ndarray, components: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets can be similar by their sizes and aren't connected yet."""
+    near = 100 * np.minimum(sizes[:, None], sizes[None]) >= percent * np.maximum(sizes[:, None], sizes[None])
+    return np.triu(near & (components[:, None] != components[None]), 1)
+
+
 def candidate_pairs(heads: list[np.ndarray], asked: np.ndarray, sizes: np.ndarray, components: np.ndarray,
                     percent: int) -> np.ndarray:
     """Which pairs of sets can be similar by their sizes and the grams that their prefixes share, and aren't
@@ -78,9 +104,7 @@ def candidate_pairs(heads: list[np.ndarray], asked: np.ndarray, sizes: np.ndarra
         has = np.zeros((len(heads), min(4096, int(gram[-1]) + 1 - start)), np.float32)
         has[owner[a:b], gram[a:b] - start] = 1
         common += has @ has.T
-    near = 100 * np.minimum(sizes[:, None], sizes[None]) >= percent * np.maximum(sizes[:, None], sizes[None])
-    apart = components[:, None] != components[None]
-    return np.triu(near & apart & (common >= np.minimum(asked[:, None], asked[None])), 1)
+    return possible_pairs(sizes, components, percent) & (common >= np.minimum(asked[:, None], asked[None]))
 
 
 def parities(grams: np.ndarray) -> bytes:
@@ -184,40 +208,34 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, found in sets(batches):
-            first, basics, asked = [], [], []
-            for s in found:
-                grams, basic, m = prefix(s, counts.value, percent) if len(s) else (s, 0, 1)
-                first.append(grams[:basic + m - 1].view(np.int64))
-                basics.append(basic)
-                asked.append(m)
-            marks = [parities(s) for s in found]
+            meets = [meeting_marks(prefix(s, counts.value, percent)[0], percent).view(np.int64) if len(s) else s.view(np.int64)
+                     for s in found]
             same = [int(mixed(s ^ np.uint64(7)).sum().view(np.int64)) for s in found]
-            offsets = np.append(0, np.cumsum([len(f) for f in first])).astype(np.int32)
+            offsets = np.append(0, np.cumsum([len(m) for m in meets])).astype(np.int32)
             yield pa.record_batch([keys, pa.array([len(s) for s in found], pa.int64()), pa.array(same, pa.int64()),
-                                   pa.array(basics, pa.int32()), pa.array(asked, pa.int32()), pa.array(marks, pa.binary()),
-                                   pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(first)))],
-                                  names=["k", "size", "same", "basic", "asked", "marks", "head"])
+                                   pa.array([parities(s) for s in found], pa.binary()),
+                                   pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(meets)))],
+                                  names=["k", "size", "same", "parities", "marks"])
 
     known = stage(texts.mapInArrow(
-        heads, "k bigint, size bigint, same bigint, basic int, asked int, marks binary, head array<bigint>"), "gram-heads")
+        heads, "k bigint, size bigint, same bigint, parities binary, marks array<bigint>"), "gram-heads")
     # The first document of each set stands for all that have it.
     alike = stage(known.filter("size > 0").groupBy("size", "same").agg(F.min("k").alias("first")), "gram-sets")
+    # Dealt by mark once, for the count and for the join with it.
     entries = known.join(alike.select(F.col("first").alias("k")), "k", "left_semi").select(
-        "k", "basic", F.posexplode("head").alias("pos", "gram")).select("k", "gram", (F.col("pos") < F.col("basic")).alias("inner"))
-    leaders = entries.groupBy("gram").agg(F.min(F.when(F.col("inner"), F.col("k"))).alias("leader"),
-                                          F.count(F.lit(1)).alias("n")).filter("n > 1")
-    repeated = stage(entries.join(leaders.select("gram", "leader"), "gram"), "shared-grams")
-    shared = repeated.filter("inner")
-    # A gram's group is named after the smallest leader near it, so that much the same groups become one.
+        "k", F.explode("marks").alias("mark")).repartition("mark")
+    leaders = entries.groupBy("mark").agg(F.min("k").alias("leader"), F.count("k").alias("n")).filter("n > 1")
+    shared = stage(entries.join(leaders.select("mark", "leader"), "mark"), "shared-marks")
+    # A mark's group is named after the smallest leader near it, so that much the same groups become one.
     nearest = shared.groupBy("k").agg(F.min("leader").alias("near"))
-    groups = shared.join(nearest, "k").groupBy("gram").agg(F.min("near").alias("group"))
-    members = stage(shared.join(groups, "gram").select("k", "group").distinct(), "groups")
+    groups = shared.join(nearest, "k").groupBy("mark").agg(F.min("near").alias("group"))
+    grouped = stage(shared.join(groups, "mark").select("mark", "k", "group"), "grouped-marks")
+    members = stage(grouped.select("k", "group").distinct(), "groups")
     sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
         "group", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
     placed = stage(members.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("k"), "blocks").cast("int")), "blocks")
-    # What prefixes share with any other meets first, with the parities; only texts with a possible partner follow.
-    heads_of = stage(known.select("k", "size", "asked", "marks").join(
-        repeated.groupBy("k").agg(F.collect_list("gram").alias("head")), "k"), "shared-heads")
+    # Sizes and parities meet first; only texts with a possible partner follow.
+    outlines = stage(known.select("k", "size", "parities").join(placed.select("k").distinct(), "k", "left_semi"), "outlines")
 
     def by_meeting(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
         """The columns (meeting, key, component, ...) of one meeting at a time."""
@@ -227,13 +245,12 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
                 yield columns
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["meeting", "k", "component", "size", "asked", "marks"]
-        rows = (r for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in names),
-                                                    (h.values.to_numpy() for h in batch.column("head"))))
-        for meeting, keys, component, size, asked, marks, head in by_meeting(rows):
+        names = ["meeting", "k", "component", "size", "parities"]
+        rows = (r for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in names)))
+        for meeting, keys, component, size, odd in by_meeting(rows):
             sizes = np.array(size)
-            found = np.argwhere(candidate_pairs(list(head), np.array(asked), sizes, np.array(component), percent))
-            at = np.unique(found[alike_enough(found, marks, sizes, percent)]).tolist()
+            found = np.argwhere(possible_pairs(sizes, np.array(component), percent))
+            at = np.unique(found[alike_enough(found, odd, sizes, percent)]).tolist()
             yield pa.record_batch([pa.array([x[i] for i in at], pa.int64()) for x in (meeting, keys, component)], names=names[:3])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +263,7 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
 
     def links_of(meetings: DataFrame, label: str) -> DataFrame:
         """Similar pairs (a, b) among the rows (k, component) of each meeting, enough to connect them."""
-        met = heads_of.join(meetings.distinct(), "k").repartition("meeting").sortWithinPartitions("meeting")
+        met = outlines.join(meetings.distinct(), "k").repartition("meeting").sortWithinPartitions("meeting")
         partners = stage(met.mapInArrow(sift, "meeting bigint, k bigint, component bigint"), "partners")
         wanted = with_possible_keys(texts, "k", partners.select("k"))
         gathered = wanted.join(partners, "k").repartition("meeting").sortWithinPartitions("meeting")
@@ -257,29 +274,29 @@ def near_duplicate_groups(rows: DataFrame, key: str, text_col: str = "text", n:
     links = links_of(placed.select("k", F.col("k").alias("component"), "group", F.explode(hosts).alias("host")).select(
         "k", "component", F.xxhash64("group", "host").alias("meeting")), "similar")
     joined = components(links)
-    # Rows of large groups that are still apart meet once more, gram by gram.  Grams of the same rows count once.
+    # Rows of large groups that are still apart meet once more, mark by mark.  Marks of the same rows count once.
     wide = placed.filter("blocks > 2").select("group", "k").join(joined, "k", "left").withColumn(
         "component", F.coalesce("component", "k"))
-    holders = stage(shared.join(groups, "gram").join(wide, ["group", "k"]).select("gram", "k", "component"), "holders")
-    apart = holders.groupBy("gram").agg(
+    holders = stage(grouped.join(wide, ["group", "k"]).select("mark", "k", "component"), "holders")
+    apart = holders.groupBy("mark").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("k")).alias("who"), F.min("component").alias("low"),
-        F.max("component").alias("high")).filter("low < high").groupBy("n", "who").agg(F.min("gram").alias("gram"))
-    labelled = stage(holders.join(apart.select("gram", F.ceil(F.col("n") / block).cast("int").alias("blocks")), "gram").withColumn(
+        F.max("component").alias("high")).filter("low < high").groupBy("n", "who").agg(F.min("mark").alias("mark"))
+    labelled = stage(holders.join(apart.select("mark", F.ceil(F.col("n") / block).cast("int").alias("blocks")), "mark").withColumn(
         "own", F.pmod(F.xxhash64("k"), "blocks").cast("int")), "labelled")
     if not labelled.isEmpty():
-        # Where many rows hold a gram, those outside its largest component meet all, the others only those.
+        # Where many rows hold a mark, those outside its largest component meet all, the others only those.
         large = labelled.filter("blocks > 1")
-        largest = large.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("gram").agg(
+        largest = large.groupBy("mark", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("mark").agg(
             F.max(F.struct("n", "component"))["component"].alias("largest"))
-        left = large.join(largest, "gram").filter("component != largest")
-        guests = left.groupBy("gram").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("tables"))
-        met = [labelled.filter("blocks = 1").select("k", "component", "gram", F.lit(0).alias("table"), F.lit(0).alias("host")),
-               left.join(guests, "gram").select("k", "component", "gram", F.pmod(F.xxhash64("k"), "tables").cast("int").alias("table"),
+        left = large.join(largest, "mark").filter("component != largest")
+        guests = left.groupBy("mark").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("tables"))
+        met = [labelled.filter("blocks = 1").select("k", "component", "mark", F.lit(0).alias("table"), F.lit(0).alias("host")),
+               left.join(guests, "mark").select("k", "component", "mark", F.pmod(F.xxhash64("k"), "tables").cast("int").alias("table"),
                                                 F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("host")),
-               large.join(guests, "gram").select("k", "component", "gram", F.explode(F.sequence(
+               large.join(guests, "mark").select("k", "component", "mark", F.explode(F.sequence(
                    F.lit(0), F.col("tables") - 1)).alias("table"), F.col("own").alias("host"))]
         more = links_of(met[0].unionAll(met[1]).unionAll(met[2]).select(
-            "k", "component", F.xxhash64("gram", "table", "host").alias("meeting")), "similar-left")
+            "k", "component", F.xxhash64("mark", "table", "host").alias("meeting")), "similar-left")
         joined = components(links.unionAll(more)) if not more.isEmpty() else joined
     named = alike.join(joined.withColumnRenamed("k", "first"), "first", "left").select(
         "size", "same", F.coalesce("component", "first").alias("component"))

@@ -79,6 +79,37 @@ def test_parities_keep_similar_pairs_and_few_others(percent):
     assert percent < 80 or (asked & (both == 0)).sum() > 20 and not kept[asked & (both == 0)].any()
 
 
+@pytest.mark.parametrize("percent", [40, 70, 80, 85, 95])
+def test_similar_sets_share_a_mark(percent):
+    rng = np.random.default_rng(3)
+    similar = 0
+    for _ in range(20_000):
+        size, more = int(rng.integers(1, 50)), int(rng.integers(0, 12))
+        less = int(rng.integers(0, min(size, 12)))
+        grams = rng.permutation(500)[:size + more].astype(np.uint64)
+        if less + more and 100 * (size - less) >= percent * (size + more):
+            similar += 1
+            a, b = (N.meeting_marks(np.sort(s), percent) for s in (grams[:size], grams[less:]))
+            assert len(np.intersect1d(a, b))
+    assert similar > 200
+
+
+def test_texts_with_a_common_phrase_do_not_meet(spark, monkeypatch):
+    # Each made-up text has a phrase in common with the one before it and one with the next, but nothing else.
+    rows = [(i, " ".join([f"p{i}x{a}" for a in range(5)] + [f"w{i}x{a}" for a in range(60)] + [f"p{i + 1}x{a}" for a in range(5)]))
+            for i in range(300)]
+    met, whole = {}, N.stage
+
+    def stage(df, label):
+        met[label] = whole(df, label)
+        return met[label]
+
+    monkeypatch.setattr(N, "stage", stage)
+    found = N.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), "doc_id").collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert met["groups"].count() < 30
+
+
 def test_links_grow_with_rows(spark, monkeypatch):
     # Near copies of one made-up text: twice as many of them make about twice as many links.
     def links(copies):
