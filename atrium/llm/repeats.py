@@ -2,8 +2,9 @@
 
 Every window of ``LENGTH`` bytes is named after the smallest hash among its short substrings.
 Neighbouring windows mostly share that name, so a text falls into stretches, and equal windows of
-any two documents lie in stretches of one name.  Stretches whose name occurs only once are
-dropped where they are read.  If all others of a name are equal and don't repeat themselves, they
+any two documents lie in stretches of one name.  Equal windows also have the bytes on one side of
+that substring in common, up to half a window.  Stretches for which neither side occurs again are
+dropped where they are read, so a short phrase in common moves no text.  If all others of a name are equal and don't repeat themselves, they
 are a repeat as they stand.  Only where they differ do their texts meet by name, while the places of
 their copies stay apart, so that a common passage gathers nowhere.  Over the texts of a name a suffix
 array with common-prefix lengths is built, and a stack walks its intervals: those whose occurrences
@@ -61,17 +62,49 @@ def _gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
-def stretches(parts: list[bytes], length: int, gram: int, frequent=None) -> tuple[np.ndarray, ...]:
-    """(document, start, end, name, first_name, periodic) of the stretches of several texts.
+def _chosen(h: np.ndarray, n: int) -> np.ndarray:
+    """The places whose value is the smallest of any ``n`` consecutive ones."""
+    edge = np.full(n - 1, _LAST)
+    return np.flatnonzero(~_sliding_min(np.concatenate([edge, ~_sliding_min(h, n), edge]), n) == h)
 
-    ``frequent`` tells which hashes to pass over as names; ``first_name`` is the name without that.
+
+def _sides(h: np.ndarray, at: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """Two hashes for each place ``at``: of its gram with what comes before it, and with what follows.
+
+    ``h`` has the hash of the gram at each place.  Any window of ``length`` bytes that holds the gram
+    holds one of the two sides as well.
+    """
+    half, out = (length - gram) // 2, []
+    for start, salt in ((-half, 1), (0, 2)):
+        total = np.full(len(at), salt, np.uint64)
+        for step in [*range(0, half, gram), half]:
+            total = mixed(total + h[np.clip(at + start + step, 0, len(h) - 1)])
+        out.append(total)
+    return np.stack(out)
+
+
+def side_hashes(parts: list[bytes], length: int, gram: int) -> np.ndarray:
+    """The hashes of both sides of every gram that names a window; what repeats among ``parts`` comes twice."""
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    if len(data) < length:
+        return np.zeros(0, np.uint64)
+    h = _gram_hashes(data, gram)
+    found, n = np.unique(_sides(h, _chosen(h, length - gram + 1), length, gram), return_counts=True)
+    return np.concatenate([found, found[n > 1]])
+
+
+def stretches(parts: list[bytes], length: int, gram: int, frequent=None, repeated=None) -> tuple[np.ndarray, ...]:
+    """(document, start, end, name, periodic) of the stretches of several texts.
+
+    ``frequent`` tells which hashes to pass over as names.  With ``repeated``, which tells the side
+    hashes that occur again, only stretches that may hold a repeated window are given.
     Stretches near a name that comes again within one window are ``periodic``: they may repeat
     themselves.
     """
     data = b"".join(parts)
     ends = np.cumsum([len(p) for p in parts])
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (int, int, int, np.uint64, np.uint64, bool))
+        return tuple(np.zeros(0, t) for t in (int, int, int, np.uint64, bool))
     h = _gram_hashes(np.frombuffer(data, np.uint8), gram)
     n_grams = length - gram + 1
     first = _sliding_min(h, n_grams)
@@ -87,25 +120,29 @@ def stretches(parts: list[bytes], length: int, gram: int, frequent=None) -> tupl
     # A longer stretch is cut, so that a text of one repeated sign falls into equal stretches.
     since = np.arange(len(name)) - np.maximum.accumulate(np.where(change, np.arange(len(name)), 0))
     change |= since % n_grams == 0
-    if frequent is None:
-        periodic = np.zeros(len(name) + 1, np.int64)
-    else:
-        edge = np.full(n_grams - 1, _LAST)
-        chosen = np.flatnonzero(~_sliding_min(np.concatenate([edge, ~first, edge]), n_grams) == h)
-        twin = np.flatnonzero((h[chosen[1:]] == h[chosen[:-1]]) & (np.diff(chosen) < n_grams))
+    periodic = np.zeros(len(name) + 1, np.int64)
+    if repeated is not None:
+        chosen = _chosen(h, n_grams)
+        twin = np.flatnonzero((h[chosen[1:]] == h[chosen[:-1]]) & (np.diff(chosen) <= n_grams))
         marks = np.zeros(len(name) + 1, np.int64)
         np.add.at(marks, np.maximum(chosen[twin] - n_grams + 1, 0), 1)
         np.add.at(marks, np.minimum(chosen[twin + 1] + 1, len(name)), -1)
         periodic = np.append(0, np.cumsum(np.cumsum(marks[:-1]) > 0))
+        again = np.zeros(len(h) + 1, np.int64)
+        again[chosen + 1] = repeated(_sides(h, chosen, length, gram)).any(0)
+        again = np.cumsum(again)
     starts = np.flatnonzero(change)
     stops = np.append(starts[1:], len(name))
     periodic = periodic[stops] > periodic[starts]
-    stops += length - 1
     keep = inside[starts]
+    if repeated is not None:
+        # All windows of a stretch hold the gram that names them, unless it is periodic.
+        keep &= periodic | (again[starts + n_grams] > again[stops - 1])
+    stops += length - 1
     starts, stops, periodic = starts[keep], stops[keep], periodic[keep]
     of = document[starts]
     before = (ends - [len(p) for p in parts])[of]
-    return of, starts - before, stops - before, name[starts], first[starts], periodic
+    return of, starts - before, stops - before, name[starts], periodic
 
 
 def _sorted_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -285,7 +322,8 @@ def repeat_groups(rows: DataFrame, key: str, text_col: str = "text", length: int
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in encoded(batches):
-            yield pa.record_batch([pa.array(stretches(parts, length, gram)[3].view(np.int64))], names=["h"])
+            found = np.concatenate([stretches(parts, length, gram)[3], side_hashes(parts, length, gram)])
+            yield pa.record_batch([pa.array(found.view(np.int64))], names=["h"])
 
     index = spark.sparkContext.broadcast(hash_filters(texts.mapInArrow(named, "h bigint"), index_bits, (2, frequent)))
 
@@ -302,9 +340,9 @@ def repeat_groups(rows: DataFrame, key: str, text_col: str = "text", length: int
                                    names=["name", "stretch", "text", "ks", "starts", "periodic"])
 
         for keys, parts in encoded(batches):
-            of, starts, stops, names, first, periodic = stretches(parts, length, gram, lambda h: contains(often, h, index_bits))
-            at = np.flatnonzero(contains(twice, first, index_bits) | periodic)
-            for d, a, b, name, again in zip(*(v[at].tolist() for v in (of, starts, stops, names.view(np.int64), periodic))):
+            of, starts, stops, names, periodic = stretches(
+                parts, length, gram, lambda h: contains(often, h, index_bits), lambda h: contains(twice, h, index_bits))
+            for d, a, b, name, again in zip(*(v.tolist() for v in (of, starts, stops, names.view(np.int64), periodic))):
                 ks, ss, repeating = found[name, parts[d][a:b]]
                 ks.append(keys[d])
                 ss.append(a)

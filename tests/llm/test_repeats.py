@@ -113,6 +113,18 @@ def test_only_differing_stretches_have_their_texts_compared(spark):
     assert sorted(bytes(r.stretch) for r in differing.collect()) == [b"b", b"c", b"d"]
 
 
+def test_short_phrases_in_common_move_no_texts(spark):
+    # Made-up texts of random letters: each has 80 bytes in common with the next, but only the last two share 300.
+    rng = random.Random(4)
+    part = lambda n: "".join(rng.choice("abcdefghijkl") for _ in range(n))
+    phrases, long = [part(80) for _ in range(201)], part(300)
+    rows = [(i, part(300) + phrases[i] + part(300) + phrases[i + 1] + part(300)) for i in range(200)]
+    rows += [(200, part(90) + long), (201, long + part(90))]
+    _, copies = R.repeat_groups(spark.createDataFrame(rows, "id bigint, text string"), "id", index_bits=20)
+    found = copies.collect()
+    assert len(found) < 20 and {k for r in found for k in r.ks} >= {200, 201}
+
+
 def test_equal_stretches_meet_as_one():
     text = bytes(range(1, 61))
     found = list(R._repeats_among([(b"x", text, 10 ** 12), (b"y", text[5:50] + b"z", 1)], 40))
